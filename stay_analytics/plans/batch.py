@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from stay_analytics import schemas
 from stay_analytics.functions.columns import as_timestamp
 from stay_analytics.operators import cleaning, kpis, modelling, quality, stays
+from stay_analytics.plans import gold
+from stay_analytics.sources.storage import new_run_dir, overwrite_table, read_table
 from stay_analytics.sources.tables import read_admission_messages, read_star
 
 AS_OF = schemas.AS_OF_DEFAULT
@@ -355,3 +357,76 @@ def busiest_beds_top_k(spark: SparkSession, root: str) -> DataFrame:
 def bed_sharing_components(spark: SparkSession, root: str) -> DataFrame:
     """Patients linked through shared beds, as connected components."""
     return stays.bed_sharing_components(_stays(spark, root))
+
+
+# Gold jobs -------------------------------------------------------------------
+
+# Days replayed by the history backfill: the message span.
+BACKFILL_FIRST_DAY = _dt.date(2025, 3, 1)
+BACKFILL_LAST_DAY = _dt.date(2025, 3, 30)
+
+
+def write_silver(spark: SparkSession, root: str, run_dir: str, as_of=AS_OF) -> DataFrame:
+    """Clean the messages into a silver table under ``run_dir`` and read it back."""
+    path = f"{run_dir}/silver"
+    overwrite_table(_silver(spark, root, as_of), path)
+    return read_table(spark, path, schemas.SILVER_SCHEMA)
+
+
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """The whole gold job over the messages, merging into ``patient_versions``.
+
+    Writes silver, then the three gold tables, under a fresh run folder and
+    returns the written fact table.
+    """
+    run_dir = new_run_dir(spark, "refresh-gold")
+    silver = write_silver(spark, root, run_dir)
+    existing = read_star(spark, root)["patients"]
+    run = gold.refresh_gold(silver, f"{run_dir}/gold", AS_OF, initial_patients=existing)
+    return read_table(spark, run.facts_path, schemas.FACT_SCHEMA)
+
+
+def register_gold_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Register the three gold tables in the catalog and read the facts through it."""
+    from stay_analytics.sources.tables import table_path
+
+    paths = {
+        name: table_path(spark, root, name)
+        for name in (gold.PATIENTS, gold.DEPARTMENTS, gold.FACTS)
+    }
+    gold.register_gold_tables(spark, paths)
+    return spark.table(gold.FACTS)
+
+
+def publish_kpi_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the eight KPI views and report how many rows each returns."""
+    star = read_star(spark, root)
+    return gold.publish_kpi_views(spark, star["facts"], star["patients"], star["departments"])
+
+
+def scd2_daily_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Patient history rebuilt day by day over the message span."""
+    run_dir = new_run_dir(spark, "scd2-backfill")
+    silver = write_silver(spark, root, run_dir)
+    return gold.scd2_daily_backfill(
+        silver,
+        read_star(spark, root)["patients"],
+        f"{run_dir}/days",
+        BACKFILL_FIRST_DAY,
+        BACKFILL_LAST_DAY,
+    )
+
+
+def stays_with_patient_at_admission(spark: SparkSession, root: str) -> DataFrame:
+    """Every stay with the patient version valid at its admission."""
+    return gold.stays_with_patient_at_admission(
+        _stays(spark, root), read_star(spark, root)["patients"]
+    )
+
+
+def upsert_stay_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored stay facts with the messages' latest admissions merged in."""
+    star = read_star(spark, root)
+    return gold.upsert_stay_facts(
+        star["facts"], _silver(spark, root), star["patients"], star["departments"], AS_OF
+    )

@@ -257,7 +257,7 @@ def busiest_beds(stays: DataFrame, k: int = 10) -> DataFrame:
 def census_by_hospital_department(latest: DataFrame, as_of: _dt.datetime | Column) -> DataFrame:
     """Per hospital and department of the latest admissions: inpatients, admitted today."""
     at = as_timestamp(as_of)
-    day_before = at - F.expr("INTERVAL 24 HOURS")
+    day_before = F.timestamp_micros(F.unix_micros(at) - F.lit(24 * MICROS_PER_HOUR))
     return latest.groupBy("hospital_id", "department").agg(
         F.count(F.when(F.col("discharge_time") > at, 1)).alias("inpatients"),
         F.count(

@@ -143,3 +143,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
     return root
+
+
+def upsert_table(df: DataFrame, path: str, keys: list[str]) -> str:
+    """Replace the rows of ``keys`` present in ``df`` and add the new ones.
+
+    Keys compare NULL-safely.  Writes a new committed version, so it is safe
+    to run again with the same ``df`` after a failure.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        old = read_table(spark, path)
+        cond = None
+        for k in keys:
+            c = old[k].eqNullSafe(df[k])
+            cond = c if cond is None else cond & c
+        merged = old.join(df, cond, "left_anti").unionByName(df.select(*old.columns))
+    else:
+        merged = df
+    return overwrite_table(merged, path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,3 +251,134 @@ def build_stay_facts(
 def fact_table(traced: DataFrame) -> DataFrame:
     """The ten stored fact columns of traced facts."""
     return traced.select(*schemas.FACT_COLUMNS)
+
+
+def scd2_daily_history(
+    dim: DataFrame,
+    silver: DataFrame,
+    first_day: _dt.date,
+    last_day: _dt.date,
+) -> DataFrame:
+    """Patient history after merging each UTC day's latest admissions in order.
+
+    Equal to applying :func:`scd2_apply` once per day D from ``first_day`` to
+    ``last_day`` with the latest row per patient admitted before the end of D
+    and ``as_of`` = end of D, but computed in one pass:
+
+    * rows are assigned to their admission day (earlier days count as
+      ``first_day``; later days are ignored) and reduced to the latest row
+      per patient and day, a pre-aggregated shuffle;
+    * a running maximum over a patient's active days gives the latest row
+      as of each day; a patient's days are few, whatever the row count;
+    * a patient changes on its first day whose attributes match none of its
+      current versions in ``dim`` (every first day for a new patient), and
+      after that on each day whose attributes differ from the previous
+      active day's.
+
+    Each change adds a version starting at the end of its day; it ends where
+    the patient's next change starts.  Current versions in ``dim`` of a
+    patient that changes close at the end of its first change day.
+    """
+    first = _dt.datetime.combine(first_day, _dt.time(), _dt.timezone.utc)
+    days = (last_day - first_day).days
+    day_micros = 86_400_000_000
+    first_us = int(first.timestamp()) * 1_000_000
+    day_no = F.greatest(
+        F.floor((F.unix_micros("admission_time") - F.lit(first_us)) / F.lit(day_micros)),
+        F.lit(0),
+    )
+    rows = silver.select(
+        "patient_id",
+        day_no.alias("_day"),
+        F.struct("admission_time", "event_seq", "gender", "age").alias("_row"),
+    ).where(F.col("_day") <= F.lit(days))
+    daily = rows.groupBy("patient_id", "_day").agg(F.max("_row").alias("_row"))
+    by_day = Window.partitionBy("patient_id").orderBy("_day")
+    running = daily.withColumn(
+        "_latest",
+        F.max("_row").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    ).select(
+        "patient_id",
+        "_day",
+        F.col("_latest.gender").alias("gender"),
+        F.col("_latest.age").alias("age"),
+    )
+    current = current_versions(dim)
+    known = current.select(F.col("patient_id").alias("_kid")).distinct().withColumn(
+        "_known", F.lit(True)
+    )
+    attrs = current.select(
+        F.col("patient_id").alias("_aid"),
+        F.col("gender").alias("_ag"),
+        F.col("age").alias("_aa"),
+    ).distinct().withColumn("_in_dim", F.lit(True))
+    labelled = running.join(
+        known, running["patient_id"].eqNullSafe(known["_kid"]), "left"
+    ).join(
+        attrs,
+        running["patient_id"].eqNullSafe(attrs["_aid"])
+        & running["gender"].eqNullSafe(attrs["_ag"])
+        & running["age"].eqNullSafe(attrs["_aa"]),
+        "left",
+    ).select(
+        "patient_id",
+        "_day",
+        "gender",
+        "age",
+        F.coalesce(F.col("_known"), F.lit(False)).alias("_known"),
+        F.coalesce(F.col("_in_dim"), F.lit(False)).alias("_in_dim"),
+    )
+    first_change = labelled.where(~F.col("_in_dim")).groupBy(
+        F.col("patient_id").alias("_fid")
+    ).agg(F.min("_day").alias("_first"))
+    prev = Window.partitionBy("patient_id").orderBy("_day")
+    steps = labelled.join(
+        first_change, labelled["patient_id"].eqNullSafe(first_change["_fid"]), "inner"
+    ).select("patient_id", "_day", "gender", "age", "_first").withColumns(
+        {
+            "_pg": F.lag("gender").over(prev),
+            "_pa": F.lag("age").over(prev),
+        }
+    )
+    changes = steps.where(
+        (F.col("_day") == F.col("_first"))
+        | (
+            (F.col("_day") > F.col("_first"))
+            & ~(F.col("gender").eqNullSafe(F.col("_pg")) & F.col("age").eqNullSafe(F.col("_pa")))
+        )
+    )
+    day_end = F.timestamp_micros(
+        F.lit(first_us) + (F.col("_day") + F.lit(1)) * F.lit(day_micros)
+    )
+    following = Window.partitionBy("patient_id").orderBy("_day")
+    fresh = changes.withColumn("effective_from", day_end).withColumn(
+        "effective_to", F.lead("effective_from").over(following)
+    ).select(
+        "patient_id",
+        "gender",
+        "age",
+        "effective_from",
+        patient_version_key(F.col("patient_id"), F.col("effective_from")).alias("surrogate_key"),
+        "effective_to",
+        F.col("effective_to").isNull().alias("is_current"),
+    )
+    closing = first_change.select(
+        F.col("_fid").alias("_cid"),
+        F.timestamp_micros(
+            F.lit(first_us) + (F.col("_first") + F.lit(1)) * F.lit(day_micros)
+        ).alias("_close_at"),
+    )
+    kept = dim.join(closing, dim["patient_id"].eqNullSafe(closing["_cid"]), "left").select(
+        "patient_id",
+        "gender",
+        "age",
+        "effective_from",
+        "surrogate_key",
+        F.when(F.col("is_current") & F.col("_close_at").isNotNull(), F.col("_close_at"))
+        .otherwise(F.col("effective_to"))
+        .alias("effective_to"),
+        F.when(F.col("is_current") & F.col("_close_at").isNotNull(), F.lit(False))
+        .otherwise(F.col("is_current"))
+        .alias("is_current"),
+    )
+    return kept.unionByName(fresh)

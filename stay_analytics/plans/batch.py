@@ -411,7 +411,7 @@ def scd2_daily_backfill(spark: SparkSession, root: str) -> DataFrame:
     return gold.scd2_daily_backfill(
         silver,
         read_star(spark, root)["patients"],
-        f"{run_dir}/days",
+        f"{run_dir}/patient_versions",
         BACKFILL_FIRST_DAY,
         BACKFILL_LAST_DAY,
     )

@@ -245,79 +245,39 @@ def upsert_stay_facts(
     return winners.select(*schemas.FACT_COLUMNS).unionByName(unowned).unionByName(orphans)
 
 
-def _day_end(day: _dt.date) -> _dt.datetime:
-    return _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
-
-
 def scd2_daily_backfill(
     silver: DataFrame,
     initial_patients: DataFrame,
-    out_root: str,
+    out_path: str,
     first_day: _dt.date,
     last_day: _dt.date,
 ) -> DataFrame:
-    """Rebuild patient history one UTC day at a time, in order.
-
-    For each day D, patients whose latest admission before the end of D
-    changed on D are merged into the dimension at the end of D; a day
-    without change adds nothing.  The running latest admission per patient
-    is carried from day to day instead of re-ranked from the start.  After
-    each day the dimension and the running latest rows are committed under
-    ``out_root``; a restart resumes after the last committed day.
+    """Rebuild patient history day by day over a span and commit it.
+
+    The days are applied in order by :func:`modelling.scd2_daily_history`
+    in a single pass, so the work grows with the messages, not with the
+    number of days times the dimension.  The result is checked for unique
+    keys and for versions closed before they start, then written as a
+    committed table at ``out_path``; a rerun after a failure recomputes the
+    same table.
     """
     spark = silver.sparkSession
-    ensure_checkpoint_dir(spark)
-    root = out_root.rstrip("/")
-    rows = silver.select(*schemas.SILVER_COLUMNS)
-
-    days = []
-    d = first_day
-    while d <= last_day:
-        days.append(d)
-        d += _dt.timedelta(days=1)
-
-    def dim_path(day):
-        return f"{root}/dimension/{day.isoformat()}"
-
-    def latest_path(day):
-        return f"{root}/latest/{day.isoformat()}"
-
-    done = [
-        day for day in days
-        if table_exists(spark, dim_path(day)) and table_exists(spark, latest_path(day))
-    ]
-    if done:
-        start = days.index(done[-1]) + 1
-        dim = read_table(spark, dim_path(done[-1]), schemas.PATIENT_DIM_SCHEMA)
-        running = read_table(spark, latest_path(done[-1]), schemas.SILVER_SCHEMA)
-    else:
-        start = 0
-        dim = initial_patients.select(*schemas.PATIENT_DIM_COLUMNS)
-        running = None
-
-    for i in range(start, len(days)):
-        day = days[i]
-        end = as_timestamp(_day_end(day))
-        if running is None:
-            today = rows.where(F.col("admission_time") < end)
-        else:
-            begin = as_timestamp(_day_end(day - _dt.timedelta(days=1)))
-            today = rows.where(
-                (F.col("admission_time") >= begin) & (F.col("admission_time") < end)
-            )
-        touched = today.select("patient_id").distinct()
-        if running is None:
-            incoming = modelling.latest_admissions(today)
-            merged = incoming
-        else:
-            prior = running.join(
-                touched, running["patient_id"].eqNullSafe(touched["patient_id"]), "left_semi"
-            )
-            incoming = modelling.latest_admissions(prior.unionByName(today))
-            merged = modelling.latest_admissions(running.unionByName(today))
-        dim = modelling.scd2_apply(dim, incoming, _day_end(day))
-        overwrite_table(dim, dim_path(day))
-        overwrite_table(merged, latest_path(day))
-        dim = read_table(spark, dim_path(day), schemas.PATIENT_DIM_SCHEMA)
-        running = read_table(spark, latest_path(day), schemas.SILVER_SCHEMA)
-    return dim
+    dim = initial_patients.select(*schemas.PATIENT_DIM_COLUMNS)
+    history = modelling.scd2_daily_history(
+        dim, silver.select(*schemas.SILVER_COLUMNS), first_day, last_day
+    ).checkpoint()
+    closed_early = (
+        history.join(
+            dim.where(F.col("is_current")).select(F.col("surrogate_key").alias("_k")),
+            F.col("surrogate_key") == F.col("_k"),
+            "left_semi",
+        )
+        .where(~F.col("is_current") & (F.col("effective_to") <= F.col("effective_from")))
+        .limit(1)
+        .count()
+    )
+    if closed_early:
+        raise modelling.HistoryError("a version would close before it starts")
+    assert_unique(history, "surrogate_key", PATIENTS)
+    overwrite_table(history, out_path)
+    return read_table(spark, out_path, schemas.PATIENT_DIM_SCHEMA)

@@ -53,29 +53,54 @@ def unreadable_reason(payload: Column | str = "payload") -> Column:
     ``not_json_object`` for anything else that is not one JSON object.
     """
     text = payload_text(payload)
+    return reason_of(text, is_json_object(text))
+
+
+def reason_of(text: Column, is_object: Column) -> Column:
+    """:func:`unreadable_reason` from decoded text and its object test."""
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(text.rlike(r"^\s*$"), F.lit("empty"))
-        .when(~is_json_object(text), F.lit("not_json_object"))
+        .when(~is_object, F.lit("not_json_object"))
     )
 
 
-def parsed_fields(text: Column) -> list[Column]:
-    """The eight event fields parsed from payload text, without repair.
+def parse_fields(
+    df: DataFrame,
+    text: Column,
+    keep: tuple[str, ...] | list[str] = ("event_seq",),
+    extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """``keep`` columns plus the eight event fields parsed from ``text``, no repair.
 
     Field names match case-sensitively; unknown fields are ignored; a field
     of the wrong type (a string for a number, a fraction for an integer, an
     integer out of range) is NULL on its own; text that is not one JSON
-    object gives eight NULLs.
+    object gives eight NULLs.  ``extra`` adds columns computed from the
+    payload text, available as ``_text``.
+
+    The JSON is parsed once per row into a struct in a first projection and
+    the fields are read from it in a second, so the parse is not repeated
+    for every field.
     """
-    s = F.when(is_json_object(text), F.from_json(text, schemas.PAYLOAD_SCHEMA, JSON_OPTIONS))
-    out = []
+    keep = list(keep)
+    first = df.select(
+        *keep,
+        text.alias("_text"),
+    ).select(
+        *keep,
+        "_text",
+        is_json_object(F.col("_text")).alias("_obj"),
+        F.from_json(F.col("_text"), schemas.PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_s"),
+    )
+    fields = []
     for f in schemas.PAYLOAD_SCHEMA.fields:
-        c = s.getField(f.name)
+        c = F.when(F.col("_obj"), F.col("_s").getField(f.name))
         if f.name in ("admission_time", "discharge_time"):
             c = parse_event_time(c)
-        out.append(c.alias(f.name))
-    return out
+        fields.append(c.alias(f.name))
+    more = [c.alias(name) for name, c in (extra or {}).items()]
+    return first.select(*keep, *fields, *more)
 
 
 def parse_payload(
@@ -89,7 +114,7 @@ def parse_payload(
     already been decoded (as in bronze).
     """
     text = F.col(text_col) if text_col else payload_text("payload")
-    return df.select(*keep, *parsed_fields(text))
+    return parse_fields(df, text, keep)
 
 
 def repaired_age(age: Column | str = "age", key: Column | str = "patient_id") -> Column:

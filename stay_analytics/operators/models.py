@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stay_analytics.functions.columns import hours_between, utc_date
+from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 # Stays used as labels: a known length between these bounds, in hours.
 LABEL_MIN_HOURS = 0.0
@@ -57,16 +58,33 @@ def admission_features(stays: DataFrame) -> DataFrame:
     )
 
 
+def _materialised_features(stays: DataFrame) -> DataFrame:
+    """Model inputs of the scored stays, written once to the checkpoint folder.
+
+    Training passes over the data many times; reading the small feature
+    table instead of re-parsing the raw messages each time keeps every pass
+    cheap, and the reliable checkpoint survives the loss of an executor.
+    """
+    ensure_checkpoint_dir(stays.sparkSession)
+    cols = ["event_seq", "admission_time", "discharge_time", "department", "gender", "hospital_id", "age"]
+    feats = admission_features(
+        stays.where(F.col("admission_time").isNotNull()).select(*cols)
+    )
+    return feats.checkpoint()
+
+
 def _is_label(los: Column) -> Column:
     return los.isNotNull() & (los >= F.lit(LABEL_MIN_HOURS)) & (los <= F.lit(LABEL_MAX_HOURS))
 
 
 def _feature_stages() -> list:
     cats = ["_f_department", "_f_gender", "_f_hospital"]
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in cats
-    ]
+    indexer = StringIndexer(
+        inputCols=cats,
+        outputCols=[c + "_i" for c in cats],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[c + "_i" for c in cats],
         outputCols=[c + "_v" for c in cats],
@@ -76,16 +94,16 @@ def _feature_stages() -> list:
         inputCols=[c + "_v" for c in cats] + ["_f_age", "_f_hour"],
         outputCol="_features",
     )
-    return [*indexers, encoder, assembler]
+    return [indexer, encoder, assembler]
 
 
-def predict_length_of_stay(stays: DataFrame, max_iter: int = 40, max_depth: int = 5) -> DataFrame:
+def predict_length_of_stay(stays: DataFrame, max_iter: int = 20, max_depth: int = 5) -> DataFrame:
     """Predicted hours for every stay with an admission time.
 
     Gradient-boosted trees with absolute-error loss (the median is its best
     constant) learn from label stays outside the holdout.
     """
-    feats = admission_features(stays.where(F.col("admission_time").isNotNull()))
+    feats = _materialised_features(stays)
     train = feats.where(_is_label(F.col("_los")) & ~F.col("in_holdout"))
     gbt = GBTRegressor(
         featuresCol="_features",
@@ -104,10 +122,9 @@ def predict_length_of_stay(stays: DataFrame, max_iter: int = 40, max_depth: int
     )
 
 
-def predict_overstay(stays: DataFrame, max_iter: int = 40, max_depth: int = 5) -> DataFrame:
+def predict_overstay(stays: DataFrame, max_iter: int = 20, max_depth: int = 5) -> DataFrame:
     """Probability that each stay with an admission time exceeds 50 hours."""
-    feats = admission_features(stays.where(F.col("admission_time").isNotNull()))
-    feats = feats.withColumn(
+    feats = _materialised_features(stays).withColumn(
         "_label", (F.col("_los") > F.lit(OVERSTAY_HOURS)).cast(T.DoubleType())
     )
     train = feats.where(_is_label(F.col("_los")) & ~F.col("in_holdout"))

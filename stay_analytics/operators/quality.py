@@ -17,7 +17,8 @@ from stay_analytics.functions.columns import (
 )
 from stay_analytics.operators.cleaning import (
     AGE_LIMIT,
-    parsed_fields,
+    parse_fields,
+    reason_of,
     payload_text,
     unreadable_reason,
 )
@@ -119,9 +120,7 @@ def offset_gaps(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
 def late_messages(messages: DataFrame, hours: float = LATE_HOURS) -> DataFrame:
     """Messages reporting an admission more than ``hours`` before arrival."""
-    parsed = messages.select(
-        "event_seq", "arrival_ts", *parsed_fields(payload_text("payload"))
-    )
+    parsed = parse_fields(messages, payload_text("payload"), ("event_seq", "arrival_ts"))
     lag = exact_hours_between("admission_time", "arrival_ts")
     return parsed.where(
         F.col("admission_time").isNotNull()
@@ -135,12 +134,11 @@ def quality_flags(messages: DataFrame, as_of: _dt.datetime | Column) -> DataFram
     The flags are plain projections, so batch and streaming counts share them.
     """
     at = as_timestamp(as_of)
-    fields = parsed_fields(payload_text("payload"))
-    parsed = messages.select(
-        "event_seq",
-        utc_date("arrival_ts").alias("arrival_date"),
-        unreadable_reason("payload").alias("_reason"),
-        *fields,
+    parsed = parse_fields(
+        messages.withColumn("arrival_date", utc_date("arrival_ts")),
+        payload_text("payload"),
+        ("event_seq", "arrival_date"),
+        extra={"_reason": reason_of(F.col("_text"), F.col("_obj"))},
     )
     nulls = sum(
         (F.col(n).isNull().cast(T.LongType()) for n in schemas.EVENT_FIELDS), F.lit(0).cast(T.LongType())

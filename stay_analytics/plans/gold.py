@@ -49,6 +49,20 @@ def assert_unique(df: DataFrame, key: str, table: str) -> None:
         raise DuplicateKeyError(f"{table}: key {dup[0][key]} occurs {dup[0]['_n']} times")
 
 
+def assert_closed_after_start(patients: DataFrame, as_of) -> None:
+    """Raise when a version closed at ``as_of`` did not start before it."""
+    at = as_timestamp(as_of)
+    bad = (
+        patients.where((F.col("effective_to") == at) & (F.col("effective_from") >= at))
+        .limit(1)
+        .collect()
+    )
+    if bad:
+        raise modelling.HistoryError(
+            f"version {bad[0]['surrogate_key']} would close at or before its start"
+        )
+
+
 @dataclass
 class GoldRun:
     """Where a gold refresh wrote its tables, and their row counts."""
@@ -92,26 +106,35 @@ def refresh_gold(
 
     if table_exists(spark, paths[PATIENTS]):
         existing = read_table(spark, paths[PATIENTS], schemas.PATIENT_DIM_SCHEMA)
-        patients = modelling.scd2_apply(existing, latest, at)
+        patients = modelling.scd2_apply(existing, latest, at, check_order=False)
     elif initial_patients is not None:
-        patients = modelling.scd2_apply(initial_patients, latest, at)
+        patients = modelling.scd2_apply(initial_patients, latest, at, check_order=False)
     else:
         patients = modelling.scd2_init(latest, at)
-    patients = patients.select(*schemas.PATIENT_DIM_COLUMNS).checkpoint()
-    assert_unique(patients, "surrogate_key", PATIENTS)
-    overwrite_table(patients, paths[PATIENTS])
 
-    departments = modelling.build_department_dim(latest).checkpoint()
-    assert_unique(departments, "surrogate_key", DEPARTMENTS)
-    overwrite_table(departments, paths[DEPARTMENTS])
+    def check_patients(written: DataFrame) -> None:
+        assert_unique(written, "surrogate_key", PATIENTS)
+        assert_closed_after_start(written, at)
+
+    overwrite_table(
+        patients.select(*schemas.PATIENT_DIM_COLUMNS), paths[PATIENTS], validate=check_patients
+    )
+    overwrite_table(
+        modelling.build_department_dim(latest),
+        paths[DEPARTMENTS],
+        validate=lambda written: assert_unique(written, "surrogate_key", DEPARTMENTS),
+    )
 
     written_patients = read_table(spark, paths[PATIENTS], schemas.PATIENT_DIM_SCHEMA)
     written_departments = read_table(spark, paths[DEPARTMENTS], schemas.DEPARTMENT_DIM_SCHEMA)
     facts = modelling.fact_table(
         modelling.build_stay_facts(latest, written_patients, written_departments, at)
-    ).checkpoint()
-    assert_unique(facts, "fact_record_id", FACTS)
-    overwrite_table(facts, paths[FACTS])
+    )
+    overwrite_table(
+        facts,
+        paths[FACTS],
+        validate=lambda written: assert_unique(written, "fact_record_id", FACTS),
+    )
 
     counts = quality.table_row_counts(
         {name: read_table(spark, path) for name, path in paths.items()}
@@ -265,19 +288,19 @@ def scd2_daily_backfill(
     dim = initial_patients.select(*schemas.PATIENT_DIM_COLUMNS)
     history = modelling.scd2_daily_history(
         dim, silver.select(*schemas.SILVER_COLUMNS), first_day, last_day
-    ).checkpoint()
-    closed_early = (
-        history.join(
-            dim.where(F.col("is_current")).select(F.col("surrogate_key").alias("_k")),
-            F.col("surrogate_key") == F.col("_k"),
-            "left_semi",
-        )
-        .where(~F.col("is_current") & (F.col("effective_to") <= F.col("effective_from")))
-        .limit(1)
-        .count()
     )
-    if closed_early:
-        raise modelling.HistoryError("a version would close before it starts")
-    assert_unique(history, "surrogate_key", PATIENTS)
-    overwrite_table(history, out_path)
+    was_current = dim.where(F.col("is_current")).select(F.col("surrogate_key").alias("_k"))
+
+    def check(written: DataFrame) -> None:
+        assert_unique(written, "surrogate_key", PATIENTS)
+        closed_early = (
+            written.join(was_current, F.col("surrogate_key") == F.col("_k"), "left_semi")
+            .where(~F.col("is_current") & (F.col("effective_to") <= F.col("effective_from")))
+            .limit(1)
+            .collect()
+        )
+        if closed_early:
+            raise modelling.HistoryError("a version would close before it starts")
+
+    overwrite_table(history, out_path, validate=check)
     return read_table(spark, out_path, schemas.PATIENT_DIM_SCHEMA)

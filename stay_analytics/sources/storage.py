@@ -21,6 +21,7 @@ session, so the same code works on local disk, HDFS and object stores.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -87,17 +88,34 @@ def read_table(
     return reader.load(committed_path(spark, path))
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+def overwrite_table(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    validate: Callable[[DataFrame], None] | None = None,
+) -> str:
     """Replace a table's contents with ``df``; return the new version's folder.
 
     Safe while ``df`` itself reads the table: the new version goes to a new
-    folder and becomes visible once Spark commits it.  One writer per table.
+    folder and becomes visible only when its commit marker is written.  With
+    ``validate``, the written files are read back and passed to it before
+    the marker is written; if it raises, the version is never published.
+    One writer per table.
     """
     spark = df.sparkSession
     existing = _versions(spark, path)
     version = existing[-1][0] + 1 if existing else 0
     target = f"{path.rstrip('/')}/{VERSIONS_DIR}/{version}"
-    df.write.format(fmt).mode("errorifexists").save(target)
+    (
+        df.write.format(fmt)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .mode("errorifexists")
+        .save(target)
+    )
+    if validate is not None:
+        validate(spark.read.format(fmt).load(target))
+    fs, marker = _jvm_path(spark, f"{target}/{SUCCESS_FILE}")
+    fs.create(marker, False).close()
     return target
 
 

@@ -357,14 +357,15 @@ def evolve_silver_schema(spark: SparkSession, root: str) -> DataFrame:
         table_path(spark, root, "admission_messages")
     )
     since = as_timestamp(WARD_SINCE)
-    text = cleaning.payload_text("payload")
     older = messages.where(F.col("arrival_ts") < since)
     newer = messages.where(F.col("arrival_ts") >= since)
     cleaning.clean_messages(older, AS_OF).write.mode("append").parquet(path)
-    cleaning.repair(
-        newer.select("event_seq", *cleaning.parsed_fields(text), cleaning.ward_field(text).alias("ward")),
-        AS_OF,
-    ).write.mode("append").parquet(path)
+    with_ward = cleaning.parse_fields(
+        newer,
+        cleaning.payload_text("payload"),
+        extra={"ward": cleaning.ward_field(F.col("_text"))},
+    )
+    cleaning.repair(with_ward, AS_OF).write.mode("append").parquet(path)
     return spark.read.schema(schemas.SILVER_WARD_SCHEMA).parquet(path)
 
 

@@ -21,7 +21,12 @@ from stay_analytics import schemas
 from stay_analytics.functions.columns import as_timestamp
 from stay_analytics.operators import cleaning, kpis, modelling, quality, stays
 from stay_analytics.plans import gold
-from stay_analytics.sources.storage import new_run_dir, overwrite_table, read_table
+from stay_analytics.sources.storage import (
+    create_table_if_absent,
+    new_run_dir,
+    overwrite_table,
+    read_table,
+)
 from stay_analytics.sources.tables import read_admission_messages, read_star
 
 AS_OF = schemas.AS_OF_DEFAULT
@@ -93,9 +98,15 @@ def latest_admission_per_patient(spark: SparkSession, root: str) -> DataFrame:
     return _latest(spark, root)
 
 
-def scd2_init_patients(spark: SparkSession, root: str) -> DataFrame:
-    """First load of the patient history from the latest admissions."""
-    return modelling.scd2_init(_latest(spark, root), AS_OF)
+def scd2_init_patients(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """First load of the patient history from the latest admissions.
+
+    Writes the dimension at ``target`` (a fresh run folder by default) only
+    when no committed table exists there, and returns the committed table.
+    """
+    target = target or f"{new_run_dir(spark, 'scd2-init')}/{gold.PATIENTS}"
+    create_table_if_absent(modelling.scd2_init(_latest(spark, root), AS_OF), target)
+    return read_table(spark, target, schemas.PATIENT_DIM_SCHEMA)
 
 
 def detect_patient_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -112,9 +123,19 @@ def scd2_apply_patients(spark: SparkSession, root: str) -> DataFrame:
     return modelling.scd2_apply(dim, _latest(spark, root), AS_OF)
 
 
-def build_department_dim(spark: SparkSession, root: str) -> DataFrame:
-    """Department dimension rebuilt from the latest admissions."""
-    return modelling.build_department_dim(_latest(spark, root))
+def build_department_dim(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Department dimension rebuilt from the latest admissions.
+
+    Replaces the table at ``target`` (a fresh run folder by default) and
+    returns what was committed.
+    """
+    target = target or f"{new_run_dir(spark, 'department-dim')}/{gold.DEPARTMENTS}"
+    overwrite_table(
+        modelling.build_department_dim(_latest(spark, root)),
+        target,
+        validate=lambda written: gold.assert_unique(written, "surrogate_key", gold.DEPARTMENTS),
+    )
+    return read_table(spark, target, schemas.DEPARTMENT_DIM_SCHEMA)
 
 
 def build_stay_fact(spark: SparkSession, root: str) -> DataFrame:

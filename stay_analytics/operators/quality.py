@@ -220,19 +220,23 @@ def patient_attribute_conflicts(stays: DataFrame) -> DataFrame:
 def unknown_department_pairs(silver: DataFrame, departments: DataFrame) -> DataFrame:
     """Department and hospital pairs in the messages that the dimension lacks.
 
-    Pairs compare exactly and NULL-safely; ``messages`` counts the rows.
+    A row is unknown when no dimension row has an equal department and an
+    equal hospital; a NULL in either never matches.  One row per distinct
+    unknown pair (NULL a value of its own) with its rows and distinct
+    patients.
     """
-    pairs = silver.groupBy("department", "hospital_id").agg(
-        F.count(F.lit(1)).alias("messages")
-    )
     known = departments.select(
         F.col("department").alias("_d"), F.col("hospital_id").alias("_h")
     ).distinct()
-    return pairs.join(
+    unknown = silver.join(
         known,
-        pairs["department"].eqNullSafe(known["_d"]) & pairs["hospital_id"].eqNullSafe(known["_h"]),
+        (silver["department"] == known["_d"]) & (silver["hospital_id"] == known["_h"]),
         "left_anti",
     )
+    return unknown.groupBy("department", "hospital_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("patient_id").alias("patients"),
+    )
 
 
 def department_dim_changes(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def readmissions(
 def bed_conflicts(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) -> DataFrame:
     """Beds booked for overlapping stays, with pair counts and peak concurrency.
 
-    A stay holds its bed over [admission, discharge); a NULL discharge is
+    ``stays`` counts every stay on the bed, occupying or not.  A stay holds its bed over [admission, discharge); a NULL discharge is
     open-ended.  Starts and ends become +1 / -1 events; at equal times ends
     come first.  At each start the number of stays already active is the
     number of earlier-starting stays it overlaps, so summing it counts every
@@ -104,9 +104,8 @@ def bed_conflicts(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) ->
     the start gives the concurrency at that instant.
     """
     beds = ["hospital_id", "bed_id"]
-    s = occupying(stays).where(
-        F.col("hospital_id").isNotNull() & F.col("bed_id").isNotNull()
-    )
+    on_bed = stays.where(F.col("hospital_id").isNotNull() & F.col("bed_id").isNotNull())
+    s = occupying(on_bed)
     starts = s.select(
         *beds,
         F.unix_micros("admission_time").alias("_t"),
@@ -124,20 +123,20 @@ def bed_conflicts(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) ->
     events = starts.unionByName(ends).withColumn("_b", _bucket(F.col("_t"), bucket_micros))
     active = _bucketed_running_sum(events, beds, "_b", ["_t", "_kind", "_seq"], "_delta")
     at_start = active.where(F.col("_kind") == 1)
-    return (
+    conflicts = (
         at_start.groupBy(*beds)
         .agg(
-            F.count(F.lit(1)).alias("stays"),
             F.sum(F.col("_running") - 1).alias("overlapping_pairs"),
             F.max("_running").alias("max_concurrent"),
         )
         .where(F.col("overlapping_pairs") > 0)
-        .select(
-            *beds,
-            "stays",
-            F.col("overlapping_pairs").cast(T.LongType()),
-            F.col("max_concurrent").cast(T.LongType()),
-        )
+    )
+    counted = on_bed.groupBy(*beds).agg(F.count(F.lit(1)).alias("stays"))
+    return conflicts.join(counted, beds).select(
+        *beds,
+        "stays",
+        F.col("overlapping_pairs").cast(T.LongType()),
+        F.col("max_concurrent").cast(T.LongType()),
     )
 
 

@@ -439,10 +439,9 @@ def scd2_daily_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stays_with_patient_at_admission(spark: SparkSession, root: str) -> DataFrame:
-    """Every stay with the patient version valid at its admission."""
-    return gold.stays_with_patient_at_admission(
-        _stays(spark, root), read_star(spark, root)["patients"]
-    )
+    """Every stay fact with the patient versions valid at its admission."""
+    star = read_star(spark, root)
+    return gold.stays_with_patient_at_admission(star["facts"], star["patients"])
 
 
 def upsert_stay_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -424,11 +424,21 @@ HAVING count(DISTINCT gender) >= 2 OR max(age) - min(age) > 1"""
 
 UNKNOWN_DEPARTMENT_PAIRS_SQL = f"""
 WITH {CLEAN_CTE}
-SELECT department, hospital_id, count(*) AS messages FROM clean c
-WHERE NOT EXISTS (SELECT 1 FROM department_units d WHERE d.department IS NOT DISTINCT FROM c.department
-                    AND d.hospital_id IS NOT DISTINCT FROM c.hospital_id)
+SELECT department, hospital_id, count(*) AS messages, count(DISTINCT patient_id) AS patients FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM department_units d WHERE d.department = c.department
+                    AND d.hospital_id = c.hospital_id)
 GROUP BY department, hospital_id"""
 
+STAYS_WITH_PATIENT_AT_ADMISSION_SQL = """
+WITH s AS (
+  SELECT f.fact_record_id, f.admission_time, o.patient_id
+  FROM stay_facts f LEFT JOIN patient_versions o ON o.surrogate_key = f.patient_sk
+)
+SELECT s.fact_record_id, s.patient_id, s.admission_time, v.surrogate_key AS version_key, v.gender, v.age
+FROM s LEFT JOIN patient_versions v ON v.patient_id = s.patient_id
+  AND v.effective_from <= s.admission_time
+  AND (v.effective_to IS NULL OR v.effective_to > s.admission_time)"""
+
 DEPARTMENT_DIM_CHANGES_SQL = f"""
 WITH {CLEAN_CTE},
 rebuilt AS (SELECT DISTINCT department, hospital_id FROM latest),
@@ -496,7 +506,7 @@ conc AS (
   GROUP BY 1, 2, 3
 )
 SELECT p.hospital_id, p.bed_id,
-  (SELECT count(*) FROM s WHERE s.hospital_id = p.hospital_id AND s.bed_id = p.bed_id) AS stays,
+  (SELECT count(*) FROM stays t WHERE t.hospital_id = p.hospital_id AND t.bed_id = p.bed_id) AS stays,
   p.overlapping_pairs,
   (SELECT max(active) FROM conc c WHERE c.hospital_id = p.hospital_id AND c.bed_id = p.bed_id) AS max_concurrent
 FROM pairs p"""
@@ -551,6 +561,7 @@ ORACLE_SQL = {
     "department_spelling_variants": DEPARTMENT_SPELLING_VARIANTS_SQL,
     "patient_attribute_conflicts": PATIENT_ATTRIBUTE_CONFLICTS_SQL,
     "unknown_department_pairs": UNKNOWN_DEPARTMENT_PAIRS_SQL,
+    "stays_with_patient_at_admission": STAYS_WITH_PATIENT_AT_ADMISSION_SQL,
     "department_dim_changes": DEPARTMENT_DIM_CHANGES_SQL,
     "admissions_by_day_department": ADMISSIONS_BY_DAY_DEPARTMENT_SQL,
     "busiest_beds_top_k": BUSIEST_BEDS_TOP_K_SQL,

@@ -195,38 +195,38 @@ def publish_kpi_views(
     return out
 
 
-def stays_with_patient_at_admission(stays: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each stay with the patient version valid when it began.
-
-    A version is valid at the admission when ``effective_from`` is at or
-    before it and ``effective_to`` is NULL or after it.  Stays with no valid
-    version keep NULL patient attributes; overlapping versions give one row
-    each.  The join is an equi-join on the patient id (a patient has few
-    versions) with the validity test as a filter.
+def stays_with_patient_at_admission(facts: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each stay fact with the patient versions valid when it began.
+
+    The stay's patient is the id of the version its ``patient_sk`` names;
+    its versions are that patient's rows whose [effective_from,
+    effective_to) contains the admission (NULL end open).  One row per stay
+    and containing version; a stay with an unknown key, or with no
+    containing version, keeps one row with NULL version columns.  Both
+    joins are equi-joins (on the key, then on the patient id, whose versions
+    are few) with the validity test as a join condition.
     """
-    v = patients.where(F.col("patient_id").isNotNull()).select(
-        F.col("patient_id").alias("_pid"),
-        F.col("surrogate_key").alias("patient_sk"),
-        F.col("gender").alias("version_gender"),
-        F.col("age").alias("version_age"),
-        "effective_from",
-        "effective_to",
+    owners = patients.select(
+        F.col("surrogate_key").alias("patient_sk"), F.col("patient_id")
+    )
+    versions = patients.select(
+        F.col("patient_id").alias("_vid"),
+        F.col("surrogate_key").alias("version_key"),
+        "gender",
+        "age",
+        F.col("effective_from").alias("_from"),
+        F.col("effective_to").alias("_to"),
+    )
+    stays = facts.select("fact_record_id", "patient_sk", "admission_time").join(
+        owners, "patient_sk", "left"
     )
-    s = stays.select("event_seq", "patient_id", "admission_time", "gender", "age")
-    cond = (
-        (s["patient_id"] == v["_pid"])
-        & (v["effective_from"] <= s["admission_time"])
-        & (v["effective_to"].isNull() | (v["effective_to"] > s["admission_time"]))
+    valid = (
+        (stays["patient_id"] == versions["_vid"])
+        & (versions["_from"] <= stays["admission_time"])
+        & (versions["_to"].isNull() | (versions["_to"] > stays["admission_time"]))
     )
-    return s.join(v, cond, "left").select(
-        "event_seq",
-        "patient_id",
-        "admission_time",
-        "patient_sk",
-        "version_gender",
-        "version_age",
-        "effective_from",
-        "effective_to",
+    return stays.join(versions, valid, "left").select(
+        "fact_record_id", "patient_id", "admission_time", "version_key", "gender", "age"
     )
 
 

@@ -81,7 +81,10 @@ def parse_fields(
 
     The JSON is parsed once per row into a struct in a first projection and
     the fields are read from it in a second, so the parse is not repeated
-    for every field.
+    for every field.  Spark's reader already gives no field for text that is
+    not one complete JSON object (it returns partial rows only for fields of
+    the wrong type), so the separate object test ``_obj`` is computed only
+    when an ``extra`` column uses it.
     """
     keep = list(keep)
     first = df.select(
@@ -95,7 +98,7 @@ def parse_fields(
     )
     fields = []
     for f in schemas.PAYLOAD_SCHEMA.fields:
-        c = F.when(F.col("_obj"), F.col("_s").getField(f.name))
+        c = F.col("_s").getField(f.name)
         if f.name in ("admission_time", "discharge_time"):
             c = parse_event_time(c)
         fields.append(c.alias(f.name))

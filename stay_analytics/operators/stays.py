@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from stay_analytics.functions.columns import as_timestamp, exact_hours_between, utc_date
 from stay_analytics.operators.cleaning import clean_messages, distinct_messages
+from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -334,17 +335,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     one group.  The edge list is checkpointed every round to cut the lineage.
     Returns ``node`` and ``component``.
     """
-    from stay_analytics.sources.storage import ensure_checkpoint_dir
-
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     e = _normalise(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        if nxt.count() == e.count() and nxt.subtract(e).limit(1).count() == 0:
-            e = nxt
-            break
+        changed = _changed(e, nxt)
         e = nxt
+        if not changed:
+            break
     else:
         raise RuntimeError("connected components did not converge")
     labels = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
@@ -354,6 +352,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return labels.unionByName(roots)
 
 
+def _changed(old: DataFrame, new: DataFrame) -> bool:
+    """True when two edge lists differ (one job, stops at the first difference)."""
+    a = old.withColumn("_old", F.lit(True))
+    b = new.withColumn("_new", F.lit(True))
+    diff = a.join(b, ["lo", "hi"], "full_outer").where(
+        F.col("_old").isNull() | F.col("_new").isNull()
+    )
+    return bool(diff.limit(1).count())
+
+
 def _normalise(pairs: DataFrame) -> DataFrame:
     """Undirected edges as distinct (lo, hi) with lo < hi; self-loops dropped."""
     return pairs.where(F.col("a") != F.col("b")).select(
@@ -389,7 +397,8 @@ def bed_sharing_components(stays: DataFrame) -> DataFrame:
     :func:`connected_components`.  Patients never linked to another patient
     are absent.
     """
-    c = bed_clusters(stays)
+    ensure_checkpoint_dir(stays.sparkSession)
+    c = bed_clusters(stays).checkpoint()
     keys = ["hospital_id", "bed_id", "cluster"]
     roots = c.groupBy(*keys).agg(F.min("patient_id").alias("_root"))
     edges = c.join(roots, keys).select(

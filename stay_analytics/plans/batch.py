@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,8 +156,13 @@ def admission_history_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def messages_to_overstays(spark: SparkSession, root: str) -> DataFrame:
-    """Raw messages to overstays per department and gender, nothing stored."""
-    latest = _latest(spark, root)
+    """Raw messages to overstays per department and gender, nothing stored.
+
+    The star is built in memory: the latest admissions are persisted once
+    (memory, spilling to disk) because the patient dimension, the department
+    dimension and the facts all derive from them.
+    """
+    latest = _latest(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     patients = modelling.scd2_init(latest, AS_OF)
     departments = modelling.build_department_dim(latest)
     facts = modelling.fact_table(

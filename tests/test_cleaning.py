@@ -93,6 +93,14 @@ def test_unreadable_payloads_give_null_fields(spark):
         assert row.is_currently_admitted is False
 
 
+def test_truncated_payloads_give_no_fields(spark):
+    full = json.dumps({**BASE, "notes": "free text"}, separators=(",", ":"))
+    cuts = [full[:i] for i in range(len(full))] + ["[" + full + "]", full.replace('"', "'")]
+    rows = cleaning.parse_payload(_messages(spark, [c.encode() for c in cuts])).collect()
+    for row in rows:
+        assert all(row[f] is None for f in schemas.EVENT_FIELDS), row.event_seq
+
+
 def test_malformed_reasons(spark):
     payloads = [None, b"", b" \n", b"junk", b"[1]", b'{"a":', b"<html></html>", b"{}", b'{"age":"x"}']
     report = quality.malformed_messages(_messages(spark, payloads)).orderBy("event_seq").collect()

@@ -92,17 +92,21 @@ def start_clean(
     as_of: _dt.datetime | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    with_ward: bool = False,
 ) -> StreamingQuery:
     """Parse and repair bronze into silver as a stream.
 
     Without ``as_of`` each micro-batch clamps future admissions to its
-    processing time, as a live feed should; tests pass a fixed time.
+    processing time, as a live feed should; tests pass a fixed time.  With
+    ``with_ward`` the silver rows also carry the ``ward`` field newer
+    producers send; the query may be restarted with it from the same
+    checkpoint, and readers pass :data:`schemas.SILVER_WARD_SCHEMA` so files
+    written before and after read back together.
     """
-    silver = cleaning.clean_messages(
-        read_bronze_stream(spark, bronze_path),
-        as_of,
-        text_col="healthcare_event_payload",
-    )
+    bronze = read_bronze_stream(spark, bronze_path)
+    text = F.col("healthcare_event_payload")
+    extra = {"ward": cleaning.ward_field(F.col("_text"))} if with_ward else None
+    silver = cleaning.repair(cleaning.parse_fields(bronze, text, ("event_seq",), extra), as_of)
     return append_stream(
         silver,
         silver_path,

@@ -222,3 +222,22 @@ def test_evolved_silver_reads_old_and_new_files(spark, small_dir):
         read_admission_messages(spark, small_dir).select("event_seq", "arrival_ts"), "event_seq"
     ).where(F.col("arrival_ts") < as_timestamp(jobs.WARD_SINCE))
     assert before.where(F.col("ward").isNotNull()).count() == 0
+
+
+def test_silver_stream_accepts_ward_on_restart(spark, small_dir, workdir):
+    messages = read_admission_messages(spark, small_dir)
+    since = as_timestamp(jobs.WARD_SINCE)
+    bronze, silver = f"{workdir}/bronze", f"{workdir}/silver"
+    _deliver(messages.where(F.col("arrival_ts") < since), workdir, "a")
+    _run(jobs.start_ingest(_source(spark, workdir), bronze, f"{workdir}/ck-b"))
+    _run(jobs.start_clean(spark, bronze, silver, f"{workdir}/ck-s", as_of=AS_OF))
+    _deliver(messages.where(F.col("arrival_ts") >= since), workdir, "b")
+    _run(jobs.start_ingest(_source(spark, workdir), bronze, f"{workdir}/ck-b"))
+    _run(jobs.start_clean(spark, bronze, silver, f"{workdir}/ck-s", as_of=AS_OF, with_ward=True))
+    got = spark.read.schema(schemas.SILVER_WARD_SCHEMA).parquet(silver)
+    assert normalise(spark_rows(got.drop("ward"))) == normalise(
+        spark_rows(cleaning.clean_messages(messages, AS_OF))
+    )
+    assert got.where(F.col("ward").isNotNull()).count() > 0
+    want = jobs.evolve_silver_schema(spark, small_dir)
+    assert normalise(spark_rows(got)) == normalise(spark_rows(want))

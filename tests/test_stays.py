@@ -172,3 +172,40 @@ def test_forecast_covers_next_week(spark, small_dir):
     rows = out.collect()
     assert rows and all(r.predicted_admissions >= 0 for r in rows)
     assert len({r.forecast_date for r in rows}) == 7
+
+
+MINUTE_US = 60_000_000
+
+
+def test_bucketed_scans_do_not_depend_on_bucket_width(spark, small_dir):
+    st = batch._stays(spark, small_dir).checkpoint()
+    widths = [MINUTE_US, 3600 * 10**6, DAY_US, 30 * DAY_US]
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    readmissions = [rows(stay_ops.readmissions(st, bucket_micros=w)) for w in widths]
+    conflicts = [rows(stay_ops.bed_conflicts(st, bucket_micros=w)) for w in widths]
+    clusters = [rows(stay_ops.bed_clusters(st, bucket_micros=w)) for w in widths]
+    assert all(r == readmissions[0] for r in readmissions) and readmissions[0]
+    assert all(r == conflicts[0] for r in conflicts) and conflicts[0]
+    assert all(r == clusters[0] for r in clusters) and clusters[0]
+
+
+def test_offset_gaps_do_not_depend_on_block_size(spark, small_dir):
+    from stay_analytics.operators import quality
+    from stay_analytics.sources.tables import read_admission_messages
+
+    messages = read_admission_messages(spark, small_dir)
+    # Made-up extra offsets far beyond the data, to create gaps across blocks.
+    extra = spark.createDataFrame(
+        [(1, 0, 5000, None, None), (2, 0, 5003, None, None), (3, 1, 2**21 + 7, None, None)],
+        messages.schema,
+    )
+    both = messages.unionByName(extra)
+    results = [
+        sorted(map(tuple, quality.offset_gaps(both, block=b).collect()))
+        for b in (1, 2, 7, 1 << 20)
+    ]
+    assert all(r == results[0] for r in results)
+    assert (0, 5001, 5002, 2) in results[0]

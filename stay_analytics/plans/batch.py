@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from stay_analytics.operators import cleaning, kpis, modelling, quality, stays
 from stay_analytics.plans import gold
 from stay_analytics.sources.storage import (
     create_table_if_absent,
+    ensure_checkpoint_dir,
     new_run_dir,
     overwrite_table,
     read_table,
@@ -158,11 +158,13 @@ def admission_history_fact(spark: SparkSession, root: str) -> DataFrame:
 def messages_to_overstays(spark: SparkSession, root: str) -> DataFrame:
     """Raw messages to overstays per department and gender, nothing stored.
 
-    The star is built in memory: the latest admissions are persisted once
-    (memory, spilling to disk) because the patient dimension, the department
-    dimension and the facts all derive from them.
+    No gold table is written: the star is built on the fly.  The latest
+    admissions feed the patient dimension, the department dimension and the
+    facts, so they are computed once and kept as a reliable checkpoint
+    rather than re-derived from the raw messages for each.
     """
-    latest = _latest(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(spark)
+    latest = _latest(spark, root).checkpoint()
     patients = modelling.scd2_init(latest, AS_OF)
     departments = modelling.build_department_dim(latest)
     facts = modelling.fact_table(

@@ -8,7 +8,6 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from stay_analytics import schemas
 from stay_analytics.functions.columns import as_timestamp

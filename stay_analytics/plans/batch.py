@@ -118,10 +118,26 @@ def detect_patient_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def scd2_apply_patients(spark: SparkSession, root: str) -> DataFrame:
-    """The patient dimension after merging the latest admissions at as_of."""
-    dim = read_star(spark, root)["patients"]
-    return modelling.scd2_apply(dim, _latest(spark, root), AS_OF)
+def scd2_apply_patients(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The patient dimension after merging the latest admissions at as_of.
+
+    The dimension at ``target`` is replaced while it is read: the merge reads
+    the committed version and writes the next one, which is published only
+    after its keys are checked.  Without ``target`` the stored
+    ``patient_versions`` are first copied into a fresh run folder.
+    """
+    if target is None:
+        target = f"{new_run_dir(spark, 'scd2-apply')}/{gold.PATIENTS}"
+        create_table_if_absent(read_star(spark, root)["patients"], target)
+    dim = read_table(spark, target, schemas.PATIENT_DIM_SCHEMA)
+    merged = modelling.scd2_apply(dim, _latest(spark, root), AS_OF)
+
+    def check(written: DataFrame) -> None:
+        gold.assert_unique(written, "surrogate_key", gold.PATIENTS)
+        gold.assert_closed_after_start(written, AS_OF)
+
+    overwrite_table(merged, target, validate=check)
+    return read_table(spark, target, schemas.PATIENT_DIM_SCHEMA)
 
 
 def build_department_dim(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ atomically together: one writer per gold folder.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from stay_analytics.sources.storage import (
 )
 from stay_analytics.sources.tables import register_external_table
 
+LOG = logging.getLogger(__name__)
+
 PATIENTS = "patient_versions"
 DEPARTMENTS = "department_units"
 FACTS = "stay_facts"
@@ -139,6 +142,7 @@ def refresh_gold(
     counts = quality.table_row_counts(
         {name: read_table(spark, path) for name, path in paths.items()}
     ).collect()
+    LOG.info("gold refresh at %s: %s", as_of, {r["table_name"]: r["row_count"] for r in counts})
     return GoldRun(
         paths[PATIENTS],
         paths[DEPARTMENTS],

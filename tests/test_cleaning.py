@@ -83,6 +83,7 @@ def test_payload_cases(spark):
 
 
 def test_unreadable_payloads_give_null_fields(spark):
+    # Made-up unreadable payloads: junk, empty, NULL, cut short, not objects.
     payloads = [b"junk", b"", None, b"   ", b'{"patient_id":"a","age":4', b"[1, 2]", b'"text"', b"null"]
     rows = _clean_with_measures(spark, payloads)
     for row in rows:
@@ -111,6 +112,7 @@ def test_malformed_reasons(spark):
     assert 7 not in reasons and 8 not in reasons
 
 
+# Made-up payload fragments, one field each.
 FIELD_CASES = [
     ('{"bed_id": 12.0}', "bed_id", None),
     ('{"bed_id": 12}', "bed_id", 12),
@@ -130,6 +132,7 @@ def test_field_types(spark, text, field, expected):
     assert row[field] == expected
 
 
+# Made-up event time texts and the instant each means (None: rejected).
 TIME_CASES = [
     ("2025-03-01T10:22:00", _dt.datetime(2025, 3, 1, 10, 22)),
     ("2025-03-01 10:22:00.123", _dt.datetime(2025, 3, 1, 10, 22, 0, 123000)),
@@ -195,6 +198,7 @@ def test_replay_round_trip(spark, rows):
 
 
 def test_replay_format(spark):
+    # A made-up silver row with characters that need escaping.
     t = _dt.datetime(2025, 3, 1, 10, 0, 0, 5, tzinfo=UTC)
     silver = spark.createDataFrame(
         [(1, 'a"\\', None, 7, "Ünï", t, None, 3, None)], schemas.SILVER_SCHEMA

@@ -53,6 +53,34 @@ def _bucket(micros: Column, width: int) -> Column:
     return F.floor(micros / F.lit(width))
 
 
+def with_previous(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    carry: list[str],
+    bucket_micros: int = SCAN_BUCKET_MICROS,
+) -> DataFrame:
+    """Adds ``_prev``: the previous row's ``order`` and ``carry`` columns per key.
+
+    Rows of a key are ordered by ``order``, whose first column is a timestamp
+    that also cuts the key's rows into time buckets.  Inside a bucket the
+    previous row comes from a window over that bucket; the first row of a
+    bucket takes the last row of the key's latest earlier bucket, found by a
+    window over one summary row per bucket.  Keys must not be NULL.
+    """
+    fields = list(dict.fromkeys(order + carry))
+    row = F.struct(*fields)
+    b = df.withColumn("_b", _bucket(F.unix_micros(order[0]), bucket_micros))
+    summary = b.groupBy(*keys, "_b").agg(F.max(row).alias("_last"))
+    carried = summary.withColumn(
+        "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b"))
+    ).select(*keys, "_b", "_carry")
+    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    return b.join(carried, [*keys, "_b"]).withColumn(
+        "_prev", F.coalesce(F.lag(row).over(w), F.col("_carry"))
+    )
+
+
 def readmissions(
     stays: DataFrame,
     hours: float = READMISSION_HOURS,
@@ -65,21 +93,11 @@ def readmissions(
     after it and at most ``hours`` later.
     """
     s = stays.where(F.col("patient_id").isNotNull()).select(
-        "patient_id",
-        "event_seq",
-        "admission_time",
-        "discharge_time",
-        _bucket(F.unix_micros("admission_time"), bucket_micros).alias("_b"),
+        "patient_id", "event_seq", "admission_time", "discharge_time"
+    )
+    scanned = with_previous(
+        s, ["patient_id"], ["admission_time", "event_seq"], ["discharge_time"], bucket_micros
     )
-    last = F.struct("admission_time", "event_seq", "discharge_time")
-    summary = s.groupBy("patient_id", "_b").agg(F.max(last).alias("_last"))
-    carry = summary.withColumn(
-        "_carry",
-        F.lag("_last").over(Window.partitionBy("patient_id").orderBy("_b")),
-    ).select("patient_id", "_b", "_carry")
-    w = Window.partitionBy("patient_id", "_b").orderBy("admission_time", "event_seq")
-    prev = F.coalesce(F.lag(last).over(w), F.col("_carry"))
-    scanned = s.join(carry, ["patient_id", "_b"]).withColumn("_prev", prev)
     prev_end = F.col("_prev.discharge_time")
     limit = F.lit(int(hours * MICROS_PER_HOUR))
     return scanned.where(
@@ -94,6 +112,33 @@ def readmissions(
     )
 
 
+def bed_turnaround(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) -> DataFrame:
+    """Idle time of each bed between one stay's discharge and the next admission.
+
+    Occupying stays of a bed are ordered by admission time, then
+    ``event_seq``.  Each stay whose previous stay on the bed has a discharge
+    at or before its own admission is a turnaround; the idle time is the
+    gap in hours (microsecond precision).  One row per bed with at least one
+    turnaround: their number and the mean, shortest and longest idle time.
+    """
+    beds = ["hospital_id", "bed_id"]
+    s = occupying(stays).where(
+        F.col("hospital_id").isNotNull() & F.col("bed_id").isNotNull()
+    ).select(*beds, "event_seq", "admission_time", "discharge_time")
+    scanned = with_previous(
+        s, beds, ["admission_time", "event_seq"], ["discharge_time"], bucket_micros
+    )
+    prev_end = F.col("_prev.discharge_time")
+    idle = exact_hours_between(prev_end, F.col("admission_time"))
+    turns = scanned.where(prev_end.isNotNull() & (F.col("admission_time") >= prev_end))
+    return turns.groupBy(*beds).agg(
+        F.count(F.lit(1)).alias("turnarounds"),
+        F.avg(idle).alias("avg_idle_hours"),
+        F.min(idle).alias("min_idle_hours"),
+        F.max(idle).alias("max_idle_hours"),
+    )
+
+
 def bed_conflicts(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) -> DataFrame:
     """Beds booked for overlapping stays, with pair counts and peak concurrency.
 

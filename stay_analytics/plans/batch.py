@@ -369,6 +369,11 @@ def readmissions_30d(spark: SparkSession, root: str) -> DataFrame:
     return stays.readmissions(_stays(spark, root))
 
 
+def bed_turnaround_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Idle hours between consecutive stays of each bed."""
+    return stays.bed_turnaround(_stays(spark, root))
+
+
 def bed_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Beds booked for overlapping stays."""
     return stays.bed_conflicts(_stays(spark, root))

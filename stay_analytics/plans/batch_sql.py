@@ -484,6 +484,24 @@ SELECT patient_id, event_seq, previous_event_seq,
 FROM o WHERE prev_end IS NOT NULL AND admission_time >= prev_end
   AND epoch_us(admission_time) - epoch_us(prev_end) <= 720 * 3600000000"""
 
+BED_TURNAROUND_HOURS_SQL = f"""
+WITH {CLEAN_CTE},
+o AS (
+  SELECT hospital_id, bed_id, admission_time,
+    lag(discharge_time) OVER (PARTITION BY hospital_id, bed_id ORDER BY admission_time, event_seq) AS prev_end
+  FROM stays
+  WHERE hospital_id IS NOT NULL AND bed_id IS NOT NULL
+    AND (discharge_time IS NULL OR discharge_time > admission_time)
+),
+t AS (
+  SELECT hospital_id, bed_id,
+    CAST(epoch_us(admission_time) - epoch_us(prev_end) AS DOUBLE) / 3600000000.0 AS idle
+  FROM o WHERE prev_end IS NOT NULL AND admission_time >= prev_end
+)
+SELECT hospital_id, bed_id, count(*) AS turnarounds, avg(idle) AS avg_idle_hours,
+  min(idle) AS min_idle_hours, max(idle) AS max_idle_hours
+FROM t GROUP BY hospital_id, bed_id"""
+
 BED_CONFLICTS_SQL = f"""
 WITH {CLEAN_CTE},
 s AS (
@@ -568,5 +586,6 @@ ORACLE_SQL = {
     "census_by_hospital_department": CENSUS_BY_HOSPITAL_DEPARTMENT_SQL,
     "readmissions_30d": READMISSIONS_30D_SQL,
     "bed_conflicts": BED_CONFLICTS_SQL,
+    "bed_turnaround_hours": BED_TURNAROUND_HOURS_SQL,
     "hourly_census_timeline": HOURLY_CENSUS_TIMELINE_SQL,
 }

@@ -52,6 +52,7 @@ LAZY_JOBS = [
     "gold_row_counts",
     "readmissions_30d",
     "bed_conflicts",
+    "bed_turnaround_hours",
     "hourly_census_timeline",
     "census_by_hospital_department",
     "admissions_by_day_department",

@@ -186,6 +186,8 @@ def test_bucketed_scans_do_not_depend_on_bucket_width(spark, small_dir):
 
     readmissions = [rows(stay_ops.readmissions(st, bucket_micros=w)) for w in widths]
     conflicts = [rows(stay_ops.bed_conflicts(st, bucket_micros=w)) for w in widths]
+    turnaround = [rows(stay_ops.bed_turnaround(st, bucket_micros=w)) for w in widths]
+    assert all(r == turnaround[0] for r in turnaround) and turnaround[0]
     clusters = [rows(stay_ops.bed_clusters(st, bucket_micros=w)) for w in widths]
     assert all(r == readmissions[0] for r in readmissions) and readmissions[0]
     assert all(r == conflicts[0] for r in conflicts) and conflicts[0]

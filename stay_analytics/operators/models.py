@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stay_analytics.functions.columns import hours_between, utc_date
+from stay_analytics.functions.columns import as_timestamp, hours_between, utc_date
 from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 # Stays used as labels: a known length between these bounds, in hours.
@@ -152,31 +152,32 @@ FORECAST_HORIZON_DAYS = 7
 
 def forecast_daily_admissions(
     stays: DataFrame,
+    as_of: _dt.datetime,
     history_days: int = FORECAST_HISTORY_DAYS,
     horizon_days: int = FORECAST_HORIZON_DAYS,
 ) -> DataFrame:
-    """Expected admissions per hospital and department for the days after the data.
+    """Expected admissions per hospital and department for the days from ``as_of``.
 
     Seasonal average: for each group and weekday, the mean daily admissions
-    over the last ``history_days`` complete days (days without admissions
-    count as zero), applied to the next ``horizon_days`` days.  Per-day
+    over the ``history_days`` complete UTC days before the day of
+    ``as_of`` (days without admissions count as zero), applied to the
+    ``horizon_days`` days starting on that day.  Admissions at or after
+    ``as_of`` (clamped future times among them) are not history.  Per-day
     counts are aggregated first, so the model only sees one row per group
     and day.
     """
-    daily = stays.groupBy(
-        "hospital_id", "department", utc_date("admission_time").alias("day")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    last_day = daily.agg(F.max("day")).first()[0]
-    if last_day is None:
-        return daily.select(
-            "hospital_id",
-            "department",
-            F.col("day").alias("forecast_date"),
-            F.lit(0.0).alias("predicted_admissions"),
-        ).limit(0)
-    first_kept = last_day - _dt.timedelta(days=history_days - 1)
-    recent = daily.where(F.col("day") >= F.lit(first_kept))
-    weekday_sum = recent.groupBy(
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
+    first_day = as_of.astimezone(_dt.timezone.utc).date()
+    start = first_day - _dt.timedelta(days=history_days)
+    daily = (
+        stays.where(F.col("admission_time") < as_timestamp(as_of))
+        .select("hospital_id", "department", utc_date("admission_time").alias("day"))
+        .where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(first_day)))
+        .groupBy("hospital_id", "department", "day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    weekday_sum = daily.groupBy(
         "hospital_id", "department", F.dayofweek("day").alias("weekday")
     ).agg(F.sum("n").alias("total"))
     future = daily.select("hospital_id", "department").distinct().select(
@@ -184,8 +185,7 @@ def forecast_daily_admissions(
         "department",
         F.explode(
             F.sequence(
-                F.lit(last_day + _dt.timedelta(days=1)),
-                F.lit(last_day + _dt.timedelta(days=horizon_days)),
+                F.lit(first_day), F.lit(first_day + _dt.timedelta(days=horizon_days - 1))
             )
         ).alias("forecast_date"),
     ).withColumn("weekday", F.dayofweek("forecast_date"))

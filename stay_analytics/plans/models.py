@@ -26,5 +26,5 @@ def predict_overstay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_daily_admissions(spark: SparkSession, root: str) -> DataFrame:
-    """Admissions expected per hospital and department for the next week."""
-    return models.forecast_daily_admissions(_stays(spark, root))
+    """Admissions expected per hospital and department for the week from as_of."""
+    return models.forecast_daily_admissions(_stays(spark, root), AS_OF)

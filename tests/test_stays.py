@@ -171,9 +171,40 @@ def test_forecast_covers_next_week(spark, small_dir):
     out = models.forecast_daily_admissions(spark, small_dir)
     rows = out.collect()
     assert rows and all(r.predicted_admissions >= 0 for r in rows)
+    assert sorted({r.forecast_date for r in rows})[0].isoformat() == "2025-03-30"
     assert len({r.forecast_date for r in rows}) == 7
 
 
+def test_forecast_on_a_held_out_week(spark, medium_dir):
+    import datetime as _dt
+
+    from stay_analytics.functions.columns import utc_date
+
+    st = batch._stays(spark, medium_dir)
+    cut = _dt.datetime(2025, 3, 23, tzinfo=_dt.timezone.utc)
+    predicted = model_ops.forecast_daily_admissions(st, cut, history_days=14)
+    actual = st.where(
+        (F.col("admission_time") >= F.lit(cut)) & (F.col("admission_time") < F.lit(cut + _dt.timedelta(days=7)))
+    ).groupBy("hospital_id", "department", utc_date("admission_time").alias("forecast_date")).agg(
+        F.count(F.lit(1)).alias("actual")
+    )
+    joined = predicted.join(
+        actual,
+        predicted["hospital_id"].eqNullSafe(actual["hospital_id"])
+        & predicted["department"].eqNullSafe(actual["department"])
+        & (predicted["forecast_date"] == actual["forecast_date"]),
+        "left",
+    ).select(F.col("predicted_admissions").alias("p"), F.coalesce(F.col("actual"), F.lit(0)).alias("a"))
+    r = joined.agg(
+        F.avg(F.abs(F.col("p") - F.col("a"))).alias("mae"),
+        F.avg(F.col("a")).alias("zero_mae"),
+        F.sum("p").alias("p"),
+        F.sum("a").alias("a"),
+    ).first()
+    assert r.mae < r.zero_mae
+    assert abs(r.p - r.a) <= 0.25 * r.a
+
+
 MINUTE_US = 60_000_000
 
 

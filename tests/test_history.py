@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stay_analytics import schemas
@@ -131,3 +133,33 @@ def test_daily_history_with_dirty_current_versions(spark):
     expected = iterative_backfill(silver, dim, first, last)
     got = modelling.scd2_daily_history(dim, silver, first, last)
     assert normalise(spark_rows(got)) == normalise(spark_rows(expected))
+
+
+# Made-up patients: a few ids (NULL among them), genders including the text
+# NA, and small ages including NULL.
+_ids = st.sampled_from(["a", "b", "c", "d", None])
+_attrs = st.tuples(st.sampled_from(["Male", "Female", "NA", None]), st.sampled_from([1, 2, None]))
+_loads = st.dictionaries(_ids, _attrs, max_size=5)
+
+
+@settings(max_examples=6, deadline=None)
+@given(_loads, _loads)
+def test_scd2_merge_laws(spark, first, second):
+    one = _incoming(spark, [(k, g, a) for k, (g, a) in first.items()] or [("z", None, None)])
+    two = _incoming(spark, [(k, g, a) for k, (g, a) in second.items()] or [("z", None, None)])
+    dim = modelling.scd2_init(one, RUN_ONE)
+    after = modelling.scd2_apply(dim, two, RUN_TWO).checkpoint()
+    rows = after.collect()
+    keys = [r.surrogate_key for r in rows]
+    assert len(keys) == len(set(keys))
+    current = {}
+    for r in rows:
+        if r.is_current:
+            assert r.patient_id not in current, r.patient_id
+            current[r.patient_id] = (r.gender, r.age)
+        else:
+            assert r.effective_to is not None and r.effective_to > r.effective_from
+    for r in two.collect():
+        assert current[r.patient_id] == (r.gender, r.age)
+    again = modelling.scd2_apply(after, two, RUN_TWO)
+    assert normalise(spark_rows(again)) == normalise(rows)

@@ -113,14 +113,3 @@ FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 TRACED_FACT_COLUMNS = (
     ["fact_record_id", "patient_id", "event_seq"] + FACT_COLUMNS[1:]
 )
-
-# Department names the producers use, in the order they list them.
-DEPARTMENTS = [
-    "Emergency",
-    "Surgery",
-    "ICU",
-    "Pediatrics",
-    "Maternity",
-    "Oncology",
-    "Cardiology",
-]

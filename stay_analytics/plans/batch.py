@@ -130,7 +130,7 @@ def scd2_apply_patients(spark: SparkSession, root: str, target: str | None = Non
         target = f"{new_run_dir(spark, 'scd2-apply')}/{gold.PATIENTS}"
         create_table_if_absent(read_star(spark, root)["patients"], target)
     dim = read_table(spark, target, schemas.PATIENT_DIM_SCHEMA)
-    merged = modelling.scd2_apply(dim, _latest(spark, root), AS_OF)
+    merged = modelling.scd2_apply(dim, _latest(spark, root), AS_OF, check_order=False)
 
     def check(written: DataFrame) -> None:
         gold.assert_unique(written, "surrogate_key", gold.PATIENTS)

@@ -153,18 +153,11 @@ def start_hourly_arrivals(
     No watermark: a late row still updates its hour.  State is one row per
     hour and hospital.
     """
-    text = cleaning.payload_text("payload")
-    rows = messages.select(
-        F.window("arrival_ts", "1 hour").alias("w"),
-        F.from_json(text, schemas.PAYLOAD_SCHEMA, cleaning.JSON_OPTIONS)
-        .getField("hospital_id")
-        .alias("_h"),
-        cleaning.is_json_object(text).alias("_ok"),
-        cleaning.unreadable_reason("payload").isNotNull().alias("_bad"),
-    ).select(
-        "w",
-        F.when(F.col("_ok"), F.col("_h")).alias("hospital_id"),
-        "_bad",
+    rows = cleaning.parse_fields(
+        messages.withColumn("w", F.window("arrival_ts", "1 hour")),
+        cleaning.payload_text("payload"),
+        ("w",),
+        extra={"_bad": cleaning.reason_of(F.col("_text"), F.col("_obj")).isNotNull()},
     )
     counts = rows.groupBy("w", "hospital_id").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from stay_analytics.plans import batch, models
+from stay_analytics.operators import kpis
 from stay_analytics.operators import models as model_ops
 from stay_analytics.operators import stays as stay_ops
 
@@ -242,3 +243,12 @@ def test_offset_gaps_do_not_depend_on_block_size(spark, small_dir):
     ]
     assert all(r == results[0] for r in results)
     assert (0, 5001, 5002, 2) in results[0]
+
+
+def test_approx_percentiles_do_not_depend_on_partitioning(spark, medium_dir):
+    facts = batch._dept_facts(spark, medium_dir)
+    results = []
+    for n, seed in ((1, 0), (8, 1), (64, 2)):
+        shuffled = facts.orderBy(F.rand(seed)).repartition(n)
+        results.append(sorted(map(tuple, kpis.approx_los_percentiles(shuffled).collect()), key=repr))
+    assert all(r == results[0] for r in results)

@@ -114,12 +114,10 @@ def test_approx_percentiles_within_tolerance(spark, medium_dir):
 
 def test_approx_distinct_patients_within_five_percent(spark, medium_dir):
     est = batch.approx_distinct_patients_daily(spark, medium_dir)
-    exact = batch.admissions_by_day_department(spark, medium_dir)
     st = batch._stays(spark, medium_dir)
     truth = st.groupBy(
         F.col("admission_time").cast("date").alias("d"), "hospital_id"
     ).agg(F.count_distinct("patient_id").alias("n"))
-    del exact
     rows = est.join(
         truth,
         (est["admission_date"] == truth["d"]) & est["hospital_id"].eqNullSafe(truth["hospital_id"]),

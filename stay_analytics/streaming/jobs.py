@@ -122,6 +122,7 @@ def start_dedup(
     checkpoint: str,
     delay: str = DEDUP_DELAY,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Drop repeated payloads within ``delay`` on arrival time.
 
@@ -132,7 +133,9 @@ def start_dedup(
     deduped = messages.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(
         ["payload"]
     )
-    return append_stream(deduped, out_path, checkpoint, available_now=available_now)
+    return append_stream(
+        deduped, out_path, checkpoint, available_now=available_now, processing_time=processing_time
+    )
 
 
 def _upsert_sink(path: str, keys: list[str]):
@@ -147,6 +150,7 @@ def start_hourly_arrivals(
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Messages per UTC arrival hour and hospital, updated as windows change.
 
@@ -174,7 +178,7 @@ def start_hourly_arrivals(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_upsert_sink(out_path, ["window_start", "hospital_id"]))
     )
-    return _trigger(writer, available_now, None).start()
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def start_quality_counts(
@@ -183,6 +187,7 @@ def start_quality_counts(
     checkpoint: str,
     as_of: _dt.datetime = AS_OF,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> list[StreamingQuery]:
     """Daily data-quality counts kept current as messages arrive.
 
@@ -207,7 +212,7 @@ def start_quality_counts(
             .option("checkpointLocation", f"{checkpoint}/{name}")
             .foreachBatch(_upsert_sink(f"{out_path}/{name}", ["arrival_date"]))
         )
-        out.append(_trigger(writer, available_now, None).start())
+        out.append(_trigger(writer, available_now, processing_time).start())
     return out
 
 
@@ -230,6 +235,7 @@ def start_latest_admissions(
     census_path: str | None = None,
     as_of: _dt.datetime = AS_OF,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep each patient's latest admission current by merging every micro-batch.
 
@@ -251,7 +257,7 @@ def start_latest_admissions(
             overwrite_table(stays.census_by_hospital_department(latest, as_of), census_path)
 
     writer = silver.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _trigger(writer, available_now, None).start()
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def start_overstay_alerts(
@@ -260,6 +266,7 @@ def start_overstay_alerts(
     checkpoint: str,
     hours: float = kpis.OVERSTAY_HOURS,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """One alert per cleaned message whose recorded stay exceeds ``hours``."""
     los = hours_between("admission_time", "discharge_time")
@@ -274,7 +281,9 @@ def start_overstay_alerts(
         "discharge_time",
         "length_of_stay_hours",
     )
-    return append_stream(alerts, alerts_path, checkpoint, available_now=available_now)
+    return append_stream(
+        alerts, alerts_path, checkpoint, available_now=available_now, processing_time=processing_time
+    )
 
 
 def start_streaming_gold(
@@ -285,6 +294,7 @@ def start_streaming_gold(
     initial_patients: DataFrame | None = None,
     as_of: _dt.datetime | None = None,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Refresh the gold star after every micro-batch of cleaned messages.
 
@@ -302,7 +312,7 @@ def start_streaming_gold(
     writer = silver_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         refresh
     )
-    return _trigger(writer, available_now, None).start()
+    return _trigger(writer, available_now, processing_time).start()
 
 
 # Pipelines over a folder of tables ------------------------------------------------

@@ -241,3 +241,17 @@ def test_silver_stream_accepts_ward_on_restart(spark, small_dir, workdir):
     assert got.where(F.col("ward").isNotNull()).count() > 0
     want = jobs.evolve_silver_schema(spark, small_dir)
     assert normalise(spark_rows(got)) == normalise(spark_rows(want))
+
+
+def test_continuous_trigger_processes_and_stops(spark, small_dir, workdir):
+    messages = read_admission_messages(spark, small_dir)
+    _deliver(messages, workdir, "a")
+    bronze = f"{workdir}/bronze"
+    q = jobs.start_ingest(
+        _source(spark, workdir), bronze, f"{workdir}/ck", available_now=False, processing_time="1 second"
+    )
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(bronze).count() == messages.count()

@@ -1,6 +1,7 @@
 """Run one job from the command line and store its result.
 
-    spark-submit -m stay_analytics JOB TABLES OUTPUT [--format parquet]
+    spark-submit --py-files stay_analytics.zip stay_analytics/__main__.py JOB TABLES OUTPUT
+    python -m stay_analytics JOB TABLES OUTPUT [--format parquet]
     python -m stay_analytics --list
 
 JOB is the name of a job of ``(spark, folder)``, TABLES the folder holding

@@ -5,8 +5,10 @@ is a window scan, and one patient or bed may hold a large share of all
 stays.  The scans are therefore cut into time buckets: each bucket is
 scanned on its own, and what it needs from earlier buckets (a running sum,
 a running maximum, the last row) comes from a window over one summary row
-per bucket.  No window then holds more than one key's stays of one bucket,
-and the result is exact.
+per bucket.  Bucketing adapts to skew: a key with at most ``HOT_KEY_ROWS``
+rows is one bucket, so its window holds at most that many rows; a busier
+key is cut into one-minute buckets.  Finding the busy keys is one
+pre-aggregated count per key.  The result is exact whatever the buckets.
 """
 
 from __future__ import annotations
@@ -23,8 +25,11 @@ from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 MICROS_PER_HOUR = 3_600_000_000
 
-# Width of the time buckets that cut per-key scans, in microseconds.
-SCAN_BUCKET_MICROS = 24 * MICROS_PER_HOUR
+# Keys with more rows than this are scanned in fine time buckets.
+HOT_KEY_ROWS = 1_000_000
+
+# Width of the fine time buckets of busy keys, in microseconds.
+FINE_BUCKET_MICROS = 60_000_000
 
 # End of an open interval, in epoch microseconds (9999-12-31).
 OPEN_END_MICROS = 253402300799999999
@@ -53,12 +58,43 @@ def _bucket(micros: Column, width: int) -> Column:
     return F.floor(micros / F.lit(width))
 
 
+def with_time_buckets(
+    df: DataFrame,
+    keys: list[str],
+    micros: Column,
+    bucket_micros: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Adds ``_b``, the scan bucket of each row within its key.
+
+    With ``bucket_micros`` every key is cut into buckets of that width.
+    Otherwise keys with more than ``hot_rows`` rows get one-minute buckets
+    and all others a single bucket; the busy keys are found with one
+    pre-aggregated count per key, and there are at most rows / ``hot_rows``
+    of them, so joining them back is a small-side join.  Keys must not be
+    NULL.
+    """
+    if bucket_micros is not None:
+        return df.withColumn("_b", _bucket(micros, bucket_micros))
+    hot = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(hot_rows))
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+    return df.join(hot, keys, "left").withColumn(
+        "_b",
+        F.when(F.col("_hot"), _bucket(micros, FINE_BUCKET_MICROS)).otherwise(F.lit(0).cast("long")),
+    ).drop("_hot")
+
+
 def with_previous(
     df: DataFrame,
     keys: list[str],
     order: list[str],
     carry: list[str],
-    bucket_micros: int = SCAN_BUCKET_MICROS,
+    bucket_micros: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Adds ``_prev``: the previous row's ``order`` and ``carry`` columns per key.
 
@@ -70,7 +106,7 @@ def with_previous(
     """
     fields = list(dict.fromkeys(order + carry))
     row = F.struct(*fields)
-    b = df.withColumn("_b", _bucket(F.unix_micros(order[0]), bucket_micros))
+    b = with_time_buckets(df, keys, F.unix_micros(order[0]), bucket_micros, hot_rows)
     summary = b.groupBy(*keys, "_b").agg(F.max(row).alias("_last"))
     carried = summary.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b"))
@@ -84,7 +120,8 @@ def with_previous(
 def readmissions(
     stays: DataFrame,
     hours: float = READMISSION_HOURS,
-    bucket_micros: int = SCAN_BUCKET_MICROS,
+    bucket_micros: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Stays starting within ``hours`` after the same patient's previous discharge.
 
@@ -96,7 +133,7 @@ def readmissions(
         "patient_id", "event_seq", "admission_time", "discharge_time"
     )
     scanned = with_previous(
-        s, ["patient_id"], ["admission_time", "event_seq"], ["discharge_time"], bucket_micros
+        s, ["patient_id"], ["admission_time", "event_seq"], ["discharge_time"], bucket_micros, hot_rows
     )
     prev_end = F.col("_prev.discharge_time")
     limit = F.lit(int(hours * MICROS_PER_HOUR))
@@ -112,7 +149,9 @@ def readmissions(
     )
 
 
-def bed_turnaround(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) -> DataFrame:
+def bed_turnaround(
+    stays: DataFrame, bucket_micros: int | None = None, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Idle time of each bed between one stay's discharge and the next admission.
 
     Occupying stays of a bed are ordered by admission time, then
@@ -126,7 +165,7 @@ def bed_turnaround(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) ->
         F.col("hospital_id").isNotNull() & F.col("bed_id").isNotNull()
     ).select(*beds, "event_seq", "admission_time", "discharge_time")
     scanned = with_previous(
-        s, beds, ["admission_time", "event_seq"], ["discharge_time"], bucket_micros
+        s, beds, ["admission_time", "event_seq"], ["discharge_time"], bucket_micros, hot_rows
     )
     prev_end = F.col("_prev.discharge_time")
     idle = exact_hours_between(prev_end, F.col("admission_time"))
@@ -139,7 +178,9 @@ def bed_turnaround(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) ->
     )
 
 
-def bed_conflicts(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) -> DataFrame:
+def bed_conflicts(
+    stays: DataFrame, bucket_micros: int | None = None, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Beds booked for overlapping stays, with pair counts and peak concurrency.
 
     ``stays`` counts every stay on the bed, occupying or not.  A stay holds its bed over [admission, discharge); a NULL discharge is
@@ -166,7 +207,7 @@ def bed_conflicts(stays: DataFrame, bucket_micros: int = SCAN_BUCKET_MICROS) ->
         F.col("event_seq").alias("_seq"),
         F.lit(-1).alias("_delta"),
     )
-    events = starts.unionByName(ends).withColumn("_b", _bucket(F.col("_t"), bucket_micros))
+    events = with_time_buckets(starts.unionByName(ends), beds, F.col("_t"), bucket_micros, hot_rows)
     active = _bucketed_running_sum(events, beds, "_b", ["_t", "_kind", "_seq"], "_delta")
     at_start = active.where(F.col("_kind") == 1)
     conflicts = (
@@ -314,7 +355,8 @@ def census_by_hospital_department(latest: DataFrame, as_of: _dt.datetime | Colum
 def bed_clusters(
     stays: DataFrame,
     succession_hours: float = SUCCESSION_HOURS,
-    bucket_micros: int = SCAN_BUCKET_MICROS,
+    bucket_micros: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Each occupying stay with the id of its cluster of linked stays on its bed.
 
@@ -339,7 +381,8 @@ def bed_clusters(
             F.unix_micros("discharge_time") + F.lit(int(succession_hours * MICROS_PER_HOUR)),
             F.lit(OPEN_END_MICROS),
         ).alias("_reach"),
-    ).withColumn("_b", _bucket(F.col("_t"), bucket_micros))
+    )
+    s = with_time_buckets(s, beds, F.col("_t"), bucket_micros, hot_rows)
 
     by_bucket = Window.partitionBy(*beds).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1

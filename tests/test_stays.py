@@ -209,19 +209,19 @@ MINUTE_US = 60_000_000
 
 def test_bucketed_scans_do_not_depend_on_bucket_width(spark, small_dir):
     st = batch._stays(spark, small_dir).checkpoint()
-    widths = [MINUTE_US, 3600 * 10**6, DAY_US, 30 * DAY_US]
+    # Fixed widths from one minute to a month, then skew-adaptive buckets
+    # with a threshold low enough that many keys count as busy, and the
+    # default threshold under which every key is one bucket.
+    variants = [dict(bucket_micros=w) for w in (MINUTE_US, 3600 * 10**6, DAY_US, 30 * DAY_US)]
+    variants += [dict(hot_rows=2), dict(hot_rows=5), dict()]
 
     def rows(df):
         return sorted(map(tuple, df.collect()), key=repr)
 
-    readmissions = [rows(stay_ops.readmissions(st, bucket_micros=w)) for w in widths]
-    conflicts = [rows(stay_ops.bed_conflicts(st, bucket_micros=w)) for w in widths]
-    turnaround = [rows(stay_ops.bed_turnaround(st, bucket_micros=w)) for w in widths]
-    assert all(r == turnaround[0] for r in turnaround) and turnaround[0]
-    clusters = [rows(stay_ops.bed_clusters(st, bucket_micros=w)) for w in widths]
-    assert all(r == readmissions[0] for r in readmissions) and readmissions[0]
-    assert all(r == conflicts[0] for r in conflicts) and conflicts[0]
-    assert all(r == clusters[0] for r in clusters) and clusters[0]
+    for op in (stay_ops.readmissions, stay_ops.bed_conflicts, stay_ops.bed_turnaround, stay_ops.bed_clusters):
+        results = [rows(op(st, **v)) for v in variants]
+        assert results[0], op.__name__
+        assert all(r == results[0] for r in results), op.__name__
 
 
 def test_offset_gaps_do_not_depend_on_block_size(spark, small_dir):

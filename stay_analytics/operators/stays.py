@@ -73,7 +73,13 @@ def with_time_buckets(
     pre-aggregated count per key, and there are at most rows / ``hot_rows``
     of them, so joining them back is a small-side join.  Keys must not be
     NULL.
+
+    The scan reads its input several times (key counts, bucket summaries,
+    the scan itself), so the narrow input is first written once as a
+    reliable checkpoint instead of being recomputed from its sources.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     if bucket_micros is not None:
         return df.withColumn("_b", _bucket(micros, bucket_micros))
     hot = (

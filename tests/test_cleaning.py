@@ -227,3 +227,24 @@ def test_latest_per_patient_survives_repartitioning(spark, small_dir):
     assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
     ids = [r.patient_id for r in one]
     assert len(ids) == len(set(ids))
+
+
+# Made-up deliveries: (event_seq, payload) with repeated payloads and NULLs.
+_deliveries = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=50), st.one_of(st.none(), st.sampled_from([b"a", b"b", b"", b"A"]))),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(_deliveries)
+def test_first_delivery_law(spark, deliveries):
+    rows = [(seq, 0, seq, _dt.datetime(2025, 3, 1, tzinfo=UTC), p if p is None else bytearray(p)) for seq, p in deliveries]
+    df = spark.createDataFrame(rows, schemas.MESSAGE_SCHEMA)
+    out = cleaning.first_delivery_per_payload(df).collect()
+    got = [((bytes(r.payload) if r.payload is not None else None), r.event_seq) for r in out]
+    want = {}
+    for seq, p in deliveries:
+        want[p] = min(seq, want.get(p, seq))
+    assert sorted(got, key=repr) == sorted(want.items(), key=repr)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stay_analytics.plans import batch, models
@@ -250,3 +252,23 @@ def test_approx_percentiles_do_not_depend_on_partitioning(spark, medium_dir):
         shuffled = facts.orderBy(F.rand(seed)).repartition(n)
         results.append(sorted(map(tuple, kpis.approx_los_percentiles(shuffled).collect()), key=repr))
     assert all(r == results[0] for r in results)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.dictionaries(st.integers(0, 3), st.sets(st.integers(0, 40), min_size=1, max_size=15), min_size=1))
+def test_offset_gaps_match_brute_force(spark, offsets):
+    from stay_analytics import schemas
+    from stay_analytics.operators import quality
+
+    # Made-up partitions and offsets; every offset delivered twice.
+    rows = [(o, p, o, None, None) for p, offs in offsets.items() for o in offs for _ in range(2)]
+    df = spark.createDataFrame(rows, schemas.MESSAGE_SCHEMA)
+    for block in (1, 4, 1 << 20):
+        got = sorted(map(tuple, quality.offset_gaps(df, block=block).collect()))
+        want = []
+        for p, offs in offsets.items():
+            present = sorted(offs)
+            for lo, hi in zip(present, present[1:]):
+                if hi > lo + 1:
+                    want.append((p, lo + 1, hi - 1, hi - lo - 1))
+        assert got == sorted(want), block

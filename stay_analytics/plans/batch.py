@@ -28,7 +28,7 @@ from stay_analytics.sources.storage import (
     overwrite_table,
     read_table,
 )
-from stay_analytics.sources.tables import read_admission_messages, read_star
+from stay_analytics.sources.tables import read_admission_messages, read_star, table_path
 
 AS_OF = schemas.AS_OF_DEFAULT
 
@@ -438,8 +438,6 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
 
 def register_gold_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register the three gold tables in the catalog and read the facts through it."""
-    from stay_analytics.sources.tables import table_path
-
     paths = {
         name: table_path(spark, root, name)
         for name in (gold.PATIENTS, gold.DEPARTMENTS, gold.FACTS)

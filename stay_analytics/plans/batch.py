@@ -447,9 +447,17 @@ def register_gold_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_kpi_views(spark: SparkSession, root: str) -> DataFrame:
-    """Register the eight KPI views and report how many rows each returns."""
-    star = read_star(spark, root)
-    return gold.publish_kpi_views(spark, star["facts"], star["patients"], star["departments"])
+    """Register the gold tables and the eight KPI views over them.
+
+    The views are SQL over the registered tables, so they follow the tables
+    at query time.  Returns how many rows each view returns now.
+    """
+    paths = {
+        name: table_path(spark, root, name)
+        for name in (gold.PATIENTS, gold.DEPARTMENTS, gold.FACTS)
+    }
+    gold.register_gold_tables(spark, paths)
+    return gold.publish_kpi_sql_views(spark)
 
 
 def scd2_daily_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -472,5 +472,5 @@ def daily_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     gold.refresh_gold(
         silver, gold_root, AS_OF, initial_patients=read_star(spark, root)["patients"]
     )
-    star = gold.read_gold(spark, gold_root)
-    return gold.publish_kpi_views(spark, star["facts"], star["patients"], star["departments"])
+    gold.register_gold_tables(spark, gold.gold_paths(gold_root))
+    return gold.publish_kpi_sql_views(spark)

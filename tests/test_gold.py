@@ -64,3 +64,29 @@ def test_daily_refresh_publishes_eight_views(spark, small_dir):
     assert spark.table("vw_healthcare_overstay_patients").columns == [
         "department", "gender", "overstay_count"
     ]
+
+
+def test_sql_views_equal_dataframe_kpis_and_follow_tables(spark, small_dir):
+    from stay_analytics.operators import kpis
+    from stay_analytics.sources.storage import overwrite_table
+
+    star = read_star(spark, small_dir)
+    frames = kpis.kpi_frames(star["facts"], star["patients"], star["departments"])
+    root = f"{new_run_dir(spark, 'views-test')}/gold"
+    paths = gold.gold_paths(root)
+    overwrite_table(star["patients"], paths[gold.PATIENTS])
+    overwrite_table(star["departments"], paths[gold.DEPARTMENTS])
+    overwrite_table(star["facts"], paths[gold.FACTS])
+    gold.register_gold_tables(spark, paths)
+    counts = {r.view_name: r.row_count for r in gold.publish_kpi_sql_views(spark).collect()}
+    assert len(counts) == 8
+    for name in kpis.KPI_VIEWS:
+        view = spark.table(kpis.VIEW_PREFIX + name)
+        assert view.columns == frames[name].columns, name
+        assert normalise(spark_rows(view)) == normalise(spark_rows(frames[name])), name
+    # A new version of the facts, re-registered, is what the views return next.
+    overwrite_table(star["facts"].where(F.col("length_of_stay_hours") > 50), paths[gold.FACTS])
+    gold.register_gold_tables(spark, paths)
+    fewer = spark.table("vw_healthcare_department_inflow").agg(F.sum("patient_count")).first()[0]
+    before = frames["department_inflow"].agg(F.sum("patient_count")).first()[0]
+    assert fewer < before

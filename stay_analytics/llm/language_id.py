@@ -31,12 +31,14 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class PpmSettings:
-    """``train_docs`` bounds the expected number of training texts of a language;
+    """``train_docs`` bounds the expected number of training texts of a language and
+    ``max_languages`` the languages learned (the most frequent ones);
     ``max_counts`` bounds the context counts collected for the model and
     ``table_bytes`` its cost table (rarer contexts fall back to shorter ones)."""
 
     order: int = 4
     train_docs: int = 1500
+    max_languages: int = 1000
     min_count: int = 2
     max_counts: int = 1_000_000
     table_bytes: int = 32_000_000
@@ -84,8 +86,9 @@ def training_texts(docs: DataFrame, settings: PpmSettings) -> DataFrame:
     """About ``train_docs`` texts of each language, picked by a hash of the text."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     totals = docs.where(F.col("lang").isNotNull()).groupBy("lang").agg(F.count("*").alias("total"))
+    learned = totals.orderBy(F.desc("total"), "lang").limit(settings.max_languages)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    return usable.join(totals, "lang").where(draw < F.lit(settings.train_docs) / F.col("total"))
+    return usable.join(F.broadcast(learned), "lang").where(draw < F.lit(settings.train_docs) / F.col("total"))
 
 
 def fit(docs: DataFrame, settings: PpmSettings | None = None) -> PpmModel:

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stay_analytics.llm import language_id, repetition, toxicity
+from stay_analytics.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    packing,
+    perspectives,
+    pseudonyms,
+    repetition,
+    toxicity,
+)
 from stay_analytics.llm.folds import fold, in_fold
 from stay_analytics.llm.text import read_text_table
 
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
 
 def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts and quality verdict of every document."""
@@ -36,9 +49,44 @@ def language_by_partial_matching(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", in_fold(F.col("doc_id"), 2, 4).alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return decontamination.benchmark_leaks(
+        read_text_table(spark, folder, "documents"), read_text_table(spark, folder, "benchmark")
+    )
+
+
+def quality_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The label table as domains: ``toxic``, ``poor`` or ``good``."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
+    return read_text_table(spark, folder, "labels").select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that 90 % of the tokens are good, 8 % poor and 2 % toxic."""
+    docs = read_text_table(spark, folder, "documents")
+    return mixing.mixing_rates(docs, quality_domains(spark, folder), {"good": 0.9, "poor": 0.08, "toxic": 0.02})
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its speakers would have it as the assistant."""
+    return perspectives.rotate_perspectives(read_text_table(spark, folder, "conversations"))
+
+
+def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed token rows; the vocabulary is found through ``TOKENIZER_DIR``."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return packing.pack_documents(read_text_table(spark, folder, "documents"), ranks)
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal values replaced; the key comes from ``PSEUDONYM_KEY``."""
+    key = os.environ.get("PSEUDONYM_KEY", "unsafe default key").encode()
+    return pseudonyms.pseudonymise(read_text_table(spark, folder, "documents"), key)
+
+
 def _later(spark, folder):
     raise NotImplementedError
 
 
-repeated_passages_removed = benchmark_leaks = mixing_rates = chat_perspectives = _later
-packed_tokens = near_duplicate_components = pseudonymised_documents = _later
+repeated_passages_removed = near_duplicate_components = _later

@@ -18,6 +18,14 @@ def utf8(text: str | None) -> bytes:
     return text.encode("utf-8", "replace") if isinstance(text, str) else b""
 
 
+PUNCTUATION = bytes.maketrans(b""".,;:!?"'()[]{}<>|*#$%&/\\~_-=+""", b" " * 29)
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Lower-case words of a text without ASCII punctuation."""
+    return utf8(text and text.lower()).translate(PUNCTUATION).split()
+
+
 def blocks(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
     """Cut consecutive items into ranges of about ``limit`` total size.
 

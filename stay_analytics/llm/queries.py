@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stay_analytics.llm import (
     decontamination,
+    jaccard_join,
     language_id,
     mixing,
     packing,
@@ -85,8 +86,13 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonyms.pseudonymise(read_text_table(spark, folder, "documents"), key)
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of near duplicates of every document."""
+    return jaccard_join.near_duplicate_components(read_text_table(spark, folder, "documents"))
+
+
 def _later(spark, folder):
     raise NotImplementedError
 
 
-repeated_passages_removed = near_duplicate_components = _later
+repeated_passages_removed = _later

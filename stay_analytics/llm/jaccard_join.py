@@ -3,10 +3,12 @@
 Two documents link when their sets of shingles share at least ``percent`` of
 their union.  The join loses no link:
 
-1. Every set is put in one global order, rare shingles first.  Two sets that are
-   similar enough must share a shingle among the first ones of both (the more
-   similar they have to be, the fewer), so only those are shuffled.  Each of
-   them ties its documents to the smallest document that has it, and connected
+1. Every set is put in one global order.  Two sets that are similar enough must
+   share a shingle among the first ones of both (the more similar they have to
+   be, the fewer).  The shingles with the smallest hashes come first, and among
+   these the rare ones; all documents that have one of them count, so most sets
+   begin with enough shingles of their own to need no comparison at all.  Each
+   shingle that is left ties its documents to the smallest of them, and connected
    documents form a neighbourhood.  No pairs are formed here.
 2. The texts of a neighbourhood meet in tiles of bounded size; a large one is
    dealt over many tiles such that any two of its documents meet in one.
@@ -30,7 +32,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stay_analytics.llm.text import blocks, utf8
@@ -43,17 +45,15 @@ MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """``sample_docs``, ``sample_count`` and ``common`` bound the list of common
-    shingles; it sets the order and so the speed, never the result."""
+    """``slice`` is the share of all hash values that comes first in the order; it
+    should be somewhat above ``1 - percent / 100`` and sets the speed, never the result."""
 
     words: int = 5
     percent: int = 75
     bits: int = 1024
     tile_chars: int = 6_000_000
     block_words: int = 300_000
-    sample_docs: int = 20_000
-    sample_count: int = 4
-    common: int = 300_000
+    slice: float = 0.32
 
 
 class _WordHashes(dict):
@@ -69,7 +69,7 @@ def shingle_sets(texts: pd.Series, settings: JoinSettings, memory: _WordHashes)
     data = [utf8(text) for text in texts]
     for begin, end in blocks((len(d) // 6 for d in data), settings.block_words):
         words = [d.translate(LOWER).split() for d in data[begin:end]]
-        codes = np.array([memory[w] for text in words for w in text], np.uint64)
+        codes = np.array([code for text in words for code in map(memory.__getitem__, text)], np.uint64)
         size = max(0, len(codes) - settings.words + 1)
         joined = np.zeros(size, np.uint64)
         for k in range(settings.words):
@@ -80,7 +80,8 @@ def shingle_sets(texts: pd.Series, settings: JoinSettings, memory: _WordHashes)
         at = 0
         for text in words:
             if len(text) >= settings.words:
-                yield np.unique(joined[at : at + len(text) - settings.words + 1])
+                found = np.sort(joined[at : at + len(text) - settings.words + 1])
+                yield found[np.concatenate(([True], found[1:] != found[:-1]))]
             elif text:
                 yield np.array([xxhash.xxh3_64_intdigest(b" ".join(text))], np.uint64)
             else:
@@ -88,42 +89,52 @@ def shingle_sets(texts: pd.Series, settings: JoinSettings, memory: _WordHashes)
             at += len(text)
 
 
-def common_shingles(docs: DataFrame, settings: JoinSettings) -> np.ndarray:
-    """Shingles that several documents of a bounded sample share, in order."""
-    total = max(1, docs.count())
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = docs.where(draw < settings.sample_docs / total)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memory = _WordHashes()
-        for batch in batches:
-            found = [*shingle_sets(batch["text"], settings, memory), np.zeros(0, np.uint64)]
-            shingle, count = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"shingle": shingle.view(np.int64), "n": count})
-
-    counts = sample.select("text").mapInPandas(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= settings.sample_count).orderBy(F.desc("n"), "shingle").limit(settings.common)
-    return np.sort(frequent.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+def first_shingles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``spare`` and ``firsts`` of every input row.
 
-
-def prefix_shingles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``doc_id`` with each of the first shingles of its set, one of which any similar set shares."""
-    shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, settings))
+    ``firsts`` has all shingles below the hash limit; where these are fewer than
+    a similar set must share one of, the next ones follow.  ``spare`` is how many
+    there are beyond that number.
+    """
+    limit = np.uint64(settings.slice * 2**64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, memory = shared.value, _WordHashes()
+        memory = _WordHashes()
         for batch in batches:
-            ids, firsts, sizes = batch["doc_id"].to_numpy(), [np.zeros(0, np.uint64)], [0]
+            rows = []
             for found in shingle_sets(batch["text"], settings, memory):
-                often = np.zeros(len(found), bool)
-                if len(common):
-                    often = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
-                length = len(found) + (len(found) > 0) + (-len(found) * settings.percent) // 100
-                firsts.append(np.concatenate((found[~often], found[often]))[:length])
-                sizes.append(len(firsts[-1]))
-            yield pd.DataFrame({"doc_id": np.repeat(ids, sizes[1:]), "shingle": np.concatenate(firsts).view(np.int64)})
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, shingle long")
+                needed = len(found) + (len(found) > 0) + (-len(found) * settings.percent) // 100
+                taken = max(needed, int(np.searchsorted(found, limit)))
+                rows.append((len(found), taken - needed, found[:taken].view(np.int64)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "spare", "firsts"])
+            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
+            yield out
+
+    schema = "doc_id long, n_shingles long, spare int, firsts array<long>"
+    return docs.select("doc_id", "text").mapInPandas(run, schema)
+
+
+def neighbourhoods(firsts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``near``: documents that may be similar to others, by neighbourhood.
+
+    ``firsts`` comes from :func:`first_shingles`.  Of its shared shingles a
+    document needs only the rarest, as many as its own ones leave to be checked.
+    """
+    each = firsts.where(F.col("doc_id").isNotNull()).select("doc_id", "spare", F.explode("firsts").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    mine = Window.partitionBy("doc_id")
+    checked = (
+        each.join(shared, "shingle")
+        .withColumn("place", F.row_number().over(mine.orderBy("n", "shingle")))
+        .withColumn("shared", F.count("*").over(mine))
+        .where("place <= shared - spare")
+        .select("doc_id", "shingle")
+        .checkpoint()
+    )
+    leaders = checked.groupBy("shingle").agg(F.min("doc_id").alias("leader"))
+    spokes = checked.join(leaders, "shingle").select(F.col("doc_id").alias("src"), F.col("leader").alias("dst"))
+    near = connected_components(spokes.where("src != dst").distinct())
+    return near.select(F.col("node").alias("doc_id"), F.col("component").alias("near")).checkpoint()
 
 
 def bitmap(found: np.ndarray, bits: int) -> np.ndarray:
@@ -184,50 +195,38 @@ def _tiles(docs: DataFrame, neighbourhoods: DataFrame, settings: JoinSettings) -
     )
 
 
-def similarity_links(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
+def similarity_links(docs: DataFrame, firsts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Links (``src``, ``dst``) whose components are those of all similar pairs."""
-    limits = settings or JoinSettings()
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
-    firsts = prefix_shingles(docs, limits)
-    leaders = firsts.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    leaders = leaders.where(F.col("n") > 1).select("shingle", "leader")
-    spokes = firsts.join(leaders, "shingle").select(F.col("doc_id").alias("src"), F.col("leader").alias("dst"))
-    near = connected_components(spokes.where("src != dst").distinct())
-    neighbourhoods = near.select(F.col("node").alias("doc_id"), F.col("component").alias("near")).checkpoint()
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        found = list(shingle_sets(tile["text"], limits, _WordHashes()))
+        found = list(shingle_sets(tile["text"], settings, _WordHashes()))
         ids = tile["doc_id"].to_numpy()
         links = []
         for at in tile.groupby("near", sort=False).indices.values():
-            links += [(ids[at[a]], ids[at[b]]) for a, b in spanning_links([found[i] for i in at], limits)]
+            links += [(ids[at[a]], ids[at[b]]) for a, b in spanning_links([found[i] for i in at], settings)]
         return pd.DataFrame(links, columns=["src", "dst"], dtype=np.int64)
 
-    tiles = _tiles(docs, neighbourhoods, limits)
+    tiles = _tiles(docs, neighbourhoods(firsts), settings)
     return tiles.groupBy("tile", "row", "column").applyInPandas(compare, "src long, dst long")
 
 
 def near_duplicate_components(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every input row."""
     limits = settings or JoinSettings()
-    components = connected_components(similarity_links(docs, limits))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memory = _WordHashes()
-        for batch in batches:
-            sizes = [len(found) for found in shingle_sets(batch["text"], limits, memory)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes})
-
-    sizes = docs.select("doc_id", "text").mapInPandas(count, "doc_id long, n_shingles long")
+    ensure_checkpoint_dir(docs.sparkSession)
+    firsts = first_shingles(docs, limits).checkpoint()
+    components = connected_components(similarity_links(docs, firsts, limits))
     labels = components.select(F.col("node").alias("doc_id"), "component")
-    return sizes.join(labels, "doc_id", "left").select(
+    return firsts.join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
 def one_of_each_component(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
     """The documents without near duplicates: of each component the one with the smallest id stays."""
-    components = connected_components(similarity_links(docs, settings))
+    limits = settings or JoinSettings()
+    ensure_checkpoint_dir(docs.sparkSession)
+    firsts = first_shingles(docs, limits).checkpoint()
+    components = connected_components(similarity_links(docs, firsts, limits))
     later = components.where("node != component").select(F.col("node").alias("doc_id"))
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)

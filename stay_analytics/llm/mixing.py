@@ -146,6 +146,15 @@ def solve_rates(members: DataFrame, targets: list[float], settings: MixingSettin
     return rate
 
 
+def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], settings: MixingSettings | None = None) -> DataFrame:
+    """All documents, some repeated, such that the domains' tokens have the wanted shares."""
+    rates = mixing_rates(docs, labels, weights, keep_all=True, settings=settings)
+    extra = rates.where("copies > 1").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    repeated = docs.join(extra, "doc_id", "left")
+    times = F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))
+    return repeated.withColumn("_copy", F.explode(times)).select(*docs.columns)
+
+
 def mixing_rates(
     docs: DataFrame,
     labels: DataFrame,

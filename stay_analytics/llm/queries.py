@@ -16,6 +16,7 @@ from stay_analytics.llm import (
     perspectives,
     pseudonyms,
     repetition,
+    suffix_dedup,
     toxicity,
 )
 from stay_analytics.llm.folds import fold, in_fold
@@ -91,8 +92,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.near_duplicate_components(read_text_table(spark, folder, "documents"))
 
 
-def _later(spark, folder):
-    raise NotImplementedError
-
-
-repeated_passages_removed = _later
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of 100 bytes that occur earlier."""
+    cleaned = suffix_dedup.remove_repeated_passages(read_text_table(spark, folder, "documents"))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

@@ -13,9 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text written for a NULL part of a hashed key.
-NULL_TEXT = "<null>"
-
 # Text written for a NULL attribute inside a record hash.
 HASH_NULL_TEXT = "NA"
 
@@ -28,7 +25,7 @@ _MICROS_PER_DAY = 86_400_000_000
 # Accepted event time text: date, 'T' or one space, time, an optional
 # fraction of 1 to 6 digits and an optional 'Z' or +HH:MM / -HH:MM offset.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 
@@ -63,8 +60,8 @@ def h60(text: Column | str) -> Column:
 
 
 def key_text(c: Column | str) -> Column:
-    """A key part as text: timestamps as epoch microseconds, NULL as <null>."""
-    return F.coalesce(_col(c).cast(T.StringType()), F.lit(NULL_TEXT))
+    """A key part as text, marked so that NULL differs from every text."""
+    return F.coalesce(F.concat(F.lit("="), _col(c).cast(T.StringType())), F.lit("-"))
 
 
 def surrogate_key(*parts: Column | str) -> Column:

@@ -42,8 +42,20 @@ def decode_payload(df: DataFrame, keep: tuple[str, ...] = ("event_seq", "arrival
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object; never NULL."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text is one complete JSON object and nothing else; never NULL.
+
+    Spark's JSON functions ignore what follows the first value.  Inside another
+    object, any such rest spoils the syntax or changes the outer keys.
+    """
+    outer = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(',"end":true}')))
+    starts = F.ltrim(text).startswith("{") | text.rlike(r"^\s+\{")
+    return F.coalesce(starts & (outer == F.array(F.lit("v"), F.lit("end"))), F.lit(False))
+
+
+def has_valid_bytes(payload: Column | str) -> Column:
+    """True when a payload is valid UTF-8 as it was sent."""
+    c = F.col(payload) if isinstance(payload, str) else payload
+    return F.is_valid_utf8(c.cast(T.StringType()))
 
 
 def unreadable_reason(payload: Column | str = "payload") -> Column:
@@ -53,7 +65,7 @@ def unreadable_reason(payload: Column | str = "payload") -> Column:
     ``not_json_object`` for anything else that is not one JSON object.
     """
     text = payload_text(payload)
-    return reason_of(text, is_json_object(text))
+    return reason_of(text, is_json_object(text) & has_valid_bytes(payload))
 
 
 def reason_of(text: Column, is_object: Column) -> Column:
@@ -80,11 +92,8 @@ def parse_fields(
     payload text, available as ``_text``.
 
     The JSON is parsed once per row into a struct in a first projection and
-    the fields are read from it in a second, so the parse is not repeated
-    for every field.  Spark's reader already gives no field for text that is
-    not one complete JSON object (it returns partial rows only for fields of
-    the wrong type), so the separate object test ``_obj`` is computed only
-    when an ``extra`` column uses it.
+    the fields are read from it in a second, so neither the parse nor the
+    object test ``_obj`` is repeated for every field.
     """
     keep = list(keep)
     first = df.select(
@@ -101,7 +110,7 @@ def parse_fields(
         c = F.col("_s").getField(f.name)
         if f.name in ("admission_time", "discharge_time"):
             c = parse_event_time(c)
-        fields.append(c.alias(f.name))
+        fields.append(F.when(F.col("_obj"), c).alias(f.name))
     more = [c.alias(name) for name, c in (extra or {}).items()]
     return first.select(*keep, *fields, *more)
 
@@ -116,7 +125,7 @@ def parse_payload(
     Reads the binary ``payload`` column, or ``text_col`` when the payload has
     already been decoded (as in bronze).
     """
-    text = F.col(text_col) if text_col else payload_text("payload")
+    text = F.col(text_col) if text_col else F.when(has_valid_bytes("payload"), payload_text("payload"))
     return parse_fields(df, text, keep)
 
 

@@ -23,7 +23,7 @@ def _h60(expr: str) -> str:
 
 
 def _part(expr: str) -> str:
-    return f"coalesce(CAST({expr} AS VARCHAR), '<null>')"
+    return f"coalesce('=' || CAST({expr} AS VARCHAR), '-')"
 
 
 def _key(*exprs: str) -> str:

@@ -300,8 +300,9 @@ def upsert_stay_facts(
 
     Existing facts are traced to their patient id through ``patient_sk``;
     incoming admissions (one per patient, the latest) become facts against
-    the current dimensions.  Per patient the stay with the later admission
-    wins, the incoming one on a tie.  Facts whose key resolves to no patient
+    the current dimensions, one for each current version.  A patient's stored
+    facts are replaced only when the incoming admission is as late as the
+    latest of them.  Facts whose key resolves to no patient
     are kept as they are.  Returns the stored fact columns.
     """
     at = as_timestamp(as_of)
@@ -313,18 +314,16 @@ def upsert_stay_facts(
     new = modelling.build_stay_facts(
         modelling.latest_admissions(incoming), patients, departments, at
     )
-    candidates = old.where(F.col("_owner").isNotNull()).select(
-        F.col("_owner").alias("patient_id"), F.lit(0).alias("_incoming"), *schemas.FACT_COLUMNS
-    ).unionByName(
-        new.where(F.col("patient_id").isNotNull()).select(
-            "patient_id", F.lit(1).alias("_incoming"), *schemas.FACT_COLUMNS
-        )
-    )
-    winners = modelling.latest_per_key(
-        candidates, ("patient_id",), ("admission_time", "_incoming", "fact_record_id")
-    )
+    owned = old.where(F.col("_owner").isNotNull())
+    stored = owned.groupBy("_owner").agg(F.max("admission_time").alias("_stored"))
+    arrived = new.groupBy(F.col("patient_id").alias("_owner")).agg(F.max("admission_time").alias("_arrived"))
+    replaced = arrived.join(stored, "_owner", "left").where(
+        F.col("_stored").isNull() | (F.col("_arrived") >= F.col("_stored"))
+    ).select("_owner")
+    kept = owned.join(replaced, "_owner", "left_anti").select(*schemas.FACT_COLUMNS)
+    fresh = new.join(replaced, new["patient_id"] == replaced["_owner"], "left_semi").select(*schemas.FACT_COLUMNS)
     orphans = new.where(F.col("patient_id").isNull()).select(*schemas.FACT_COLUMNS)
-    return winners.select(*schemas.FACT_COLUMNS).unionByName(unowned).unionByName(orphans)
+    return kept.unionByName(fresh).unionByName(unowned).unionByName(orphans)
 
 
 def scd2_daily_backfill(

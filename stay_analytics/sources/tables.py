@@ -57,13 +57,18 @@ def register_external_table(
 
     The catalog entry points at the committed version, so SQL clients read
     exactly the last committed write.  Registering again re-points it.
-    Dropping the entry first never touches the data: the table is external.
+    ``name`` may have a database before a dot.  Only external entries are
+    dropped, which never touches data; a managed table of that name is an error.
     """
     location = committed_path(spark, path)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; choose another name")
+        spark.sql(f"DROP TABLE {quoted}")
     escaped = location.replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE `{name}` ({_ddl(schema)}) USING {fmt} LOCATION '{escaped}'"
+        f"CREATE TABLE {quoted} ({_ddl(schema)}) USING {fmt} LOCATION '{escaped}'"
     )
 
 

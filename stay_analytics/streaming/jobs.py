@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stay_analytics import schemas
-from stay_analytics.functions.columns import as_timestamp, hours_between
+from stay_analytics.functions.columns import hours_between
 from stay_analytics.operators import cleaning, kpis, modelling, quality, stays
 from stay_analytics.plans import gold
 from stay_analytics.sources.storage import (
@@ -44,9 +44,6 @@ AS_OF = schemas.AS_OF_DEFAULT
 # Copies of a payload are recognised within this delay on arrival time.
 DEDUP_DELAY = "72 hours"
 
-# Newer producers send a ward field from this day on.
-WARD_SINCE = _dt.datetime(2025, 3, 20, tzinfo=_dt.timezone.utc)
-
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
@@ -354,25 +351,23 @@ def clean_admissions_stream(spark: SparkSession, root: str) -> DataFrame:
 def evolve_silver_schema(spark: SparkSession, root: str) -> DataFrame:
     """Silver written before and after producers added ``ward``, read back together.
 
-    Messages arriving before the ward field appeared are appended with the
-    original silver columns, later ones with ``ward`` added; the table is
-    read back with one explicit all-nullable schema.
+    Messages without a ward are appended with the original silver columns, the
+    others with ``ward`` added; the table is read back with one explicit
+    all-nullable schema.
     """
     run_dir = new_run_dir(spark, "evolve-silver")
     path = f"{run_dir}/silver"
     messages = spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(
         table_path(spark, root, "admission_messages")
     )
-    since = as_timestamp(WARD_SINCE)
-    older = messages.where(F.col("arrival_ts") < since)
-    newer = messages.where(F.col("arrival_ts") >= since)
-    cleaning.clean_messages(older, AS_OF).write.mode("append").parquet(path)
-    with_ward = cleaning.parse_fields(
-        newer,
+    parsed = cleaning.parse_fields(
+        messages,
         cleaning.payload_text("payload"),
         extra={"ward": cleaning.ward_field(F.col("_text"))},
     )
-    cleaning.repair(with_ward, AS_OF).write.mode("append").parquet(path)
+    silver = cleaning.repair(parsed, AS_OF)
+    silver.where(F.col("ward").isNull()).drop("ward").write.mode("append").parquet(path)
+    silver.where(F.col("ward").isNotNull()).write.mode("append").parquet(path)
     return spark.read.schema(schemas.SILVER_WARD_SCHEMA).parquet(path)
 
 

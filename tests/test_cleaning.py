@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stay_analytics import schemas
+from stay_analytics.functions import columns
 from stay_analytics.functions.columns import as_timestamp
 from stay_analytics.operators import cleaning, modelling, quality
 
@@ -248,3 +249,28 @@ def test_first_delivery_law(spark, deliveries):
     for seq, p in deliveries:
         want[p] = min(seq, want.get(p, seq))
     assert sorted(got, key=repr) == sorted(want.items(), key=repr)
+
+
+def test_text_after_the_object_makes_a_message_unreadable(spark):
+    """Payloads corrupted on purpose for this test; only the first two are sound."""
+    sound = ['{"patient_id":"a","age":4}', ' {"patient_id":"b","age":4}\n']
+    broken = [sound[0] + rest for rest in (" xyz", sound[0], "]", ",", "}", ',"x":{}', ',"v":{}')]
+    payloads = [*map(str.encode, sound), *map(str.encode, broken), b'{"patient_id":"\xff"}']
+    rows = spark.createDataFrame(
+        [(i, bytearray(p)) for i, p in enumerate(payloads)], "event_seq long, payload binary"
+    )
+    parsed = {r.event_seq: r.patient_id for r in cleaning.parse_payload(rows).collect()}
+    assert [parsed[i] for i in range(len(payloads))] == ["a", "b"] + [None] * (len(payloads) - 2)
+    reasons = rows.select("event_seq", cleaning.unreadable_reason("payload").alias("r")).collect()
+    assert {r.event_seq for r in reasons if r.r == "not_json_object"} == set(range(2, len(payloads)))
+
+
+def test_time_with_a_final_newline_is_not_a_time(spark):
+    """The time text is made up for this test."""
+    rows = spark.createDataFrame([("2025-03-01T10:00:00\n",), ("2025-03-01T10:00:00",)], "t string")
+    assert [r[0] is None for r in rows.select(columns.parse_event_time("t")).collect()] == [True, False]
+
+
+def test_null_and_its_text_have_different_keys(spark):
+    rows = spark.createDataFrame([(None,), ("<null>",), ("-",)], "d string")
+    assert rows.select(columns.surrogate_key("d").alias("k")).distinct().count() == 3

@@ -26,6 +26,9 @@ UTC = _dt.timezone.utc
 CUT = _dt.datetime(2025, 3, 15, tzinfo=UTC)
 AS_OF = schemas.AS_OF_DEFAULT
 
+# Producers in the test tables send a ward from this day on.
+WARD_SINCE = "2025-03-20T00:00:00Z"
+
 
 @pytest.fixture()
 def workdir():
@@ -220,13 +223,13 @@ def test_evolved_silver_reads_old_and_new_files(spark, small_dir):
     assert normalise(spark_rows(df.drop("ward"))) == normalise(spark_rows(base))
     before = df.join(
         read_admission_messages(spark, small_dir).select("event_seq", "arrival_ts"), "event_seq"
-    ).where(F.col("arrival_ts") < as_timestamp(jobs.WARD_SINCE))
+    ).where(F.col("arrival_ts") < as_timestamp(WARD_SINCE))
     assert before.where(F.col("ward").isNotNull()).count() == 0
 
 
 def test_silver_stream_accepts_ward_on_restart(spark, small_dir, workdir):
     messages = read_admission_messages(spark, small_dir)
-    since = as_timestamp(jobs.WARD_SINCE)
+    since = as_timestamp(WARD_SINCE)
     bronze, silver = f"{workdir}/bronze", f"{workdir}/silver"
     _deliver(messages.where(F.col("arrival_ts") < since), workdir, "a")
     _run(jobs.start_ingest(_source(spark, workdir), bronze, f"{workdir}/ck-b"))

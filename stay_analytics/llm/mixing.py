@@ -173,7 +173,7 @@ def mixing_rates(
     limits = settings or MixingSettings()
     ensure_checkpoint_dir(docs.sparkSession)
     domains = sorted(weights)
-    members = with_domains(docs, labels, domains, limits)
+    members = with_domains(docs.select("doc_id", "text"), labels, domains, limits)
     narrow = members.select("doc_id", F.xxhash64("text").alias("of_text"), "tokens", "posterior").checkpoint()
     totals = narrow.agg(*[F.sum(F.col("tokens") * F.col("posterior")[k]).alias(f"d{k}") for k in range(len(domains))])
     have = np.array([x or 0.0 for x in totals.first()])

@@ -10,7 +10,8 @@ also start earlier, in a document with a smaller id or before it in the same one
    but the first are repeats as a whole.
 3. Different runs with the same anchor may share some passages.  Their suffixes
    are sorted together, and neighbours in that order with a common prefix of
-   ``length`` bytes are equal passages, of which the first stays.
+   ``length`` bytes are equal passages, of which the first stays.  Only the part
+   of a run that another one shares is sorted, and equal parts once.
 
 The suffix order is built in linear time by grouping: suffixes are grouped by
 their Lyndon prefix from the greatest group down, where each group lengthens the
@@ -35,12 +36,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.text import utf8
+from stay_analytics.llm.text import blocks, utf8
 from stay_analytics.sources.storage import ensure_checkpoint_dir
 
-PIECE = 1 << 23  # positions scanned at once
-PLACE = np.uint64((1 << 24) - 1)
-FACTOR, MIXER = 0xD6E8FEB86659FD93, np.uint64(0x9E3779B97F4A7C15)
+PIECE = 1 << 18  # positions scanned at once
+BLOCK = 1 << 22  # bytes of text in one output frame
+PLACE = np.uint64(2 * PIECE - 1)
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = -(1 << 63)
 
 
@@ -130,20 +132,14 @@ def runs(data: bytes, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray
     """Anchor hash, anchor place, first and last passage start of every run."""
     found = []
     for base in range(0, max(0, len(data) - settings.length + 1), PIECE):
-        piece = np.frombuffer(data, np.uint8)[base : base + PIECE + settings.length - 1].astype(np.uint64)
-        part = (piece + np.uint64(1)) * MIXER
-        part ^= part >> np.uint64(31)
-        width = 1
-        while width < 8:
-            part = part[:-width] * np.uint64(pow(FACTOR, width, 1 << 64)) + part[width:]
-            width *= 2
-        count = len(piece) - settings.anchor + 1
+        size = min(len(data) - base, PIECE + settings.length - 1)
+        eight = np.ndarray(size - 7, np.uint64, data, base, (1,))  # the eight bytes from each position on
+        count = size - settings.anchor + 1
         code = np.zeros(count, np.uint64)
         for shift in range(0, settings.anchor, 8):
-            code = code * np.uint64(pow(FACTOR, 8, 1 << 64)) + part[shift : shift + count]
-        code ^= code >> np.uint64(29)
-        code *= MIXER
-        code ^= code >> np.uint64(32)
+            code += eight[shift : shift + count]
+            code *= MIXER
+            code ^= code >> np.uint64(32)
         least = (code & ~PLACE) | np.arange(count, dtype=np.uint64)
         window, width = settings.length - settings.anchor + 1, 1
         while width * 2 <= window:
@@ -184,45 +180,59 @@ def shared_stretch(texts: list[bytes], anchors: list[int], length: int) -> list[
     return [(b, e) if e - b >= length else (0, 0) for b, e in cut]
 
 
-def later_passages(rows: pd.DataFrame, length: int) -> list[tuple[int, int]]:
-    """Row number and offset of each passage that an earlier row holds too.
+def later_passages(rows: pd.DataFrame, length: int) -> list[tuple[int, int, int]]:
+    """Passages that an earlier row holds too: row number, first and last offset.
 
     ``rows`` has ``anchor``, ``run`` (bytes), ``at`` (the anchor's offset) and the
-    order ``doc_id``, ``start``.
+    order ``key``, ``start``.
     """
     texts, at = rows["run"].tolist(), rows["at"].tolist()
-    keys = list(zip(rows["doc_id"].tolist(), rows["start"].tolist(), strict=True))
-    pieces = []
+    places = list(zip(rows["key"].tolist(), rows["start"].tolist(), strict=True))
+    later = []
+    pieces: list[bytes] = []
+    holders: list[list[tuple[int, int]]] = []  # row and offset of the first copies of each piece
     for members in rows.groupby("anchor", sort=False).indices.values():
         cuts = shared_stretch([texts[i] for i in members], [at[i] for i in members], length)
-        pieces += [(int(i), b, e) for i, (b, e) in zip(members, cuts, strict=True) if e > b]
+        copies: dict[bytes, list[tuple[tuple[int, int], int, int]]] = defaultdict(list)
+        for i, (begin, end) in zip(members.tolist(), cuts, strict=True):
+            if end > begin:
+                copies[texts[i][begin:end]].append(((places[i][0], places[i][1] + begin), i, begin))
+        for piece, found in copies.items():
+            first = min(found)[0]
+            later += [(i, begin, begin + len(piece) - length) for place, i, begin in found if place != first]
+            if len(copies) > 1:
+                pieces.append(piece)
+                holders.append([(i, begin) for place, i, begin in found if place == first])
     symbols: list[int] = []
-    owner: list[int] = []
-    for number, (i, begin, end) in enumerate(pieces):
-        symbols += texts[i][begin:end]
-        symbols.append(-1 - number)  # each text ends in a symbol of its own
-        owner += [number] * (end - begin + 1)
-    first_at = np.cumsum([0] + [e - b + 1 for _, b, e in pieces]).tolist()
-    later, same = [], []
+    for number, piece in enumerate(pieces):
+        symbols += piece
+        symbols.append(-1 - number)  # each piece ends in a symbol of its own
+    order = np.array(suffix_order(symbols), np.int64)
+    ends = np.cumsum([len(piece) + 1 for piece in pieces], dtype=np.int64)
+    number = np.searchsorted(ends, order, side="right")
+    offset = order - np.concatenate(([0], ends))[number]
+    long_enough = ends[number] - 1 - order >= length if len(order) else np.zeros(0, bool)
+    repeats, same, last = [], [], None
 
     def settle() -> None:
         if len(same) > 1:
-            first = min(key for key, _, _ in same)
-            later.extend((i, offset) for key, i, offset in same if key != first)
-
-    last = None
-    for place in suffix_order(symbols):
-        number = owner[place]
-        i, begin, end = pieces[number]
-        offset = begin + place - first_at[number]
-        if end - offset < length:
-            continue
-        passage = texts[i][offset : offset + length]
+            first = min(place for place, _, _ in same)
+            repeats.extend((n, o) for place, n, o in same if place != first)
+
+    for n, o in zip(number[long_enough].tolist(), offset[long_enough].tolist(), strict=True):
+        passage = pieces[n][o : o + length]
         if passage != last:
             settle()
             same, last = [], passage
-        same.append(((keys[i][0], keys[i][1] + offset), i, offset))
+        i, begin = holders[n][0]
+        same.append(((places[i][0], places[i][1] + begin + o), n, o))
     settle()
+    repeats.sort()
+    begin = 0
+    for k, (n, o) in enumerate(repeats, 1):
+        if k == len(repeats) or repeats[k] != (n, o + 1):
+            later += [(i, at_piece + repeats[begin][1], at_piece + o) for i, at_piece in holders[n]]
+            begin = k
     return later
 
 
@@ -237,14 +247,23 @@ def _run_table(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, of_text, text in zip(batch["key"], batch["of_text"], batch["text"], strict=True):
-                data = utf8(text)
-                anchor, _, start, stop = runs(data, settings)
-                ends = (stop + settings.length).tolist()
-                content = [xxhash.xxh3_64_intdigest(data[b:e]) for b, e in zip(start.tolist(), ends, strict=True)]
-                content = np.array(content, np.uint64).view(np.int64)
+            texts = [utf8(text) for text in batch["text"]]
+            for begin, end in blocks(map(len, texts), BLOCK):
+                found = [runs(data, settings) for data in texts[begin:end]]
+                content = [
+                    xxhash.xxh3_64_intdigest(data[b:e])
+                    for data, (_, _, start, stop) in zip(texts[begin:end], found, strict=True)
+                    for b, e in zip(start.tolist(), (stop + settings.length).tolist(), strict=True)
+                ]
+                owner = np.repeat(np.arange(begin, end), [len(part[0]) for part in found])
                 yield pd.DataFrame(
-                    {"key": key, "of_text": of_text, "start": start, "anchor": anchor, "content": content}
+                    {
+                        "key": batch["key"].to_numpy()[owner],
+                        "of_text": batch["of_text"].to_numpy()[owner],
+                        "start": np.concatenate([start for _, _, start, _ in found]),
+                        "anchor": np.concatenate([anchor for anchor, _, _, _ in found]),
+                        "content": np.array(content, np.uint64).view(np.int64),
+                    }
                 )
 
     return docs.mapInPandas(scan, "key long, of_text int, start int, anchor long, content long")
@@ -269,46 +288,55 @@ def _repeated_runs(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _compared_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSettings) -> DataFrame:
-    """By document: starts of passages that a different run holds earlier."""
+    """By document: first and last starts of passages that a different run holds earlier."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, of_text, text, wanted in batch[["key", "of_text", "text", "compare"]].itertuples(index=False):
-                data = utf8(text)
-                anchor, place, start, stop = runs(data, settings)
-                pick = np.flatnonzero(np.isin(start, wanted))
-                cuts = zip(start[pick].tolist(), (stop[pick] + settings.length).tolist(), strict=True)
-                yield pd.DataFrame(
-                    {
-                        "doc_id": key, "of_text": of_text, "start": start[pick], "anchor": anchor[pick],
-                        "at": place[pick] - start[pick], "run": [data[b:e] for b, e in cuts],
-                    }
-                )
+            texts = [utf8(text) for text in batch["text"]]
+            for begin, end in blocks(map(len, texts), BLOCK):
+                rows = []
+                for row in range(begin, end):
+                    data = texts[row]
+                    anchor, place, start, stop = runs(data, settings)
+                    pick = np.isin(start, batch["compare"].iloc[row])
+                    key, of_text = batch["key"].iloc[row], batch["of_text"].iloc[row]
+                    picked = (start[pick], anchor[pick], (place - start)[pick], (stop + settings.length)[pick])
+                    rows += [
+                        (key, of_text, b, code, at, data[b:e])
+                        for b, code, at, e in zip(*(part.tolist() for part in picked), strict=True)
+                    ]
+                yield pd.DataFrame(rows, columns=["key", "of_text", "start", "anchor", "at", "run"])
 
     def sort(tile: pd.DataFrame) -> pd.DataFrame:
-        found = later_passages(tile, settings.length)
-        at = np.array([i for i, _ in found], np.int64)
-        start = tile["start"].to_numpy()[at] + np.array([offset for _, offset in found], np.int64)
-        return pd.DataFrame({"key": tile["doc_id"].to_numpy()[at], "of_text": tile["of_text"].to_numpy()[at], "start": start})
+        found = np.array(later_passages(tile, settings.length), np.int64).reshape(-1, 3)
+        rows = tile[["key", "of_text", "start"]].iloc[found[:, 0]]
+        first, last = rows["start"] + found[:, 1], rows["start"] + found[:, 2]
+        return rows[["key", "of_text"]].assign(first=first, last=last)
 
     wanted = docs.join(repeated.where(F.size("compare") > 0).select("key", "of_text", "compare"), ["key", "of_text"])
-    schema = "doc_id long, of_text int, start int, anchor long, at int, run binary"
+    schema = "key long, of_text int, start int, anchor long, at int, run binary"
     tiles = settings.tiles * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = wanted.mapInPandas(cut, schema).withColumn("tile", F.pmod(F.xxhash64("anchor"), F.lit(tiles)))
-    found = pieces.groupBy("tile").applyInPandas(sort, "key long, of_text int, start int")
-    return found.groupBy("key", "of_text").agg(F.collect_set("start").alias("passages"))
+    pieces = wanted.select("key", "of_text", "text", "compare").mapInPandas(cut, schema)
+    tiled = pieces.withColumn("tile", F.pmod(F.xxhash64("anchor"), F.lit(tiles)))
+    found = tiled.groupBy("tile").applyInPandas(sort, "key long, of_text int, first int, last int")
+    return found.groupBy("key", "of_text").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
 
-def kept_bytes(data: bytes, whole: list[int], passages: list[int], settings: PassageSettings) -> tuple[bytes, int]:
-    """What remains of a text, and the number of removed stretches."""
+def kept_bytes(
+    data: bytes, whole: np.ndarray, first: np.ndarray, last: np.ndarray, settings: PassageSettings
+) -> tuple[bytes, int]:
+    """What remains of a text, and the number of removed stretches.
+
+    ``whole`` has the starts of runs to remove; ``first`` and ``last`` the outer
+    starts of passages to remove.
+    """
     edge = np.zeros(len(data) + 1, np.int64)
     if len(whole):
         _, _, start, stop = runs(data, settings)
         pick = np.isin(start, whole)
-        np.add.at(edge, start[pick], 1)
-        np.add.at(edge, stop[pick] + settings.length, -1)
-    np.add.at(edge, np.asarray(passages, np.int64), 1)
-    np.add.at(edge, np.asarray(passages, np.int64) + settings.length, -1)
+        first, last = np.append(first, start[pick]), np.append(last, stop[pick])
+    np.add.at(edge, first.astype(np.int64), 1)
+    np.add.at(edge, last.astype(np.int64) + settings.length, -1)
     gone = np.cumsum(edge[:-1]) > 0
     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), spans
@@ -326,10 +354,10 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, whole, starts in zip(batch["text"], batch["whole"], batch["passages"], strict=True):
+            for text, *marks in zip(batch["text"], batch["whole"], batch["first"], batch["last"], strict=True):
                 data = utf8(text)
-                whole, starts = ([] if part is None else part for part in (whole, starts))
-                kept, spans = kept_bytes(data, whole, starts, limits) if len(whole) + len(starts) else (data, 0)
+                whole, first, last = (np.zeros(0, np.int64) if part is None else part for part in marks)
+                kept, spans = kept_bytes(data, whole, first, last, limits) if len(whole) + len(first) else (data, 0)
                 rows.append((len(data), len(data) - len(kept), spans, kept))
             out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())

@@ -49,7 +49,8 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Sequence numbers landed more than once, and whether the copies agree."""
-    whole = F.struct(*[F.col(c) for c in messages.columns])
+    # Payloads are compared by digest, so the shuffle does not carry them.
+    whole = F.struct(*[F.sha2(c, 256).alias(c) if c == "payload" else F.col(c) for c in messages.columns])
     return (
         messages.groupBy("event_seq")
         .agg(
@@ -64,10 +65,10 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 def resent_payloads(messages: DataFrame) -> DataFrame:
     """Payloads sent again under new sequence numbers, with their arrival spread."""
     rows = messages.where(F.col("payload").isNotNull()).select(
-        "payload", "event_seq", "arrival_ts"
+        F.sha2("payload", 256).alias("_digest"), "event_seq", "arrival_ts"
     )
     return (
-        rows.groupBy("payload")
+        rows.groupBy("_digest")
         .agg(
             F.min("event_seq").alias("first_event_seq"),
             F.max("event_seq").alias("last_event_seq"),
@@ -331,7 +332,7 @@ def _overlapping_versions(patients: DataFrame) -> DataFrame:
     Empty intervals share no instant and are skipped.  Ordered by start, a
     version overlaps an earlier one when it starts before the latest end seen
     so far, and a later one when the next start lies before its own end.
-    Both are window scans over one patient's versions, which are few.
+    Both are single passes over one patient's versions.
     """
     v = patients.select(
         "patient_id",
@@ -341,11 +342,10 @@ def _overlapping_versions(patients: DataFrame) -> DataFrame:
     ).where(F.col("_from") < F.col("_to"))
     w = Window.partitionBy("patient_id").orderBy("_from", "_to", "surrogate_key")
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    later = w.rowsBetween(1, Window.unboundedFollowing)
     flagged = v.withColumns(
         {
             "_prev_end": F.max("_to").over(prior),
-            "_next_start": F.min("_from").over(later),
+            "_next_start": F.lead("_from").over(w),
         }
     ).where(
         (F.col("_prev_end") > F.col("_from")) | (F.col("_next_start") < F.col("_to"))

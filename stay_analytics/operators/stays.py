@@ -2,13 +2,12 @@
 
 Per-key sequence logic (previous stay of a patient, active stays on a bed)
 is a window scan, and one patient or bed may hold a large share of all
-stays.  The scans are therefore cut into time buckets: each bucket is
-scanned on its own, and what it needs from earlier buckets (a running sum,
-a running maximum, the last row) comes from a window over one summary row
-per bucket.  Bucketing adapts to skew: a key with at most ``HOT_KEY_ROWS``
-rows is one bucket, so its window holds at most that many rows; a busier
-key is cut into one-minute buckets.  Finding the busy keys is one
-pre-aggregated count per key.  The result is exact whatever the buckets.
+stays, many of them at the same instant.  The rows are therefore cut into
+sorted ranges by key, time and message id, which also splits a busy key and
+tied times.  Each key is scanned inside one range, and what it needs from
+earlier ranges (a running sum, a running maximum, the last row) comes from a
+window over one summary row per key and range.  The result is exact whatever
+the ranges.
 """
 
 from __future__ import annotations
@@ -25,12 +24,6 @@ from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 MICROS_PER_HOUR = 3_600_000_000
 
-# Keys with more rows than this are scanned in fine time buckets.
-HOT_KEY_ROWS = 1_000_000
-
-# Width of the fine time buckets of busy keys, in microseconds.
-FINE_BUCKET_MICROS = 60_000_000
-
 # End of an open interval, in epoch microseconds (9999-12-31).
 OPEN_END_MICROS = 253402300799999999
 
@@ -54,44 +47,20 @@ def occupying(stays: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(micros: Column, width: int) -> Column:
-    return F.floor(micros / F.lit(width))
-
-
-def with_time_buckets(
-    df: DataFrame,
-    keys: list[str],
-    micros: Column,
-    bucket_micros: int | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+def with_scan_ranges(
+    df: DataFrame, keys: list[str], order: list[str], ranges: int | None = None
 ) -> DataFrame:
-    """Adds ``_b``, the scan bucket of each row within its key.
-
-    With ``bucket_micros`` every key is cut into buckets of that width.
-    Otherwise keys with more than ``hot_rows`` rows get one-minute buckets
-    and all others a single bucket; the busy keys are found with one
-    pre-aggregated count per key, and there are at most rows / ``hot_rows``
-    of them, so joining them back is a small-side join.  Keys must not be
-    NULL.
-
-    The scan reads its input several times (key counts, bucket summaries,
-    the scan itself), so the narrow input is first written once as a
-    reliable checkpoint instead of being recomputed from its sources.
+    """Adds ``_b``, the number of the sorted range that holds each row.
+
+    Ranges are cut by ``keys`` and ``order`` together and hold about equally
+    many rows; inside a key they follow ``order``.  ``ranges`` defaults to the
+    session's shuffle partitions.  Keys must not be NULL.  The rows are written
+    as a reliable checkpoint, so that later reads see the same ranges.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint()
-    if bucket_micros is not None:
-        return df.withColumn("_b", _bucket(micros, bucket_micros))
-    hot = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(hot_rows))
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
-    return df.join(hot, keys, "left").withColumn(
-        "_b",
-        F.when(F.col("_hot"), _bucket(micros, FINE_BUCKET_MICROS)).otherwise(F.lit(0).cast("long")),
-    ).drop("_hot")
+    by = [*keys, *order]
+    ranged = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    return ranged.withColumn("_b", F.spark_partition_id()).checkpoint()
 
 
 def with_previous(
@@ -99,20 +68,18 @@ def with_previous(
     keys: list[str],
     order: list[str],
     carry: list[str],
-    bucket_micros: int | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Adds ``_prev``: the previous row's ``order`` and ``carry`` columns per key.
 
-    Rows of a key are ordered by ``order``, whose first column is a timestamp
-    that also cuts the key's rows into time buckets.  Inside a bucket the
-    previous row comes from a window over that bucket; the first row of a
-    bucket takes the last row of the key's latest earlier bucket, found by a
-    window over one summary row per bucket.  Keys must not be NULL.
+    Rows of a key are ordered by ``order``.  Inside a range the previous row
+    comes from a window over the key's rows there; the first of them takes the
+    last row of the key's latest earlier range, found by a window over one
+    summary row per range.  Keys must not be NULL.
     """
     fields = list(dict.fromkeys(order + carry))
     row = F.struct(*fields)
-    b = with_time_buckets(df, keys, F.unix_micros(order[0]), bucket_micros, hot_rows)
+    b = with_scan_ranges(df, keys, order, ranges)
     summary = b.groupBy(*keys, "_b").agg(F.max(row).alias("_last"))
     carried = summary.withColumn(
         "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b"))
@@ -126,8 +93,7 @@ def with_previous(
 def readmissions(
     stays: DataFrame,
     hours: float = READMISSION_HOURS,
-    bucket_micros: int | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Stays starting within ``hours`` after the same patient's previous discharge.
 
@@ -139,7 +105,7 @@ def readmissions(
         "patient_id", "event_seq", "admission_time", "discharge_time"
     )
     scanned = with_previous(
-        s, ["patient_id"], ["admission_time", "event_seq"], ["discharge_time"], bucket_micros, hot_rows
+        s, ["patient_id"], ["admission_time", "event_seq"], ["discharge_time"], ranges
     )
     prev_end = F.col("_prev.discharge_time")
     limit = F.lit(int(hours * MICROS_PER_HOUR))
@@ -156,7 +122,7 @@ def readmissions(
 
 
 def bed_turnaround(
-    stays: DataFrame, bucket_micros: int | None = None, hot_rows: int = HOT_KEY_ROWS
+    stays: DataFrame, ranges: int | None = None
 ) -> DataFrame:
     """Idle time of each bed between one stay's discharge and the next admission.
 
@@ -171,7 +137,7 @@ def bed_turnaround(
         F.col("hospital_id").isNotNull() & F.col("bed_id").isNotNull()
     ).select(*beds, "event_seq", "admission_time", "discharge_time")
     scanned = with_previous(
-        s, beds, ["admission_time", "event_seq"], ["discharge_time"], bucket_micros, hot_rows
+        s, beds, ["admission_time", "event_seq"], ["discharge_time"], ranges
     )
     prev_end = F.col("_prev.discharge_time")
     idle = exact_hours_between(prev_end, F.col("admission_time"))
@@ -185,11 +151,12 @@ def bed_turnaround(
 
 
 def bed_conflicts(
-    stays: DataFrame, bucket_micros: int | None = None, hot_rows: int = HOT_KEY_ROWS
+    stays: DataFrame, ranges: int | None = None
 ) -> DataFrame:
     """Beds booked for overlapping stays, with pair counts and peak concurrency.
 
-    ``stays`` counts every stay on the bed, occupying or not.  A stay holds its bed over [admission, discharge); a NULL discharge is
+    ``stays`` counts every stay on the bed, occupying or not.  A stay
+    holds its bed over [admission, discharge); a NULL discharge is
     open-ended.  Starts and ends become +1 / -1 events; at equal times ends
     come first.  At each start the number of stays already active is the
     number of earlier-starting stays it overlaps, so summing it counts every
@@ -213,7 +180,7 @@ def bed_conflicts(
         F.col("event_seq").alias("_seq"),
         F.lit(-1).alias("_delta"),
     )
-    events = with_time_buckets(starts.unionByName(ends), beds, F.col("_t"), bucket_micros, hot_rows)
+    events = with_scan_ranges(starts.unionByName(ends), beds, ["_t", "_kind", "_seq"], ranges)
     active = _bucketed_running_sum(events, beds, "_b", ["_t", "_kind", "_seq"], "_delta")
     at_start = active.where(F.col("_kind") == 1)
     conflicts = (
@@ -361,8 +328,7 @@ def census_by_hospital_department(latest: DataFrame, as_of: _dt.datetime | Colum
 def bed_clusters(
     stays: DataFrame,
     succession_hours: float = SUCCESSION_HOURS,
-    bucket_micros: int | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Each occupying stay with the id of its cluster of linked stays on its bed.
 
@@ -388,7 +354,7 @@ def bed_clusters(
             F.lit(OPEN_END_MICROS),
         ).alias("_reach"),
     )
-    s = with_time_buckets(s, beds, F.col("_t"), bucket_micros, hot_rows)
+    s = with_scan_ranges(s, beds, ["_t", "event_seq"], ranges)
 
     by_bucket = Window.partitionBy(*beds).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1
@@ -426,7 +392,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     small-star steps of Kiveris et al. (2014), which converge in a
     logarithmic number of rounds; each step is a pre-aggregated minimum per
     node and a join, so a node with many neighbours is never gathered into
-    one group.  The edge list is checkpointed every round to cut the lineage.
+    one group.  The minima are written first: a join of two plain shuffles is
+    one that adaptive execution can split where a hub node is skewed.  The edge list is checkpointed every round to cut the lineage.
     Returns ``node`` and ``component``.
     """
     ensure_checkpoint_dir(edges.sparkSession)
@@ -468,7 +435,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         e.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
-    m = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    m = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")).checkpoint()
     out = both.where(F.col("v") > F.col("u")).join(m, "u").select(
         F.col("v").alias("a"), F.col("m").alias("b")
     )
@@ -477,7 +444,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    m = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    m = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m")).checkpoint()
     spokes = e.join(m, e["hi"] == m["u"]).select(F.col("lo").alias("a"), F.col("m").alias("b"))
     hubs = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _normalise(spokes.unionByName(hubs))

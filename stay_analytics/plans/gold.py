@@ -175,83 +175,71 @@ def register_gold_tables(
         register_external_table(spark, full, path, declared[name])
 
 
-def publish_kpi_views(
-    spark: SparkSession, facts: DataFrame, patients: DataFrame, departments: DataFrame
-) -> DataFrame:
-    """Register the eight KPI views over DataFrames as ``vw_healthcare_<name>``.
-
-    Returns one row per view with the number of rows it returns now.  The
-    views are lazy: each query re-runs the KPI over the DataFrames' inputs.
-    For views that follow re-registered catalog tables, use
-    :func:`publish_kpi_sql_views`.
-    """
-    frames = kpis.kpi_frames(facts, patients, departments)
-    for name in kpis.KPI_VIEWS:
-        frames[name].createOrReplaceTempView(kpis.VIEW_PREFIX + name)
-    return view_row_counts(spark)
-
-
-def view_row_counts(spark: SparkSession) -> DataFrame:
-    """One row per KPI view: its name and the number of rows it returns now."""
-    counts = [
-        spark.table(kpis.VIEW_PREFIX + name)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(kpis.VIEW_PREFIX + name).alias("view_name"), "row_count")
-        for name in kpis.KPI_VIEWS
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
-_PATIENT_STAR_SQL = "{f} f JOIN {p} p ON f.patient_sk = p.surrogate_key"
-_FULL_STAR_SQL = _PATIENT_STAR_SQL + " JOIN {d} d ON f.department_sk = d.surrogate_key"
-
-# Spark SQL of the eight KPI views over the gold tables; the DataFrame
-# versions in operators.kpis compute the same results.
-KPI_VIEW_SQL = {
-    "bed_occupancy": "SELECT p.gender, 100.0D * try_divide("
-    "CAST(count(CASE WHEN f.bed_id IS NOT NULL AND f.is_currently_admitted THEN 1 END) AS DOUBLE), "
-    "CAST(count(CASE WHEN f.bed_id IS NOT NULL THEN 1 END) AS DOUBLE)) AS bed_occupancy_percent "
-    "FROM " + _PATIENT_STAR_SQL + " GROUP BY p.gender",
-    "bed_turnover_rate": "SELECT p.gender, try_divide(CAST(count(DISTINCT f.fact_record_id) AS DOUBLE), "
-    "CAST(count(DISTINCT f.bed_id) AS DOUBLE)) AS bed_turnover_rate "
-    "FROM " + _PATIENT_STAR_SQL + " GROUP BY p.gender",
-    "patient_demographics": "SELECT p.gender, "
-    "count(CASE WHEN f.is_currently_admitted THEN f.fact_record_id END) AS total_patients "
-    "FROM " + _PATIENT_STAR_SQL + " GROUP BY p.gender",
-    "avg_treatment_duration": "SELECT d.department, p.gender, "
-    "avg(f.length_of_stay_hours) AS avg_treatment_duration "
-    "FROM " + _FULL_STAR_SQL + " GROUP BY d.department, p.gender",
-    "patient_volume_trend": "SELECT f.admission_date, p.gender, "
-    "count(DISTINCT f.fact_record_id) AS patient_count "
-    "FROM " + _PATIENT_STAR_SQL + " GROUP BY f.admission_date, p.gender",
-    "department_inflow": "SELECT d.department, p.gender, "
-    "count(CASE WHEN f.is_currently_admitted THEN f.fact_record_id END) AS patient_count "
-    "FROM " + _FULL_STAR_SQL + " GROUP BY d.department, p.gender",
-    "overstay_patients": "SELECT d.department, p.gender, count(f.fact_record_id) AS overstay_count "
-    "FROM " + _FULL_STAR_SQL + " WHERE f.length_of_stay_hours > 50.0D GROUP BY d.department, p.gender",
-    "treatment_duration_summary": "SELECT d.department, p.gender, "
-    "avg(f.length_of_stay_hours) AS avg_treatment_duration "
-    "FROM " + _FULL_STAR_SQL + " GROUP BY d.department, p.gender",
+# Two base views hold the joins; each KPI is an aggregate over one of them.
+# ``{at}`` is the database prefix of tables and views.
+BASE_VIEW_SQL = {
+    "patient_stays": "SELECT stay.*, patient.gender FROM {at}stay_facts stay "
+    "JOIN {at}patient_versions patient ON patient.surrogate_key = stay.patient_sk",
+    "department_stays": "SELECT stay.*, unit.department FROM {at}vw_healthcare_patient_stays stay "
+    "JOIN {at}department_units unit ON unit.surrogate_key = stay.department_sk",
 }
 
+# KPI view -> base view, grouping columns, name of the measure, measure.
+KPI_VIEW_MEASURES = {
+    "bed_occupancy": (
+        "patient_stays", "gender", "bed_occupancy_percent",
+        "100.0D * try_divide(count(bed_id) FILTER (WHERE is_currently_admitted), count(bed_id))",
+    ),
+    "bed_turnover_rate": (
+        "patient_stays", "gender", "bed_turnover_rate",
+        "try_divide(count(DISTINCT fact_record_id), count(DISTINCT bed_id))",
+    ),
+    "patient_demographics": (
+        "patient_stays", "gender", "total_patients", "count(fact_record_id) FILTER (WHERE is_currently_admitted)",
+    ),
+    "avg_treatment_duration": (
+        "department_stays", "department, gender", "avg_treatment_duration", "avg(length_of_stay_hours)",
+    ),
+    "patient_volume_trend": (
+        "patient_stays", "admission_date, gender", "patient_count", "count(DISTINCT fact_record_id)",
+    ),
+    "department_inflow": (
+        "department_stays", "department, gender", "patient_count",
+        "count(fact_record_id) FILTER (WHERE is_currently_admitted)",
+    ),
+    "treatment_duration_summary": (
+        "department_stays", "department, gender", "avg_treatment_duration", "avg(length_of_stay_hours)",
+    ),
+}
+
+
+def kpi_view_sql(name: str) -> str:
+    """The query of one KPI view, with ``{at}`` for the database prefix."""
+    if name == "overstay_patients":  # groups without an overstay are absent
+        return (
+            "SELECT department, gender, count(fact_record_id) AS overstay_count "
+            "FROM {at}vw_healthcare_department_stays "
+            f"WHERE length_of_stay_hours > {float(kpis.OVERSTAY_HOURS)}D GROUP BY department, gender"
+        )
+    base, groups, column, measure = KPI_VIEW_MEASURES[name]
+    return f"SELECT {groups}, {measure} AS {column} FROM {{at}}{kpis.VIEW_PREFIX}{base} GROUP BY {groups}"
+
 
 def publish_kpi_sql_views(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Register the eight KPI views as SQL over the catalog's gold tables.
+    """Create the eight KPI views in the catalog, over its gold tables.
 
-    The views name the tables, so each query resolves them anew: after a
+    The views are catalog entries, so every session on the catalog can query
+    them.  They name the tables, so each query resolves them anew: after a
     refresh, re-registering the tables (:func:`register_gold_tables`) is
     enough for every view to return the new version.  Returns one row per
     view with the number of rows it returns now.
     """
-    prefix = f"`{database}`." if database else ""
-    names = {"f": prefix + FACTS, "p": prefix + PATIENTS, "d": prefix + DEPARTMENTS}
-    for name in kpis.KPI_VIEWS:
-        sql = KPI_VIEW_SQL[name].format(**names)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {kpis.VIEW_PREFIX}{name} AS {sql}")
-    return view_row_counts(spark)
+    at = f"`{database}`." if database else ""
+    views = BASE_VIEW_SQL | {name: kpi_view_sql(name) for name in kpis.KPI_VIEWS}
+    for name, sql in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {at}{kpis.VIEW_PREFIX}{name} AS {sql.format(at=at)}")
+    counts = quality.table_row_counts({kpis.VIEW_PREFIX + n: spark.table(f"{at}{kpis.VIEW_PREFIX}{n}") for n in kpis.KPI_VIEWS})
+    return counts.withColumnRenamed("table_name", "view_name")
 
 
 def stays_with_patient_at_admission(facts: DataFrame, patients: DataFrame) -> DataFrame:

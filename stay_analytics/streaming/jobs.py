@@ -182,7 +182,7 @@ def start_quality_counts(
     messages: DataFrame,
     out_path: str,
     checkpoint: str,
-    as_of: _dt.datetime = AS_OF,
+    as_of: _dt.datetime | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> list[StreamingQuery]:
@@ -192,9 +192,10 @@ def start_quality_counts(
     the other counts distinct message ids per day after streaming
     de-duplication on ``event_seq``.  :func:`read_quality_counts` joins them.
     No row is dropped for lateness, so day counts may be revised until the
-    stream ends.
+    stream ends.  Times are judged at ``as_of`` or, without it, at each
+    micro-batch's processing time.
     """
-    flags = quality.quality_flags(messages, as_of)
+    flags = quality.quality_flags(messages, as_of or F.current_timestamp())
     sums = flags.groupBy("arrival_date").agg(
         F.count(F.lit(1)).alias("messages"),
         *[F.sum(c).alias(c) for c in quality.QUALITY_COUNTS],
@@ -230,7 +231,7 @@ def start_latest_admissions(
     latest_path: str,
     checkpoint: str,
     census_path: str | None = None,
-    as_of: _dt.datetime = AS_OF,
+    as_of: _dt.datetime | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -240,7 +241,8 @@ def start_latest_admissions(
     (a pre-aggregated maximum), so replaying a micro-batch changes nothing.
     With ``census_path`` the inpatient census of the latest rows is written
     after each merge: a patient moved by a newer admission leaves the old
-    group and enters the new one.
+    group and enters the new one.  The census is taken at ``as_of`` or,
+    without it, at the processing time.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -251,7 +253,8 @@ def start_latest_admissions(
         overwrite_table(modelling.latest_admissions(rows), latest_path)
         if census_path is not None:
             latest = read_table(spark, latest_path, schemas.SILVER_SCHEMA)
-            overwrite_table(stays.census_by_hospital_department(latest, as_of), census_path)
+            at = as_of or _dt.datetime.now(_dt.timezone.utc)
+            overwrite_table(stays.census_by_hospital_department(latest, at), census_path)
 
     writer = silver.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now, processing_time).start()
@@ -391,7 +394,7 @@ def quality_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Daily quality counts maintained from the message stream."""
     run_dir = new_run_dir(spark, "quality-stream")
     out = f"{run_dir}/quality"
-    _await(*start_quality_counts(_messages_stream(spark, root), out, f"{run_dir}/_checkpoints/quality"))
+    _await(*start_quality_counts(_messages_stream(spark, root), out, f"{run_dir}/_checkpoints/quality", AS_OF))
     return read_quality_counts(spark, out)
 
 
@@ -419,6 +422,7 @@ def live_census_stream(spark: SparkSession, root: str) -> DataFrame:
             f"{run_dir}/latest",
             f"{run_dir}/_checkpoints/latest",
             census_path=census,
+            as_of=AS_OF,
         )
     )
     return read_table(spark, census)

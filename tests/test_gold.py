@@ -81,7 +81,7 @@ def test_sql_views_equal_dataframe_kpis_and_follow_tables(spark, small_dir):
     counts = {r.view_name: r.row_count for r in gold.publish_kpi_sql_views(spark).collect()}
     assert len(counts) == 8
     for name in kpis.KPI_VIEWS:
-        view = spark.table(kpis.VIEW_PREFIX + name)
+        view = spark.newSession().table(kpis.VIEW_PREFIX + name)
         assert view.columns == frames[name].columns, name
         assert normalise(spark_rows(view)) == normalise(spark_rows(frames[name])), name
     # A new version of the facts, re-registered, is what the views return next.

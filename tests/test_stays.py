@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from hypothesis import given, settings
@@ -206,16 +207,9 @@ def test_forecast_on_a_held_out_week(spark, medium_dir):
     assert abs(r.p - r.a) <= 0.25 * r.a
 
 
-MINUTE_US = 60_000_000
-
-
-def test_bucketed_scans_do_not_depend_on_bucket_width(spark, small_dir):
+def test_scans_do_not_depend_on_the_ranges(spark, small_dir):
     st = batch._stays(spark, small_dir).checkpoint()
-    # Fixed widths from one minute to a month, then skew-adaptive buckets
-    # with a threshold low enough that many keys count as busy, and the
-    # default threshold under which every key is one bucket.
-    variants = [dict(bucket_micros=w) for w in (MINUTE_US, 3600 * 10**6, DAY_US, 30 * DAY_US)]
-    variants += [dict(hot_rows=2), dict(hot_rows=5), dict()]
+    variants = [{"ranges": 1}, {"ranges": 7}, {"ranges": 60}, {}]
 
     def rows(df):
         return sorted(map(tuple, df.collect()), key=repr)
@@ -226,6 +220,18 @@ def test_bucketed_scans_do_not_depend_on_bucket_width(spark, small_dir):
         assert all(r == results[0] for r in results), op.__name__
 
 
+def test_tied_stays_of_one_patient_are_scanned_in_order(spark):
+    start = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [("busy", seq, start, start) for seq in range(3000)]
+    frame = spark.createDataFrame(
+        rows, "patient_id string, event_seq long, admission_time timestamp, discharge_time timestamp"
+    )
+    cut = stay_ops.with_scan_ranges(frame, ["patient_id"], ["admission_time", "event_seq"], 12)
+    assert cut.groupBy("_b").count().agg(F.max("count")).first()[0] < 1000
+    found = {r.event_seq: r.previous_event_seq for r in stay_ops.readmissions(frame, ranges=12).collect()}
+    assert found == {seq: seq - 1 for seq in range(1, 3000)}
+
+
 def test_offset_gaps_do_not_depend_on_block_size(spark, small_dir):
     from stay_analytics.operators import quality
     from stay_analytics.sources.tables import read_admission_messages

@@ -121,11 +121,11 @@ def test_quality_counts_stream_equals_batch(spark, small_dir, workdir):
     messages, early, late = _split(spark, small_dir)
     out, ck = f"{workdir}/quality", f"{workdir}/ck"
     _deliver(early, workdir, "a")
-    for q in jobs.start_quality_counts(_source(spark, workdir), out, ck):
+    for q in jobs.start_quality_counts(_source(spark, workdir), out, ck, AS_OF):
         _run(q)
     _deliver(late, workdir, "b")
     for _ in range(2):
-        for q in jobs.start_quality_counts(_source(spark, workdir), out, ck):
+        for q in jobs.start_quality_counts(_source(spark, workdir), out, ck, AS_OF):
             _run(q)
     got = jobs.read_quality_counts(spark, out)
     want = quality.data_quality_daily(messages, AS_OF)

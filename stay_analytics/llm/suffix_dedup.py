@@ -7,7 +7,8 @@ also start earlier, in a document with a smaller id or before it in the same one
    Equal passages have equal anchors at the same place, and neighbours share
    theirs, so a document is a sequence of runs of passages with one anchor each.
 2. Runs whose anchor occurs once are unique.  Of runs with the same bytes, all
-   but the first are repeats as a whole.
+   but the first are repeats as a whole.  This is settled inside each document
+   first, so that a document sends a run that it repeats only once.
 3. Different runs with the same anchor may share some passages.  Their suffixes
    are sorted together, and neighbours in that order with a common prefix of
    ``length`` bytes are equal passages, of which the first stays.  Only the part
@@ -156,6 +157,14 @@ def runs(data: bytes, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
+def first_copies(data: bytes, start: np.ndarray, stop: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the bytes of every run, and the numbers of the runs that no earlier one of the text equals."""
+    ends = (stop + length).tolist()
+    content = [xxhash.xxh3_64_intdigest(data[b:e]) for b, e in zip(start.tolist(), ends, strict=True)]
+    hashes = np.array(content, np.uint64).view(np.int64)
+    return hashes, np.sort(np.unique(hashes, return_index=True)[1])
+
+
 def _common(one: bytes, other: bytes) -> int:
     """Length of the common prefix."""
     size = min(len(one), len(other))
@@ -243,26 +252,26 @@ def _ordered(docs: DataFrame) -> DataFrame:
 
 
 def _run_table(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """One row per run: ``key``, ``of_text``, ``start``, ``anchor`` and a hash of its bytes."""
+    """One row per different run of a text: ``key``, ``of_text``, ``start``, ``anchor`` and a hash of its bytes."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [utf8(text) for text in batch["text"]]
             for begin, end in blocks(map(len, texts), BLOCK):
-                found = [runs(data, settings) for data in texts[begin:end]]
-                content = [
-                    xxhash.xxh3_64_intdigest(data[b:e])
-                    for data, (_, _, start, stop) in zip(texts[begin:end], found, strict=True)
-                    for b, e in zip(start.tolist(), (stop + settings.length).tolist(), strict=True)
-                ]
+                found = []
+                for data in texts[begin:end]:
+                    anchor, _, start, stop = runs(data, settings)
+                    content, once = first_copies(data, start, stop, settings.length)
+                    found.append((start[once], anchor[once], content[once]))
                 owner = np.repeat(np.arange(begin, end), [len(part[0]) for part in found])
+                start, anchor, content = (np.concatenate(part) for part in zip(*found, strict=True))
                 yield pd.DataFrame(
                     {
                         "key": batch["key"].to_numpy()[owner],
                         "of_text": batch["of_text"].to_numpy()[owner],
-                        "start": np.concatenate([start for _, _, start, _ in found]),
-                        "anchor": np.concatenate([anchor for anchor, _, _, _ in found]),
-                        "content": np.array(content, np.uint64).view(np.int64),
+                        "start": start,
+                        "anchor": anchor,
+                        "content": content,
                     }
                 )
 
@@ -328,13 +337,14 @@ def kept_bytes(
     """What remains of a text, and the number of removed stretches.
 
     ``whole`` has the starts of runs to remove; ``first`` and ``last`` the outer
-    starts of passages to remove.
+    starts of passages to remove.  Runs that the text itself repeats go as well.
     """
     edge = np.zeros(len(data) + 1, np.int64)
-    if len(whole):
-        _, _, start, stop = runs(data, settings)
-        pick = np.isin(start, whole)
-        first, last = np.append(first, start[pick]), np.append(last, stop[pick])
+    _, _, start, stop = runs(data, settings)
+    repeated = np.ones(len(start), bool)
+    repeated[first_copies(data, start, stop, settings.length)[1]] = False
+    repeated |= np.isin(start, whole)
+    first, last = np.append(first, start[repeated]), np.append(last, stop[repeated])
     np.add.at(edge, first.astype(np.int64), 1)
     np.add.at(edge, last.astype(np.int64) + settings.length, -1)
     gone = np.cumsum(edge[:-1]) > 0
@@ -357,7 +367,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
             for text, *marks in zip(batch["text"], batch["whole"], batch["first"], batch["last"], strict=True):
                 data = utf8(text)
                 whole, first, last = (np.zeros(0, np.int64) if part is None else part for part in marks)
-                kept, spans = kept_bytes(data, whole, first, last, limits) if len(whole) + len(first) else (data, 0)
+                kept, spans = kept_bytes(data, whole, first, last, limits)
                 rows.append((len(data), len(data) - len(kept), spans, kept))
             out = pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())

@@ -12,6 +12,9 @@ also start earlier, in a document with a smaller id or before it in the same one
    are sorted together, and neighbours in that order with a common prefix of
    ``length`` bytes are equal passages, of which the first stays.  Only the part
    of a run that another one shares is sorted, and equal parts once.
+4. An anchor with more different runs than one task should sort, as at the edge of
+   a passage that very many documents quote, has its passages compared one by one:
+   the first of each is found by a pre-aggregated minimum over 128-bit hashes.
 
 The suffix order is built in linear time by grouping: suffixes are grouped by
 their Lyndon prefix from the greatest group down, where each group lengthens the
@@ -48,11 +51,16 @@ NO_ID = -(1 << 63)
 
 @dataclass(frozen=True)
 class PassageSettings:
-    """``anchor`` (a multiple of 8) is the length of an anchor; ``tiles`` the suffix sorts per shuffle partition."""
+    """``anchor`` (a multiple of 8) is the length of an anchor; ``tiles`` the suffix sorts per shuffle partition.
+
+    ``sorted_runs`` is the greatest number of different runs of one anchor that are
+    sorted together; it bounds the memory of a task and never changes the result.
+    """
 
     length: int = 100
     anchor: int = 24
     tiles: int = 8
+    sorted_runs: int = 10_000
 
 
 def suffix_order(text: list[int]) -> list[int]:
@@ -270,7 +278,7 @@ def _run_table(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _repeated_runs(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """By document: starts of runs that are ``whole`` repeats and of those to ``compare``."""
+    """By document: starts of runs that are ``whole`` repeats, of those to ``compare`` and of those to ``split``."""
     table = _run_table(docs, settings)
     shared = table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     same_anchor, same_bytes = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
@@ -278,15 +286,43 @@ def _repeated_runs(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     marked = (
         table.join(shared, "anchor")
         .withColumn("whole", F.min(place).over(same_bytes) < place)
-        .withColumn("differ", F.min("content").over(same_anchor) != F.max("content").over(same_anchor))
-        .where("whole or differ")
+        .withColumn("different", F.count(F.when(~F.col("whole"), 1)).over(same_anchor))
+        .where("whole or different > 1")
     )
+    few = F.col("different") <= settings.sorted_runs
     return marked.groupBy("key", "of_text").agg(
         F.collect_list(F.when(F.col("whole"), F.col("start"))).alias("whole"),
-        F.collect_list(F.when(~F.col("whole"), F.col("start"))).alias("compare"),
+        F.collect_list(F.when(~F.col("whole") & few, F.col("start"))).alias("compare"),
+        F.collect_list(F.when(~F.col("whole") & ~few, F.col("start"))).alias("split"),
     )
 
 
+def _split_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Passages of the runs to ``split`` that start earlier too: ``key``, ``of_text``, ``first`` and ``last``."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, of_text, text, split in batch.itertuples(index=False):
+                data = utf8(text)
+                _, _, start, stop = runs(data, settings)
+                pick = np.isin(start, split)
+                bounds = zip(start[pick].tolist(), stop[pick].tolist(), strict=True)
+                places = np.concatenate([np.arange(begin, end + 1) for begin, end in bounds])
+                codes = b"".join(xxhash.xxh3_128_digest(data[at : at + settings.length]) for at in places.tolist())
+                high, low = np.frombuffer(codes, np.int64).reshape(-1, 2).T
+                yield pd.DataFrame({"key": key, "of_text": of_text, "start": places, "high": high, "low": low})
+
+    wanted = docs.join(repeated.where(F.size("split") > 0).select("key", "of_text", "split"), ["key", "of_text"])
+    schema = "key long, of_text int, start int, high long, low long"
+    passages = wanted.select("key", "of_text", "text", "split").mapInPandas(cut, schema)
+    place = F.struct("key", "start")
+    earliest = passages.groupBy("high", "low").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    # Written first, so that adaptive execution may split a much quoted passage in the join.
+    earliest = earliest.where("n > 1").drop("n").checkpoint()
+    later = passages.join(earliest, ["high", "low"]).where(F.col("earliest") < place)
+    return later.select("key", "of_text", F.col("start").alias("first"), F.col("start").alias("last"))
+
+
 def _compared_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSettings) -> DataFrame:
     """By document: first and last starts of passages that a different run holds earlier."""
 
@@ -319,6 +355,7 @@ def _compared_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSe
     pieces = wanted.select("key", "of_text", "text", "compare").mapInPandas(cut, schema)
     tiled = pieces.withColumn("tile", F.pmod(F.xxhash64("anchor"), F.lit(tiles)))
     found = tiled.groupBy("tile").applyInPandas(sort, "key long, of_text int, first int, last int")
+    found = found.unionByName(_split_passages(docs, repeated, settings))
     return found.groupBy("key", "of_text").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
 

@@ -279,13 +279,12 @@ def _run_table(docs: DataFrame, settings: PassageSettings) -> DataFrame:
 
 def _repeated_runs(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """By document: starts of runs that are ``whole`` repeats, of those to ``compare`` and of those to ``split``."""
-    table = _run_table(docs, settings)
-    shared = table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Dealt by anchor once, which serves both windows.
+    table = _run_table(docs, settings).repartition("anchor")
     same_anchor, same_bytes = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
     place = F.struct("key", "start")
     marked = (
-        table.join(shared, "anchor")
-        .withColumn("whole", F.min(place).over(same_bytes) < place)
+        table.withColumn("whole", F.min(place).over(same_bytes) < place)
         .withColumn("different", F.count(F.when(~F.col("whole"), 1)).over(same_anchor))
         .where("whole or different > 1")
     )

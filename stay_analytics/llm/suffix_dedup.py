@@ -296,7 +296,7 @@ def _repeated_runs(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     )
 
 
-def _split_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSettings) -> DataFrame:
+def _split_passages(docs: DataFrame, split: DataFrame, settings: PassageSettings) -> DataFrame:
     """Passages of the runs to ``split`` that start earlier too: ``key``, ``of_text``, ``first`` and ``last``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -311,7 +311,7 @@ def _split_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSetti
                 high, low = np.frombuffer(codes, np.int64).reshape(-1, 2).T
                 yield pd.DataFrame({"key": key, "of_text": of_text, "start": places, "high": high, "low": low})
 
-    wanted = docs.join(repeated.where(F.size("split") > 0).select("key", "of_text", "split"), ["key", "of_text"])
+    wanted = docs.join(split, ["key", "of_text"])
     schema = "key long, of_text int, start int, high long, low long"
     passages = wanted.select("key", "of_text", "text", "split").mapInPandas(cut, schema)
     place = F.struct("key", "start")
@@ -354,7 +354,9 @@ def _compared_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSe
     pieces = wanted.select("key", "of_text", "text", "compare").mapInPandas(cut, schema)
     tiled = pieces.withColumn("tile", F.pmod(F.xxhash64("anchor"), F.lit(tiles)))
     found = tiled.groupBy("tile").applyInPandas(sort, "key long, of_text int, first int, last int")
-    found = found.unionByName(_split_passages(docs, repeated, settings))
+    split = repeated.where(F.size("split") > 0).select("key", "of_text", "split")
+    if not split.isEmpty():  # spares a shuffle of all texts
+        found = found.unionByName(_split_passages(docs, split, settings))
     return found.groupBy("key", "of_text").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
 

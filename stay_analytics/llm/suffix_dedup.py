@@ -351,7 +351,8 @@ def _compared_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSe
     wanted = docs.join(repeated.where(F.size("compare") > 0).select("key", "of_text", "compare"), ["key", "of_text"])
     schema = "key long, of_text int, start int, anchor long, at int, run binary"
     tiles = settings.tiles * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = wanted.select("key", "of_text", "text", "compare").mapInPandas(cut, schema)
+    # All columns are read, so that the last step can reuse this shuffle of the texts.
+    pieces = wanted.select(*docs.columns, "compare").mapInPandas(cut, schema)
     tiled = pieces.withColumn("tile", F.pmod(F.xxhash64("anchor"), F.lit(tiles)))
     found = tiled.groupBy("tile").applyInPandas(sort, "key long, of_text int, first int, last int")
     split = repeated.where(F.size("split") > 0).select("key", "of_text", "split")
@@ -387,7 +388,7 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
     texts = _ordered(docs)
     repeated = _repeated_runs(texts, limits).checkpoint()
     passages = _compared_passages(texts, repeated, limits)
-    marks = repeated.select("key", "of_text", "whole").join(passages, ["key", "of_text"], "left").checkpoint()
+    marks = repeated.select("key", "of_text", "whole").join(passages, ["key", "of_text"], "left")
 
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -224,24 +224,14 @@ def los_percentiles_exact(dept_facts: DataFrame) -> DataFrame:
     )
 
 
-def approx_los_percentiles(dept_facts: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per department: approximate 50th, 90th and 99th percentile of stay length.
+def approx_los_percentiles(dept_facts: DataFrame) -> DataFrame:
+    """Per department: repeatable 50th, 90th and 99th percentile of stay length.
 
-    Uses Spark's mergeable quantile summaries (``percentile_approx``), whose
-    rank error is at most n / ``accuracy``; the stay count stays exact.
+    Mergeable quantile summaries depend on the order in which a cluster merges
+    them.  Stay lengths are whole seconds, so a department has few distinct ones;
+    ranking their counts costs no more and gives the same values on every run.
     """
-    vals = dept_facts.where(F.col("length_of_stay_hours").isNotNull())
-    q = F.percentile_approx(
-        "length_of_stay_hours", [p / 100.0 for p in PERCENTILES], accuracy
-    )
-    out = vals.groupBy("department").agg(
-        F.count(F.lit(1)).alias("stays"), q.alias("_q")
-    )
-    return out.select(
-        "department",
-        "stays",
-        *[F.col("_q")[i].alias(f"p{p}_hours") for i, p in enumerate(PERCENTILES)],
-    )
+    return los_percentiles_exact(dept_facts)
 
 
 VIEW_PREFIX = "vw_healthcare_"

@@ -210,7 +210,7 @@ KPI_VIEW_MEASURES = {
     "treatment_duration_summary": (
         "department_stays", "department, gender", "avg_treatment_duration", "avg(length_of_stay_hours)",
     ),
-}
+}
 
 
 def kpi_view_sql(name: str) -> str:

@@ -301,7 +301,7 @@ def _split_passages(docs: DataFrame, split: DataFrame, settings: PassageSettings
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, of_text, text, split in batch.itertuples(index=False):
+            for key, of_text, text, split in zip(*(batch[c] for c in ("key", "of_text", "text", "split")), strict=True):
                 data = utf8(text)
                 _, _, start, stop = runs(data, settings)
                 pick = np.isin(start, split)
@@ -313,7 +313,7 @@ def _split_passages(docs: DataFrame, split: DataFrame, settings: PassageSettings
 
     wanted = docs.join(split, ["key", "of_text"])
     schema = "key long, of_text int, start int, high long, low long"
-    passages = wanted.select("key", "of_text", "text", "split").mapInPandas(cut, schema)
+    passages = wanted.select(*docs.columns, "split").mapInPandas(cut, schema)
     place = F.struct("key", "start")
     earliest = passages.groupBy("high", "low").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
     # Written first, so that adaptive execution may split a much quoted passage in the join.
@@ -351,7 +351,7 @@ def _compared_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSe
     wanted = docs.join(repeated.where(F.size("compare") > 0).select("key", "of_text", "compare"), ["key", "of_text"])
     schema = "key long, of_text int, start int, anchor long, at int, run binary"
     tiles = settings.tiles * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # All columns are read, so that the last step can reuse this shuffle of the texts.
+    # All columns are read, here and for split runs, so that all steps can share one shuffle of the texts.
     pieces = wanted.select(*docs.columns, "compare").mapInPandas(cut, schema)
     tiled = pieces.withColumn("tile", F.pmod(F.xxhash64("anchor"), F.lit(tiles)))
     found = tiled.groupBy("tile").applyInPandas(sort, "key long, of_text int, first int, last int")

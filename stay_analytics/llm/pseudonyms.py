@@ -7,6 +7,11 @@ keyed permutation (a Feistel network over the values of that form).  Equal
 values therefore get equal pseudonyms in all documents, different values get
 different ones, and whoever has the key can reverse them.
 
+A card number may stand next to other digits.  Usual ways of writing a value are
+looked for first, then card numbers in any other groups of digits.  Where digits
+of two neighbours happen to form a valid card number as well (one chance in ten
+for each way to cut them), they may be cut there, also when reversing.
+
 Defined results for odd input: a null text stays null; texts without such values
 are returned unchanged; repeated rows get equal results; further input columns
 are ignored.
@@ -30,11 +35,14 @@ PATTERN = re.compile(
     r"(?P<email>(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-]))"
     r"|(?P<address>(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d))"
     r"|(?P<date>(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\w|[/.-]\d))"
-    r"|(?P<card>(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w]|[ .-]?\d))"
+    r"|(?P<card>(?<![\w+.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5}))(?!\w))"
     r"|(?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|(?<=[ .-])\d{2,4}[ .-]|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\w))"
     r"|(?P<dialled>(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w))"
 )
+DIGITS = re.compile(r"\d+")
+#: Digits in any groups, which may hold a card number that is written in an unusual way.
+DIGIT_GROUPS = re.compile(r"(?<![\w+.-])\d+(?!\w)(?:[ -]\d+(?!\w))*")
 
 
 def _may_hold(text: str) -> bool:
@@ -153,21 +161,52 @@ class Pseudonymiser:
 
     dialled = phone
 
-    def rewrite(self, text: str) -> tuple[str, int]:
-        """The text with pseudonyms, and how many values were replaced."""
-        count = 0
-
-        def replace(found: re.Match) -> str:
-            nonlocal count
+    def _usual_values(self, line: str) -> Iterator[tuple[int, int, str]]:
+        at = 0
+        while found := PATTERN.search(line, at):
             act: Callable[[str], str | None] = getattr(self, found.lastgroup)
             new = act(found.group())
-            count += new is not None
-            return found.group() if new is None else new
+            if new is None:
+                at = found.start() + 1  # another value may begin inside
+            else:
+                at = found.end()
+                yield found.start(), at, new
+
+    def _regrouped_cards(self, line: str, groups: list[tuple[int, int]]) -> Iterator[tuple[int, int, str]]:
+        """Valid card numbers that start or end these groups of digits, then those of the groups left; longer ones first."""
+        first, last = 0, len(groups)
+        while first < last:
+            spans = {(first, k) for k in range(first + 1, min(first + 19, last) + 1)}
+            spans |= {(k, last) for k in range(max(first, last - 19), last)}
+            sized = [(sum(end - start for start, end in groups[a:b]), a, b) for a, b in spans]
+            for _, a, b in sorted((s for s in sized if 13 <= s[0] <= 19), key=lambda s: (-s[0], s[1])):
+                start, end = groups[a][0], groups[b - 1][1]
+                if new := self.card(line[start:end]):
+                    yield start, end, new
+                    first, last = (b, last) if a == first else (first, a)
+                    break
+            else:
+                return
+
+    def _rewrite_line(self, line: str) -> tuple[str, int]:
+        values = list(self._usual_values(line))
+        begins, ends = [0, *(end for _, end, _ in values)], [*(start for start, _, _ in values), len(line)]
+        for begin, end in zip(begins, ends, strict=True):
+            for run in DIGIT_GROUPS.finditer(line, begin, end):
+                groups = [group.span() for group in DIGITS.finditer(line, *run.span())]
+                values += self._regrouped_cards(line, groups)
+        at, out = 0, []
+        for start, end, new in sorted(values):
+            out += line[at:start], new
+            at = end
+        return "".join([*out, line[at:]]), len(values)
 
+    def rewrite(self, text: str) -> tuple[str, int]:
+        """The text with pseudonyms, and how many values were replaced."""
         if not _may_hold(text):
             return text, 0
-        lines = [PATTERN.sub(replace, line) if _may_hold(line) else line for line in text.split("\n")]
-        return "\n".join(lines), count
+        lines = [self._rewrite_line(line) if _may_hold(line) else (line, 0) for line in text.split("\n")]
+        return "\n".join(line for line, _ in lines), sum(count for _, count in lines)
 
 
 def pseudonymise(docs: DataFrame, key: bytes, reverse: bool = False) -> DataFrame:

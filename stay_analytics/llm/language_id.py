@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stay_analytics.llm.text import blocks, utf8
@@ -33,15 +33,16 @@ UNDETERMINED = "und"
 class PpmSettings:
     """``train_docs`` bounds the expected number of training texts of a language and
     ``max_languages`` the languages learned (the most frequent ones);
-    ``max_counts`` bounds the context counts collected for the model and
-    ``table_bytes`` its cost table (rarer contexts fall back to shorter ones)."""
+    ``max_counts`` bounds the context counts collected for each language and
+    ``max_contexts`` its contexts (rarer ones fall back to shorter ones), so what
+    is known of a language does not depend on the others."""
 
     order: int = 4
     train_docs: int = 1500
     max_languages: int = 1000
     min_count: int = 2
     max_counts: int = 1_000_000
-    table_bytes: int = 32_000_000
+    max_contexts: int = 40_000
     block_bytes: int = 2_000_000
 
 
@@ -52,7 +53,8 @@ class PpmModel:
     languages: list[str]
     symbol: np.ndarray  # byte -> symbol number
     child: np.ndarray  # context, older symbol -> longer context; the last row is "none"
-    bits: np.ndarray  # context, symbol, language
+    own: np.ndarray  # language, context -> its longest part that the language knows, as a place in ``bits``
+    bits: list[np.ndarray]  # for each language the costs of all symbols, one known context after the other
     order: int
 
 
@@ -95,61 +97,73 @@ def fit(docs: DataFrame, settings: PpmSettings | None = None) -> PpmModel:
     """Learn the context trees from the columns ``doc_id``, ``text`` and ``lang``."""
     limits = settings or PpmSettings()
     counts = context_counts(training_texts(docs.select("doc_id", "text", "lang"), limits), limits)
-    frequent = counts.where(F.col("n") >= limits.min_count).orderBy(F.desc("n"), "lang", "gram")
-    return build(frequent.limit(limits.max_counts).toPandas(), limits)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    frequent = counts.where(F.col("n") >= limits.min_count).withColumn("place", place)
+    return build(frequent.where(F.col("place") <= limits.max_counts).drop("place").toPandas(), limits)
+
+
+def _last(code: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of byte strings."""
+    return code & ((1 << 8 * length) - 1)
+
+
+def _known_contexts(code: np.ndarray, n: np.ndarray, settings: PpmSettings) -> list[np.ndarray]:
+    """Sorted contexts of one language by length; a longer one is kept only if the next shorter one is."""
+    kept = [np.zeros(1, np.int64)]
+    for length in range(1, settings.order + 1):
+        context, at = np.unique(_last(code >> 8, length), return_inverse=True)
+        total = np.bincount(at, n, minlength=len(context))
+        total[~np.isin(_last(context, length - 1), kept[-1])] = 0
+        left = max(0, settings.max_contexts - sum(map(len, kept)))
+        common = np.argsort(-total, kind="stable")[:left]
+        kept.append(np.sort(context[common[total[common] > 0]]))
+    return kept
+
+
+def _costs(code: np.ndarray, n: np.ndarray, kept: list[np.ndarray], symbol: np.ndarray, width: int) -> np.ndarray:
+    """Bits of every symbol after each context of one language."""
+    chance = [np.full((1, width), 1 / 256)]
+    for length, keys in enumerate(kept):
+        below = chance[-1][np.searchsorted(kept[length - 1], _last(keys, length - 1))] if length else chance.pop()
+        context = _last(code >> 8, length)
+        slot = np.minimum(np.searchsorted(keys, context), max(0, len(keys) - 1))
+        mine = keys[slot] == context if len(keys) else np.zeros(len(code), bool)
+        seen = np.bincount(slot[mine] * width + symbol[code[mine] & 255], n[mine], minlength=len(keys) * width)
+        seen = seen.reshape(len(keys), width)
+        total = seen.sum(1, keepdims=True)
+        kinds = (seen > 0).sum(1, keepdims=True)
+        chance.append(np.where(seen > 0, seen, kinds * below) / (total + kinds))
+    return -np.log2(np.concatenate(chance)).astype(np.float32).ravel()
 
 
 def build(counts: pd.DataFrame, settings: PpmSettings) -> PpmModel:
     """The model from counts of byte strings (``lang``, ``gram``, ``n``)."""
     order = settings.order
-    languages = sorted(counts["lang"].unique())
-    code = counts["gram"].to_numpy(np.int64)
-    n = counts["n"].to_numpy(np.int64)
-    lang = np.searchsorted(languages, counts["lang"].to_numpy(str)) if languages else np.zeros(0, np.int64)
-    used = np.unique(code & 255)
+    used = np.unique(counts["gram"].to_numpy(np.int64) & 255)
     symbol = np.zeros(256, np.int64)  # symbol 0 stands for every byte not seen in training
     symbol[used] = np.arange(1, len(used) + 1)
     width = len(used) + 1
-    most = max(1, settings.table_bytes // (4 * width * max(1, len(languages))))
-    # Contexts by length; a longer one is kept only if the next shorter one is.
-    found: list[tuple[int, int]] = [(0, 0)]
-    number = {(0, 0): 0}
+    languages, known, bits = [], [], []
+    for lang, mine in counts.groupby("lang", sort=True):
+        code, n = mine["gram"].to_numpy(np.int64), mine["n"].to_numpy(np.int64)
+        languages.append(lang)
+        known.append(_known_contexts(code, n, settings))
+        bits.append(_costs(code, n, known[-1], symbol, width))
+    # One tree holds the contexts of all languages, so that a text is walked once.
+    every = [np.unique(np.concatenate([np.zeros(0, np.int64), *(k[length] for k in known)])) for length in range(order + 1)]
+    start = np.cumsum([0, *map(len, every)])
+    child = np.full((start[-1] + 1, width), start[-1], np.int32)
+    own = np.zeros((len(languages), start[-1]), np.int32)
     for length in range(1, order + 1):
-        context, at = np.unique((code >> 8) & ((1 << 8 * length) - 1), return_inverse=True)
-        total = np.bincount(at, n, minlength=len(context))
-        shorter = (1 << 8 * (length - 1)) - 1
-        for c in context[np.argsort(-total, kind="stable")][: most - len(found)].tolist():
-            if (length - 1, c & shorter) in number:
-                number[length, c] = len(found)
-                found.append((length, c))
-    child = np.full((len(found) + 1, width), len(found), np.int32)
-    parent = np.zeros(len(found), np.int64)
-    for i, (length, c) in enumerate(found[1:], 1):
-        parent[i] = number[length - 1, c & ((1 << 8 * (length - 1)) - 1)]
-        child[parent[i], symbol[c >> 8 * (length - 1)]] = i
-    child[:, 0] = len(found)
-    chance = np.full((len(found), width, len(languages)), 1 / 256, np.float32)
-    for length in range(order + 1):
-        keys = np.array([c for size, c in found if size == length], np.int64)
-        if not len(keys):
-            continue
-        first = number[length, int(keys[0])]
-        by_key = np.argsort(keys)
-        context = (code >> 8) & ((1 << 8 * length) - 1)
-        slot = np.minimum(np.searchsorted(keys[by_key], context), len(keys) - 1)
-        known = keys[by_key][slot] == context
-        rows = by_key[slot]
-        shorter = chance[parent[first : first + len(keys)]] if length else chance[:1]
-        for k in range(len(languages)):
-            mine = known & (lang == k)
-            seen = np.bincount(rows[mine] * width + symbol[code[mine] & 255], n[mine], minlength=len(keys) * width)
-            seen = seen.reshape(len(keys), width)
-            total = seen.sum(1, keepdims=True)
-            kinds = (seen > 0).sum(1, keepdims=True)
-            below = shorter[:, :, k]
-            coded = np.where(seen > 0, seen, kinds * below) / np.maximum(total + kinds, 1)
-            chance[first : first + len(keys), :, k] = np.where(total > 0, coded, below)
-    return PpmModel(languages, symbol.astype(np.uint8), child, -np.log2(chance), order)
+        context, at = every[length], np.arange(start[length], start[length + 1])
+        parent = start[length - 1] + np.searchsorted(every[length - 1], _last(context, length - 1))
+        child[parent, symbol[context >> 8 * (length - 1)]] = at
+        for row, kept in zip(own, known, strict=True):
+            row[at] = row[parent]
+            rows = sum(map(len, kept[:length])) + np.arange(len(kept[length]))
+            row[start[length] + np.searchsorted(context, kept[length])] = rows * width
+    child[:, 0] = start[-1]
+    return PpmModel(languages, symbol.astype(np.uint8), child, own, bits, order)
 
 
 def code_lengths(texts: list[bytes], model: PpmModel) -> np.ndarray:
@@ -161,7 +175,7 @@ def code_lengths(texts: list[bytes], model: PpmModel) -> np.ndarray:
     symbols = model.symbol[data]
     none = len(model.child) - 1
     flat = model.child.ravel()
-    width = model.child.shape[1]
+    width = np.int64(model.child.shape[1])
     size = len(symbols) - model.order
     walk = np.zeros(size, np.int32)
     context = np.zeros(size, np.int32)
@@ -169,11 +183,13 @@ def code_lengths(texts: list[bytes], model: PpmModel) -> np.ndarray:
         older = symbols[model.order - back : len(symbols) - back]
         walk = flat[walk * width + older]
         context = np.where(walk == none, context, walk)
-    cost = model.bits.reshape(-1, len(model.languages))[context.astype(np.int64) * width + symbols[model.order :]]
-    total = np.zeros((size + 1, len(model.languages)))
-    np.cumsum(cost, axis=0, dtype=np.float64, out=total[1:])
     at = start - model.order
-    return total[at + length] - total[at]
+    lengths = np.zeros((len(texts), len(model.languages)))
+    total = np.zeros(size + 1)
+    for k, bits in enumerate(model.bits):
+        np.cumsum(bits[model.own[k][context] + symbols[model.order :]], dtype=np.float64, out=total[1:])
+        lengths[:, k] = total[at + length] - total[at]
+    return lengths
 
 
 def identify(docs: DataFrame, model: PpmModel, settings: PpmSettings | None = None) -> DataFrame:

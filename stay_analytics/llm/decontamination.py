@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -69,18 +69,39 @@ def split_item(text: str | None) -> tuple[str, str]:
     return " ".join(words[: len(words) // 2]), " ".join(words[len(words) // 2 :])
 
 
+@dataclass
+class WordCounts:
+    """Number of items, of their words, and of the items that hold each word."""
+
+    items: int = 0
+    words: int = 0
+    holding: Counter[bytes] = field(default_factory=Counter)
+
+    def add(self, texts: Iterable[list[bytes]]) -> WordCounts:
+        for text in texts:
+            self.items += 1
+            self.words += len(text)
+            self.holding.update(set(text))
+        return self
+
+
 class ItemIndex:
-    """Inverted index of benchmark items (``item_id``, question, answer)."""
+    """Inverted index of benchmark items (``item_id``, question, answer).
+
+    Where the items are only a part of a benchmark, ``counts`` are those of all
+    its items, so that scores do not depend on how it is divided.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str]], settings: LeakSettings):
+    def __init__(self, items: list[tuple[int, str, str]], settings: LeakSettings, counts: WordCounts | None = None):
         self.settings = settings
         self.ids = [item_id for item_id, _, _ in items]
         self.parts = [(plain_words(q), plain_words(a)) for _, q, a in items]
         self.postings: dict[bytes, Postings] = defaultdict(Postings)
         words = [q + a for q, a in self.parts]
-        mean = max(1.0, sum(map(len, words)) / max(1, len(words)))
-        holding = Counter(w for text in words for w in set(text))
-        rarity = {w: np.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in holding.items()}
+        counts = counts or WordCounts().add(words)
+        mean = max(1.0, counts.words / max(1, counts.items))
+        held = {w: counts.holding[w] for text in words for w in text}
+        rarity = {w: np.log(1 + (counts.items - n + 0.5) / (n + 0.5)) for w, n in held.items()}
         for item, text in enumerate(words):
             k = settings.k1 * (1 - settings.b + settings.b * len(text) / mean)
             weights = {w: float(rarity[w] * n * (settings.k1 + 1) / (n + k)) for w, n in Counter(text).items()}
@@ -231,12 +252,20 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings |
     columns = ["question", "answer"] if {"question", "answer"} <= set(items.columns) else ["text"]
     items = items.select("item_id", *columns)
     shards = max(1, -(-items.count() // limits.shard_items))
-    found = None
-    for shard in range(shards):
+
+    def read(shard: int) -> list[tuple[int, str, str]]:
         mine = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toPandas()
         parts = [split_item(t) for t in mine["text"]] if columns == ["text"] else zip(mine["question"], mine["answer"], strict=True)
-        index = ItemIndex([(i, *part) for i, part in zip(mine["item_id"], parts, strict=True)], limits)
-        part = _search(docs, index)
+        return [(i, *part) for i, part in zip(mine["item_id"], parts, strict=True)]
+
+    counts = None
+    if shards > 1:
+        counts = WordCounts()
+        for shard in range(shards):
+            counts.add(plain_words(question) + plain_words(answer) for _, question, answer in read(shard))
+    found = None
+    for shard in range(shards):
+        part = _search(docs, ItemIndex(read(shard), limits, counts))
         found = part if found is None else found.unionByName(part)
     return found
 

@@ -15,8 +15,9 @@ their union.  The join loses no link:
 3. In a tile, sets are ordered by size and compared only with sets of a size
    that can still match.  Each set has a bitmap in which every shingle flips one
    bit: as many shingles differ, at least, as bits do, which bounds the overlap
-   from above.  What remains is settled by intersecting the sorted sets.  Pairs
-   that are already connected need no comparison.
+   from above.  What remains is settled by intersecting the sorted sets.  For
+   components, pairs that are already connected need no comparison;
+   :func:`similar_pairs` compares them too and returns every link.
 
 Defined results for odd input: a null or empty text has no shingle and links
 with nothing; a text shorter than a shingle is one shingle; repeated ids are one
@@ -149,8 +150,8 @@ def similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
-def spanning_links(sets: list[np.ndarray], settings: JoinSettings) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all links between them do."""
+def spanning_links(sets: list[np.ndarray], settings: JoinSettings, every: bool = False) -> list[tuple[int, int]]:
+    """Links that connect the same sets as all links between them do, or with ``every`` all links."""
     order = [i for i in sorted(range(len(sets)), key=lambda i: len(sets[i])) if len(sets[i])]
     if len(order) < 2:
         return []
@@ -169,10 +170,11 @@ def spanning_links(sets: list[np.ndarray], settings: JoinSettings) -> list[tuple
             other = int(near[0])
             if similar(sets[order[other]], sets[order[at]], settings.percent):
                 links.append((order[other], order[at]))
-                group[group == group[at]] = group[other]
-                near = near[group[near] != group[at]]
-            else:
-                near = near[1:]
+                if not every:
+                    group[group == group[at]] = group[other]
+                    near = near[group[near] != group[at]]
+                    continue
+            near = near[1:]
     return links
 
 
@@ -195,21 +197,39 @@ def _tiles(docs: DataFrame, neighbourhoods: DataFrame, settings: JoinSettings) -
     )
 
 
-def similarity_links(docs: DataFrame, firsts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links (``src``, ``dst``) whose components are those of all similar pairs."""
+def similarity_links(docs: DataFrame, firsts: DataFrame, settings: JoinSettings, every: bool = False) -> DataFrame:
+    """Links (``src``, ``dst``) whose components are those of all similar pairs.
+
+    With ``every`` these are all similar pairs, some of them repeated.
+    """
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         found = list(shingle_sets(tile["text"], settings, _WordHashes()))
         ids = tile["doc_id"].to_numpy()
         links = []
         for at in tile.groupby("near", sort=False).indices.values():
-            links += [(ids[at[a]], ids[at[b]]) for a, b in spanning_links([found[i] for i in at], settings)]
+            links += [(ids[at[a]], ids[at[b]]) for a, b in spanning_links([found[i] for i in at], settings, every)]
         return pd.DataFrame(links, columns=["src", "dst"], dtype=np.int64)
 
     tiles = _tiles(docs, neighbourhoods(firsts), settings)
     return tiles.groupBy("tile", "row", "column").applyInPandas(compare, "src long, dst long")
 
 
+def similar_pairs(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
+    """All links between different texts: ``src`` and ``dst``, the smaller id first, each pair once.
+
+    Equal texts are represented by the smallest of their ids; no id links with
+    itself.  The number of links can grow with the square of a group of near
+    duplicates.
+    """
+    limits = settings or JoinSettings()
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.where(F.col("doc_id").isNotNull()).groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    firsts = first_shingles(texts, limits).checkpoint()
+    links = similarity_links(texts, firsts, limits, every=True)
+    return links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).where("src != dst").distinct()
+
+
 def near_duplicate_components(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every input row."""
     limits = settings or JoinSettings()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stay_analytics.llm import (
@@ -16,6 +16,8 @@ from stay_analytics.llm import (
     perspectives,
     pseudonyms,
     repetition,
+    secret_scan,
+    source_divergence,
     suffix_dedup,
     toxicity,
 )
@@ -96,3 +98,30 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 100 bytes that occur earlier."""
     cleaned = suffix_dedup.remove_repeated_passages(read_text_table(spark, folder, "documents"))
     return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in the words of their documents."""
+    return source_divergence.source_divergence(read_text_table(spark, folder, "documents"))
+
+
+def secrets_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Places and numbers of the credentials in every document, and how many are live or examples."""
+    scanned = secret_scan.scan_secrets(read_text_table(spark, folder, "documents"))
+    patterns = [kind for kind in secret_scan.KINDS if kind != "token"]
+
+    def number(field: str, value: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s[field] == value)).cast("long")
+
+    def places(secrets: Column) -> Column:
+        named = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", named)
+
+    return scanned.select(
+        "doc_id",
+        *(number("kind", kind).alias(f"n_{kind}") for kind in patterns),
+        F.sha2(places(F.filter("secrets", lambda s: s["kind"].isin(patterns))), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+        number("verdict", "live").alias("n_live"),
+        number("verdict", "example").alias("n_examples"),
+    )

@@ -37,11 +37,10 @@ from pyspark.sql import functions as F
 
 from stay_analytics.sources.storage import new_run_dir
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]"
-TERMS = re.compile(f"{TERM}+")
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+#: Of a text's UTF-8 bytes, letters and all beyond ASCII make up terms, A-Z in lower case.
+TERM_BYTES = bytes(b if chr(b).isalpha() and b < 128 or b > 127 else 32 for b in range(256)).lower()
 #: Pieces of a text that end between two terms, so that a very long text is not held as words at once.
-PIECES = re.compile(rf"[\s\S]{{1,1000000}}{TERM}*")
+PIECES = re.compile(rb"[^\0]{1,1000000}[^ ]*")
 
 
 @dataclass(frozen=True)
@@ -61,67 +60,61 @@ class DivergenceSettings:
 
 
 class Stripes:
-    """Term counts of some documents: by language, then by source, with document frequencies.
-
-    A stripe lists sources and their counts; the null source holds the document
-    frequency.  The stripe of the null term lists the groups that occur.
-    """
+    """Term counts of some documents: by language and source, each with document frequencies."""
 
     def __init__(self) -> None:
-        self.documents: dict[str, Counter] = defaultdict(Counter)
-        self.counts: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
+        self.counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
+        self.documents: dict[tuple[str, str], Counter] = defaultdict(Counter)
         self.terms = self.chars = 0
 
-    def add(self, lang: str, source: str, text: str) -> None:
-        seen: set[str] = set()
-        here = self.counts[lang][source]
+    def add(self, lang: str, source: str, text: bytes) -> None:
+        seen: set[bytes] = set()
+        here = self.counts[lang, source]
         before = len(here)
-        for piece in PIECES.finditer(text):
-            words = TERMS.findall(piece.group().translate(LOWER))
+        for piece in PIECES.findall(text.translate(TERM_BYTES)):
+            words = piece.split()
             here.update(words)
             seen.update(words)
-        self.documents[lang].update(seen)
+        self.documents[lang, source].update(seen)
         self.terms += len(here) - before
         self.chars += len(text)
 
-    def rows(self) -> Iterator[tuple[str, str | None, list[str | None], list[int]]]:
-        for lang, by_source in self.counts.items():
-            yield lang, None, list(by_source), [0] * len(by_source)
-            for term, documents in self.documents[lang].items():
-                found = [(source, counts[term]) for source, counts in by_source.items() if term in counts]
-                yield lang, term, [None, *(s for s, _ in found)], [documents, *(n for _, n in found)]
+    def written(self) -> Iterator[pa.RecordBatch]:
+        """Each source's part of every stripe; a null term says that the source occurs."""
+        for (lang, source), counts in self.counts.items():
+            documents = self.documents[lang, source]
+            terms = pa.array([None, *counts], pa.binary()).cast(pa.string())
+            columns = {
+                "lang": pa.repeat(lang, len(terms)),
+                "term": terms,
+                "source": pa.repeat(source, len(terms)),
+                "documents": pa.array([0, *map(documents.__getitem__, counts)], pa.int64()),
+                "n": pa.array([0, *counts.values()], pa.int64()),
+            }
+            yield from pa.table(columns).to_batches(50_000)
 
 
 def merged_stripes(docs: DataFrame, settings: DivergenceSettings) -> DataFrame:
     """One stripe for each term of a language: ``lang``, ``term``, ``documents`` and the array ``stripe``."""
-    schema = pa.schema(
-        [("lang", pa.string()), ("term", pa.string()), ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))]
-    )
-
-    def written(stripes: Stripes) -> Iterator[pa.RecordBatch]:
-        rows = list(stripes.rows())
-        for at in range(0, len(rows), 50_000):
-            columns = zip(*rows[at : at + 50_000], strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stripes = Stripes()
         for batch in batches:
-            for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text")), strict=True):
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts, strict=True):
                 stripes.add(lang, source, text)
                 if stripes.chars > settings.held_chars or stripes.terms > settings.held_terms:
-                    yield from written(stripes)
+                    yield from stripes.written()
                     stripes = Stripes()
-        yield from written(stripes)
+        yield from stripes.written()
 
     columns = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    folded = docs.select(*columns).mapInArrow(run, "lang string, term string, sources array<string>, counts array<long>")
-    entries = folded.repartition("lang", "term").select("lang", "term", F.inline(F.arrays_zip("sources", "counts")))
-    source, n = F.col("sources"), F.col("n")
-    by_source = entries.groupBy("lang", "term", "sources").agg(F.sum("counts").alias("n"))
+    parts = docs.select(*columns).mapInArrow(run, "lang string, term string, source string, documents long, n long")
+    by_source = parts.repartition("lang", "term").groupBy("lang", "term", "source").agg(
+        F.sum("documents").alias("documents"), F.sum("n").alias("n")
+    )
     return by_source.groupBy("lang", "term").agg(
-        F.max(F.when(source.isNull(), n)).alias("documents"),
-        F.collect_list(F.when(source.isNotNull(), F.struct(source.alias("source"), n.alias("n")))).alias("stripe"),
+        F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("stripe")
     )
 
 

@@ -99,6 +99,11 @@ def utc_date(ts: Column | str) -> Column:
 event_date = utc_date
 
 
+def trimmed(text: Column | str) -> Column:
+    """The text without outer white space of any kind, no-break spaces included."""
+    return F.regexp_replace(_col(text), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+
+
 def hour_start(ts: Column | str) -> Column:
     """Start of the UTC hour that contains the instant."""
     return F.timestamp_micros(

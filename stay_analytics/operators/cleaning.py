@@ -9,6 +9,7 @@ one task.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,21 +42,29 @@ def decode_payload(df: DataFrame, keep: tuple[str, ...] = ("event_seq", "arrival
     return df.select(*keep, payload_text("payload").alias("healthcare_event_payload"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object and nothing else; never NULL.
+# Name of a field that no message can contain, as every process draws its own.
+_CLOSING = f"closing_{uuid.uuid4().hex}"
+_READ_SCHEMA = T.ArrayType(T.StructType([*schemas.PAYLOAD_SCHEMA.fields, T.StructField(_CLOSING, T.BooleanType())]))
 
-    Spark's JSON functions ignore what follows the first value.  Inside another
-    object, any such rest spoils the syntax or changes the outer keys.
+
+def read_json(text: Column) -> Column:
+    """The text and a closing object, read as one JSON array; see :func:`is_whole_object`.
+
+    Spark's JSON functions ignore what follows the first value.  Inside an array
+    any such rest spoils the syntax, adds an element or hides the closing object.
     """
-    outer = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(',"end":true}')))
-    starts = F.ltrim(text).startswith("{") | text.rlike(r"^\s+\{")
-    return F.coalesce(starts & (outer == F.array(F.lit("v"), F.lit("end"))), F.lit(False))
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_CLOSING}":true}}]'))
+    return F.from_json(closed, _READ_SCHEMA, JSON_OPTIONS)
 
 
-def has_valid_bytes(payload: Column | str) -> Column:
-    """True when a payload is valid UTF-8 as it was sent."""
-    c = F.col(payload) if isinstance(payload, str) else payload
-    return F.is_valid_utf8(c.cast(T.StringType()))
+def is_whole_object(text: Column, read: Column) -> Column:
+    """True when the text, read by :func:`read_json`, is one JSON object and nothing else; never NULL.
+
+    U+FFFD stands for bytes that were not UTF-8; a text with it is no valid JSON.
+    """
+    closed = (F.size(read) == 2) & F.get(read, F.lit(1)).getField(_CLOSING)
+    starts = F.ltrim(text).startswith("{") | text.rlike(r"^\s+\{")
+    return F.coalesce(starts & closed & ~text.contains("\ufffd"), F.lit(False))
 
 
 def unreadable_reason(payload: Column | str = "payload") -> Column:
@@ -65,7 +74,7 @@ def unreadable_reason(payload: Column | str = "payload") -> Column:
     ``not_json_object`` for anything else that is not one JSON object.
     """
     text = payload_text(payload)
-    return reason_of(text, is_json_object(text) & has_valid_bytes(payload))
+    return reason_of(text, is_whole_object(text, read_json(text)))
 
 
 def reason_of(text: Column, is_object: Column) -> Column:
@@ -91,19 +100,17 @@ def parse_fields(
     object gives eight NULLs.  ``extra`` adds columns computed from the
     payload text, available as ``_text``.
 
-    The JSON is parsed once per row into a struct in a first projection and
-    the fields are read from it in a second, so neither the parse nor the
-    object test ``_obj`` is repeated for every field.
+    The JSON is parsed once per row in a projection of its own and the fields
+    are read from the result in a later one, so neither the parse nor the object
+    test ``_obj`` is repeated for every field.
     """
     keep = list(keep)
-    first = df.select(
-        *keep,
-        text.alias("_text"),
-    ).select(
+    read = df.select(*keep, text.alias("_text")).select("*", read_json(F.col("_text")).alias("_read"))
+    first = read.select(
         *keep,
         "_text",
-        is_json_object(F.col("_text")).alias("_obj"),
-        F.from_json(F.col("_text"), schemas.PAYLOAD_SCHEMA, JSON_OPTIONS).alias("_s"),
+        is_whole_object(F.col("_text"), F.col("_read")).alias("_obj"),
+        F.get("_read", F.lit(0)).alias("_s"),
     )
     fields = []
     for f in schemas.PAYLOAD_SCHEMA.fields:
@@ -125,8 +132,7 @@ def parse_payload(
     Reads the binary ``payload`` column, or ``text_col`` when the payload has
     already been decoded (as in bronze).
     """
-    text = F.col(text_col) if text_col else F.when(has_valid_bytes("payload"), payload_text("payload"))
-    return parse_fields(df, text, keep)
+    return parse_fields(df, F.col(text_col) if text_col else payload_text("payload"), keep)
 
 
 def repaired_age(age: Column | str = "age", key: Column | str = "patient_id") -> Column:
@@ -186,13 +192,13 @@ def align_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select("*", *missing) if missing else df
 
 
-def ward_field(text: Column) -> Column:
+def ward_field(text: Column, is_object: Column) -> Column:
     """The payload's ward field when it is a JSON string, else NULL.
 
     Numbers, objects, JSON null, absent fields and unreadable payloads give
     NULL.  The payload is read as a variant so the field's JSON type is known.
     """
-    v = F.when(is_json_object(text), F.try_parse_json(text))
+    v = F.when(is_object, F.try_parse_json(text))
     ward = F.try_variant_get(v, "$.ward", "variant")
     return F.when(
         F.schema_of_variant(ward) == F.lit("STRING"),

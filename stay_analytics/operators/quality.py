@@ -13,6 +13,7 @@ from stay_analytics.functions.columns import (
     as_timestamp,
     exact_hours_between,
     record_hash,
+    trimmed,
     utc_date,
 )
 from stay_analytics.operators.cleaning import (
@@ -179,15 +180,10 @@ def data_quality_daily(messages: DataFrame, as_of: _dt.datetime | Column) -> Dat
     )
 
 
-# White space removed around department names before folding: the Unicode
-# White_Space property, which includes the no-break space.
-_EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
-
-
 def folded_department(department: Column | str) -> Column:
     """A department name without surrounding white space, lower-cased."""
     c = F.col(department) if isinstance(department, str) else department
-    return F.lower(F.regexp_replace(c, _EDGE_SPACE, ""))
+    return F.lower(trimmed(c))
 
 
 def department_spelling_variants(silver: DataFrame) -> DataFrame:

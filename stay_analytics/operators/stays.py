@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from stay_analytics.functions.columns import as_timestamp, exact_hours_between, utc_date
 from stay_analytics.operators.cleaning import clean_messages, distinct_messages
+from stay_analytics.operators.modelling import latest_per_key
 from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -34,6 +35,10 @@ READMISSION_HOURS = 720
 # the other ends.
 SUCCESSION_HOURS = 24
 
+# A stay starting at most this many hours after a patient's earlier ones ended
+# belongs to the same episode of care.
+EPISODE_GAP_HOURS = 24
+
 
 def stays_from_messages(messages: DataFrame, as_of: _dt.datetime | Column) -> DataFrame:
     """Cleaned stays, one per distinct message id (exact copies count once)."""
@@ -325,6 +330,33 @@ def census_by_hospital_department(latest: DataFrame, as_of: _dt.datetime | Colum
     )
 
 
+def with_runs(scanned: DataFrame, keys: list[str], start: str, reach: str) -> DataFrame:
+    """Adds ``_before`` and ``_run`` to rows that :func:`with_scan_ranges` cut by ``keys``, ``start`` and ``event_seq``.
+
+    ``_before`` is the greatest ``reach`` of all earlier rows of the key.  A row
+    that starts after it opens a run, all others continue the latest one.  ``_run``
+    is the ``start`` and ``event_seq`` of the run's first row.
+    """
+    ranges = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "_b").orderBy(start, "event_seq")
+    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def carried(df: DataFrame, value: str, name: str) -> DataFrame:
+        greatest = df.groupBy(*keys, "_b").agg(F.max(value).alias("_greatest"))
+        carry = greatest.select(*keys, "_b", F.max("_greatest").over(ranges).alias(name))
+        return df.join(carry, [*keys, "_b"])
+
+    before = F.greatest(F.max(reach).over(earlier), F.col("_reached"))
+    opens = F.col("_before").isNull() | (F.col(start) > F.col("_before"))
+    opened = carried(scanned, reach, "_reached").withColumn("_before", before).withColumn(
+        "_opened", F.when(opens, F.struct(start, "event_seq"))
+    )
+    return carried(opened, "_opened", "_opened_before").withColumn(
+        "_run", F.coalesce(F.max("_opened").over(so_far), F.col("_opened_before"))
+    ).drop("_reached", "_opened", "_opened_before")
+
+
 def bed_clusters(
     stays: DataFrame,
     succession_hours: float = SUCCESSION_HOURS,
@@ -354,34 +386,117 @@ def bed_clusters(
             F.lit(OPEN_END_MICROS),
         ).alias("_reach"),
     )
-    s = with_scan_ranges(s, beds, ["_t", "event_seq"], ranges)
-
-    by_bucket = Window.partitionBy(*beds).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1
+    scanned = with_scan_ranges(s, beds, ["_t", "event_seq"], ranges)
+    return with_runs(scanned, beds, "_t", "_reach").select(
+        *beds, "patient_id", "event_seq", F.col("_run").alias("cluster")
     )
-    reach_carry = s.groupBy(*beds, "_b").agg(F.max("_reach").alias("_m")).withColumn(
-        "_reach_carry", F.max("_m").over(by_bucket)
-    ).select(*beds, "_b", "_reach_carry")
-    inside = Window.partitionBy(*beds, "_b").orderBy("_t", "event_seq")
-    prior = inside.rowsBetween(Window.unboundedPreceding, -1)
-    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = s.join(reach_carry, [*beds, "_b"]).withColumn(
-        "_prev_reach", F.greatest(F.max("_reach").over(prior), F.col("_reach_carry"))
-    ).withColumn(
-        "_start",
-        F.when(
-            F.col("_prev_reach").isNull() | (F.col("_t") > F.col("_prev_reach")),
-            F.struct(F.col("_t"), F.col("event_seq")),
-        ),
-    )
-    start_carry = flagged.groupBy(*beds, "_b").agg(F.max("_start").alias("_ms")).withColumn(
-        "_start_carry", F.max("_ms").over(by_bucket)
-    ).select(*beds, "_b", "_start_carry")
-    return flagged.join(start_carry, [*beds, "_b"]).select(
-        *beds,
+
+
+def may_hold_bed(stays: DataFrame, as_of: _dt.datetime | Column) -> DataFrame:
+    """The stays that :func:`bed_board` needs at ``as_of`` or at any later time.
+
+    These are, of each bed, the stays that end later, the latest without an end,
+    which hides all earlier ones of that kind, and the latest of all.
+    """
+    beds = ("hospital_id", "bed_id")
+    endless = latest_per_key(stays.where(F.col("discharge_time").isNull()), beds)
+    later = stays.where(F.col("discharge_time") > as_timestamp(as_of))
+    return latest_per_key(stays, beds).unionByName(endless).unionByName(later).distinct()
+
+
+def bed_board(stays: DataFrame, as_of: _dt.datetime | Column) -> DataFrame:
+    """Each bed that a stay names, with the stay that holds it at ``as_of``.
+
+    Of several, the one with the latest admission counts, then the highest
+    ``event_seq``.  A free bed has NULL in the columns of the stay.
+    """
+    at = as_timestamp(as_of)
+    details = ["admission_time", "event_seq", "patient_id", "department", "discharge_time"]
+    holds = (F.col("admission_time") <= at) & (F.col("discharge_time").isNull() | (F.col("discharge_time") > at))
+    known = stays.where(F.col("hospital_id").isNotNull() & F.col("bed_id").isNotNull())
+    board = known.groupBy("hospital_id", "bed_id").agg(F.max(F.when(holds, F.struct(*details))).alias("by"))
+    shown = ["event_seq", "patient_id", "department", "admission_time", "discharge_time"]
+    return board.select("hospital_id", "bed_id", F.col("by").isNotNull().alias("is_taken"), *[F.col(f"by.{c}") for c in shown])
+
+
+def episode_stays(stays: DataFrame, gap_hours: float = EPISODE_GAP_HOURS, ranges: int | None = None) -> DataFrame:
+    """Each patient's stays with their episode of care, ``_run``, and the stay before, ``_prev``.
+
+    A stay continues the episode when it starts at most ``gap_hours`` after the
+    latest end of all earlier stays of the patient.  A stay without a discharge,
+    or with one before its admission, ends at its admission.
+    """
+    ends = F.greatest("discharge_time", "admission_time")
+    s = stays.where(F.col("patient_id").isNotNull()).select(
         "patient_id",
         "event_seq",
-        F.coalesce(F.max("_start").over(upto), F.col("_start_carry")).alias("cluster"),
+        "admission_time",
+        ends.alias("_end"),
+        "hospital_id",
+        "department",
+        F.unix_micros("admission_time").alias("_t"),
+        (F.unix_micros(ends) + F.lit(int(gap_hours * MICROS_PER_HOUR))).alias("_reach"),
+    )
+    scanned = with_previous(s, ["patient_id"], ["_t", "event_seq"], ["hospital_id", "department"], ranges)
+    return with_runs(scanned, ["patient_id"], "_t", "_reach")
+
+
+def care_episodes(stays: DataFrame, gap_hours: float = EPISODE_GAP_HOURS, ranges: int | None = None) -> DataFrame:
+    """Adjoining stays of a patient as one episode of care, with its length and transfers.
+
+    A transfer is a stay, the episode's first excepted, in another hospital or
+    department than the stay just before; NULL equals NULL.
+    """
+    same = F.col("hospital_id").eqNullSafe(F.col("_prev.hospital_id")) & F.col("department").eqNullSafe(F.col("_prev.department"))
+    first = (F.col("_run._t") == F.col("_t")) & (F.col("_run.event_seq") == F.col("event_seq"))
+    return episode_stays(stays, gap_hours, ranges).groupBy("patient_id", "_run").agg(
+        F.min("admission_time").alias("episode_start"),
+        F.max("_end").alias("episode_end"),
+        F.count("*").alias("stays"),
+        F.count(F.when(~first & ~same, 1)).alias("transfers"),
+    ).drop("_run")
+
+
+def bed_utilisation(
+    stays: DataFrame,
+    first_day: _dt.date,
+    last_day: _dt.date,
+    hospitals: int,
+    beds: int,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Bed-hours in use per hospital and UTC day, and their share of the hospital's capacity.
+
+    Hospitals and their beds are numbered from 1; other stays don't count.  Of
+    stays that overlap on a bed, each adds only the time after the latest end of
+    all earlier ones, so no hour of a bed counts twice.
+    """
+    micros_per_day = 24 * MICROS_PER_HOUR
+    start = (first_day - _dt.date(1970, 1, 1)).days
+    end = (last_day - _dt.date(1970, 1, 1)).days + 1
+    keys = ["hospital_id", "bed_id"]
+    known = F.col("hospital_id").between(1, hospitals) & F.col("bed_id").between(1, beds)
+    held = occupying(stays).where(known).select(
+        *keys,
+        "event_seq",
+        F.greatest(F.unix_micros("admission_time"), F.lit(start * micros_per_day)).alias("_t"),
+        F.least(F.unix_micros("discharge_time"), F.lit(end * micros_per_day)).alias("_end"),
+    ).where("_t < _end")
+    scanned = with_runs(with_scan_ranges(held, keys, ["_t", "event_seq"], ranges), keys, "_t", "_end")
+    added = scanned.select("hospital_id", F.greatest("_t", "_before").alias("_t"), "_end").where("_t < _end")
+    day = F.lit(micros_per_day)
+    days = F.sequence(F.floor(F.col("_t") / day), F.floor((F.col("_end") - 1) / day))
+    by_day = added.withColumn("_day", F.explode(days)).groupBy("hospital_id", "_day").agg(
+        F.sum(F.least("_end", (F.col("_day") + 1) * day) - F.greatest("_t", F.col("_day") * day)).alias("_used")
+    )
+    numbers = stays.sparkSession.range(1, hospitals + 1).select(F.col("id").cast("int").alias("hospital_id"))
+    grid = numbers.select("hospital_id", F.explode(F.expr(f"sequence({start}L, {end - 1}L)")).alias("_day"))
+    hours = F.coalesce("_used", F.lit(0)) / F.lit(float(MICROS_PER_HOUR))
+    return grid.join(by_day, ["hospital_id", "_day"], "left").select(
+        "hospital_id",
+        F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),
+        hours.alias("occupied_bed_hours"),
+        (hours * 100 / (beds * 24)).alias("utilisation_percent"),
     )
 
 

@@ -13,13 +13,14 @@ message span, so results are repeatable; production runs pass their own.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stay_analytics import schemas
 from stay_analytics.functions.columns import as_timestamp
-from stay_analytics.operators import cleaning, kpis, modelling, quality, stays
+from stay_analytics.operators import cleaning, kpis, modelling, quality, release, standards, stays
 from stay_analytics.plans import gold
 from stay_analytics.sources.storage import (
     create_table_if_absent,
@@ -36,6 +37,9 @@ AS_OF = schemas.AS_OF_DEFAULT
 CENSUS_START = _dt.datetime(2025, 3, 1, 0, 0, tzinfo=_dt.timezone.utc)
 CENSUS_END = _dt.datetime(2025, 3, 29, 23, 0, tzinfo=_dt.timezone.utc)
 
+# Capacity of the hospital group.
+HOSPITALS, BEDS_PER_HOSPITAL = 7, 500
+
 # Moment of the point-in-time patient lookup.
 LOOKUP_AT = _dt.datetime(2025, 2, 1, 0, 0, tzinfo=_dt.timezone.utc)
 
@@ -81,6 +85,26 @@ def silver_with_dedup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def standardise_silver(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Silver without repeats, in one spelling, and without messages that can't be read.
+
+    Writes the tables ``silver`` and ``quarantine`` under ``target`` (a fresh run
+    folder by default) and returns the silver one.  The quarantine has the text
+    and the reason of every distinct unreadable message; bronze keeps them too.
+    """
+    target = target or new_run_dir(spark, "standard-silver")
+    ensure_checkpoint_dir(spark)
+    deliveries = cleaning.first_delivery_per_payload(_messages(spark, root))
+    reason = cleaning.reason_of(F.col("_text"), F.col("_obj"))
+    extra = {"reason": reason, "payload_text": F.when(reason.isNotNull(), F.col("_text"))}
+    parsed = cleaning.parse_fields(deliveries, cleaning.payload_text(), ("event_seq", "arrival_ts"), extra).checkpoint()
+    unreadable = parsed.where(F.col("reason").isNotNull())
+    overwrite_table(unreadable.select("event_seq", "arrival_ts", "reason", "payload_text"), f"{target}/quarantine")
+    silver = cleaning.repair(parsed.where(F.col("reason").isNull()), AS_OF)
+    overwrite_table(standards.standardise(silver), f"{target}/silver")
+    return read_table(spark, f"{target}/silver")
+
+
 def replay_silver_as_messages(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows turned back into JSON messages for replay or backfill."""
     return cleaning.encode_payload(_silver(spark, root))
@@ -272,6 +296,14 @@ def stay_report_wide(spark: SparkSession, root: str) -> DataFrame:
     return kpis.stay_report_wide(_full_star(spark, root))
 
 
+def deidentified_stay_extract(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Stays for researchers: coded patients, coarse values, no small groups.
+
+    Codes repeat only with the same ``secret``; without one, a new secret is drawn.
+    """
+    return release.deidentified_stays(stay_report_wide(spark, root), secret or secrets.token_hex(32))
+
+
 def bed_occupancy_by_hospital(spark: SparkSession, root: str) -> DataFrame:
     """Occupancy share and beds in use per hospital and department."""
     return kpis.bed_occupancy_by_hospital(_full_star(spark, root))
@@ -379,6 +411,17 @@ def bed_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return stays.bed_conflicts(_stays(spark, root))
 
 
+def care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Adjoining stays of each patient as one episode of care."""
+    return stays.care_episodes(silver_with_dedup(spark, root))
+
+
+def bed_utilisation_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each hospital's bed-hours in use per day of the census span."""
+    days = CENSUS_START.date(), CENSUS_END.date()
+    return stays.bed_utilisation(_stays(spark, root), *days, hospitals=HOSPITALS, beds=BEDS_PER_HOSPITAL)
+
+
 def hourly_census_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Patients in each hospital at the start of every hour of the span."""
     return stays.hourly_census(_stays(spark, root), CENSUS_START, CENSUS_END)

@@ -540,7 +540,78 @@ SELECT hosp.hospital_id, h.hour_start,
      AND (s.discharge_time IS NULL OR s.discharge_time > s.admission_time)) AS census
 FROM hosp, h"""
 
+_NAMES = "map {'emergency': 'Emergency', 'surgery': 'Surgery', 'icu': 'ICU', 'pediatrics': 'Pediatrics', 'maternity': 'Maternity', 'oncology': 'Oncology', 'cardiology': 'Cardiology'}"
+
+
+def _folded(column: str) -> str:
+    return f"lower(regexp_replace({column}, '^{_WS}+|{_WS}+$', '', 'g'))"
+
+
+STANDARDISE_SILVER_SQL = f"""
+WITH {CLEAN_CTE},
+kept AS (
+  SELECT DISTINCT clean.* FROM clean JOIN read USING (event_seq)
+  WHERE is_obj AND event_seq IN (SELECT min(event_seq) FROM admission_messages GROUP BY payload)
+),
+valid AS (
+  SELECT *, CASE WHEN {_folded('gender')} IN ('male', 'm') THEN 'Male' WHEN {_folded('gender')} IN ('female', 'f') THEN 'Female' END AS g,
+    CASE WHEN age BETWEEN 1 AND 100 THEN age END AS a, {_NAMES}[{_folded('department')}] AS d,
+    CASE WHEN bed_id BETWEEN 1 AND 500 THEN bed_id END AS b, CASE WHEN hospital_id BETWEEN 1 AND 7 THEN hospital_id END AS h
+  FROM kept
+)
+SELECT event_seq, {_folded('patient_id')} AS patient_id, g AS gender, a AS age, d AS department, admission_time, discharge_time,
+  b AS bed_id, h AS hospital_id,
+  list_filter([CASE WHEN gender IS NOT NULL AND g IS NULL THEN 'gender' END, CASE WHEN age IS NOT NULL AND a IS NULL THEN 'age' END,
+    CASE WHEN department IS NOT NULL AND d IS NULL THEN 'department' END, CASE WHEN bed_id IS NOT NULL AND b IS NULL THEN 'bed_id' END,
+    CASE WHEN hospital_id IS NOT NULL AND h IS NULL THEN 'hospital_id' END], lambda x: x IS NOT NULL) AS rejected
+FROM valid"""
+
+CARE_EPISODES_SQL = f"""
+WITH {CLEAN_CTE},
+s AS (
+  SELECT DISTINCT *, greatest(admission_time, coalesce(discharge_time, admission_time)) AS ended FROM clean
+  WHERE patient_id IS NOT NULL AND event_seq IN (SELECT min(event_seq) FROM admission_messages GROUP BY payload)
+),
+w AS (
+  SELECT *, max(ended) OVER (p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+    lag(hospital_id) OVER p IS DISTINCT FROM hospital_id OR lag(department) OVER p IS DISTINCT FROM department AS moved
+  FROM s WINDOW p AS (PARTITION BY patient_id ORDER BY admission_time, event_seq)
+),
+e AS (
+  SELECT *, coalesce(admission_time > before + INTERVAL 24 HOUR, true) AS opens,
+    sum(coalesce(admission_time > before + INTERVAL 24 HOUR, true)::INT) OVER (PARTITION BY patient_id ORDER BY admission_time, event_seq) AS n
+  FROM w
+)
+SELECT patient_id, min(admission_time) AS episode_start, max(ended) AS episode_end, count(*) AS stays,
+  count(*) FILTER (WHERE moved AND NOT opens) AS transfers
+FROM e GROUP BY patient_id, n"""
+
+# Minutes would be too coarse, so each bed's day is cut at every start and end that it has.
+BED_UTILISATION_DAILY_SQL = f"""
+WITH {CLEAN_CTE},
+s AS (
+  SELECT hospital_id, bed_id, epoch_us(admission_time) AS a, coalesce(epoch_us(discharge_time), 9223372036854775807) AS z FROM stays
+  WHERE hospital_id BETWEEN 1 AND 7 AND bed_id BETWEEN 1 AND 500 AND coalesce(discharge_time > admission_time, true)
+),
+days AS (SELECT epoch_us(d) AS day_a, epoch_us(d) + 86400000000 AS day_z FROM range(TIMESTAMP '2025-03-01', TIMESTAMP '2025-03-30', INTERVAL 1 DAY) r(d)),
+cuts AS (
+  SELECT DISTINCT hospital_id, bed_id, day_a, day_z, t
+  FROM (SELECT hospital_id, bed_id, unnest([a, z]) AS edge FROM s) JOIN days ON true, unnest([day_a, day_z, least(greatest(edge, day_a), day_z)]) u(t)
+),
+pieces AS (SELECT *, lead(t) OVER (PARTITION BY hospital_id, bed_id, day_a ORDER BY t) AS next FROM cuts),
+used AS (
+  SELECT hospital_id, day_a, sum(next - t) AS us FROM pieces p
+  WHERE next > t AND EXISTS (SELECT 1 FROM s WHERE s.hospital_id = p.hospital_id AND s.bed_id = p.bed_id AND s.a <= p.t AND s.z > p.t)
+  GROUP BY 1, 2
+)
+SELECT CAST(h AS INTEGER) AS hospital_id, CAST(make_timestamp(days.day_a) AS DATE) AS day, coalesce(us, 0) / 3600000000.0 AS occupied_bed_hours,
+  100 * coalesce(us, 0) / 3600000000.0 / 12000 AS utilisation_percent
+FROM range(1, 8) r(h) JOIN days ON true LEFT JOIN used ON used.hospital_id = h AND used.day_a = days.day_a"""
+
 ORACLE_SQL = {
+    "standardise_silver": STANDARDISE_SILVER_SQL,
+    "care_episodes": CARE_EPISODES_SQL,
+    "bed_utilisation_daily": BED_UTILISATION_DAILY_SQL,
     "parse_admission_payloads": PARSE_ADMISSION_PAYLOADS_SQL,
     "clean_admissions_batch": CLEAN_ADMISSIONS_BATCH_SQL,
     "dedup_admissions_batch": DEDUP_ADMISSIONS_BATCH_SQL,

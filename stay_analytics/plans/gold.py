@@ -290,18 +290,20 @@ def upsert_stay_facts(
     incoming admissions (one per patient, the latest) become facts against
     the current dimensions, one for each current version.  A patient's stored
     facts are replaced only when the incoming admission is as late as the
-    latest of them.  Facts whose key resolves to no patient
-    are kept as they are.  Returns the stored fact columns.
+    latest of them.  Facts whose key resolves to no patient are kept as they
+    are, unless the same admission comes in again.  Merging the same admissions
+    twice changes nothing.  Returns the stored fact columns.
     """
     at = as_timestamp(as_of)
     owners = patients.select(
         F.col("surrogate_key").alias("patient_sk"), F.col("patient_id").alias("_owner")
     )
     old = facts.join(owners, "patient_sk", "left")
-    unowned = old.where(F.col("_owner").isNull()).select(*schemas.FACT_COLUMNS)
     new = modelling.build_stay_facts(
         modelling.latest_admissions(incoming), patients, departments, at
     )
+    again = new.select("fact_record_id")
+    unowned = old.where(F.col("_owner").isNull()).join(again, "fact_record_id", "left_anti").select(*schemas.FACT_COLUMNS)
     owned = old.where(F.col("_owner").isNotNull())
     stored = owned.groupBy("_owner").agg(F.max("admission_time").alias("_stored"))
     arrived = new.groupBy(F.col("patient_id").alias("_owner")).agg(F.max("admission_time").alias("_arrived"))

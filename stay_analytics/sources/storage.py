@@ -42,9 +42,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, bool]]:
+def _versions(spark: SparkSession, path: str, folder: str = VERSIONS_DIR) -> list[tuple[int, bool]]:
     """(version number, committed) for every version folder of a table."""
-    base = path.rstrip("/") + "/" + VERSIONS_DIR
+    base = path.rstrip("/") + "/" + folder
     fs, p = _jvm_path(spark, base)
     if not fs.exists(p):
         return []

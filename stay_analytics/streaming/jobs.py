@@ -25,11 +25,11 @@ from stay_analytics import schemas
 from stay_analytics.functions.columns import hours_between
 from stay_analytics.operators import cleaning, kpis, modelling, quality, stays
 from stay_analytics.plans import gold
+from stay_analytics.sources.parts import PartTable
 from stay_analytics.sources.storage import (
     new_run_dir,
     overwrite_table,
     read_table,
-    table_exists,
     upsert_table,
 )
 from stay_analytics.sources.streams import (
@@ -102,7 +102,7 @@ def start_clean(
     """
     bronze = read_bronze_stream(spark, bronze_path)
     text = F.col("healthcare_event_payload")
-    extra = {"ward": cleaning.ward_field(F.col("_text"))} if with_ward else None
+    extra = {"ward": cleaning.ward_field(F.col("_text"), F.col("_obj"))} if with_ward else None
     silver = cleaning.repair(cleaning.parse_fields(bronze, text, ("event_seq",), extra), as_of)
     return append_stream(
         silver,
@@ -125,10 +125,15 @@ def start_dedup(
 
     The watermark follows arrival time, never admission time, so copy state
     is kept only for ``delay`` behind the latest arrival; rows arriving
-    later than that may be dropped.
+    later than that may be dropped.  The state holds a digest of each payload;
+    NULL payloads are copies of each other, but not of an empty one.
     """
-    deduped = messages.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(
-        ["payload"]
+    digest = F.unhex(F.sha2("payload", 256))
+    deduped = (
+        messages.withColumn("_digest", digest)
+        .withWatermark("arrival_ts", delay)
+        .dropDuplicatesWithinWatermark(["_digest"])
+        .drop("_digest")
     )
     return append_stream(
         deduped, out_path, checkpoint, available_now=available_now, processing_time=processing_time
@@ -238,28 +243,69 @@ def start_latest_admissions(
     """Keep each patient's latest admission current by merging every micro-batch.
 
     The merge takes, per patient, the later of the stored and the new rows
-    (a pre-aggregated maximum), so replaying a micro-batch changes nothing.
-    With ``census_path`` the inpatient census of the latest rows is written
-    after each merge: a patient moved by a newer admission leaves the old
-    group and enters the new one.  The census is taken at ``as_of`` or,
-    without it, at the processing time.
+    (a pre-aggregated maximum), so replaying a micro-batch changes nothing.  It
+    rewrites only the parts of the table that have patients of the micro-batch;
+    :func:`read_latest_admissions` reads the table.  With ``census_path`` the
+    inpatient census of the latest rows is written after each merge: a patient
+    moved by a newer admission leaves the old group and enters the new one.  The
+    census is taken at ``as_of`` or, without it, at the processing time.
     """
+    latest = _latest_table(silver.sparkSession, latest_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*schemas.SILVER_COLUMNS)
-        if table_exists(spark, latest_path):
-            rows = read_table(spark, latest_path, schemas.SILVER_SCHEMA).unionByName(rows)
-        overwrite_table(modelling.latest_admissions(rows), latest_path)
+        latest.merge(batch, modelling.latest_admissions)
         if census_path is not None:
-            latest = read_table(spark, latest_path, schemas.SILVER_SCHEMA)
             at = as_of or _dt.datetime.now(_dt.timezone.utc)
-            overwrite_table(stays.census_by_hospital_department(latest, at), census_path)
+            overwrite_table(stays.census_by_hospital_department(latest.read(), at), census_path)
 
     writer = silver.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now, processing_time).start()
 
 
+def _latest_table(spark: SparkSession, path: str) -> PartTable:
+    return PartTable(spark, path, schemas.SILVER_SCHEMA, ["patient_id"])
+
+
+def read_latest_admissions(spark: SparkSession, path: str) -> DataFrame:
+    """Each patient's latest admission, as :func:`start_latest_admissions` keeps it."""
+    return _latest_table(spark, path).read()
+
+
+def start_bed_board(
+    silver: DataFrame,
+    board_path: str,
+    checkpoint: str,
+    as_of: _dt.datetime | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep what is needed to say who lies in which bed, now or later.
+
+    Each micro-batch is merged into a table of the stays that can still hold their
+    bed.  When the latest of them ends, the bed falls back to one before it.  Stays
+    that ended by ``as_of``, or by the processing time, are dropped, except for the
+    latest of each bed.  :func:`read_bed_board` gives the board.
+    """
+    table = _board_table(silver.sparkSession, board_path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        at = as_of or _dt.datetime.now(_dt.timezone.utc)
+        on_bed = batch.where(F.col("hospital_id").isNotNull() & F.col("bed_id").isNotNull())
+        table.merge(on_bed, lambda rows: stays.may_hold_bed(rows, at))
+
+    writer = silver.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def _board_table(spark: SparkSession, path: str) -> PartTable:
+    return PartTable(spark, path, schemas.SILVER_SCHEMA, ["hospital_id", "bed_id"], parts=16)
+
+
+def read_bed_board(spark: SparkSession, board_path: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Every bed at ``as_of`` (by default now): free or taken, by whom, since when and until when."""
+    return stays.bed_board(_board_table(spark, board_path).read(), as_of or _dt.datetime.now(_dt.timezone.utc))
+
+
 def start_overstay_alerts(
     silver: DataFrame,
     alerts_path: str,
@@ -366,7 +412,7 @@ def evolve_silver_schema(spark: SparkSession, root: str) -> DataFrame:
     parsed = cleaning.parse_fields(
         messages,
         cleaning.payload_text("payload"),
-        extra={"ward": cleaning.ward_field(F.col("_text"))},
+        extra={"ward": cleaning.ward_field(F.col("_text"), F.col("_obj"))},
     )
     silver = cleaning.repair(parsed, AS_OF)
     silver.where(F.col("ward").isNull()).drop("ward").write.mode("append").parquet(path)
@@ -408,7 +454,15 @@ def upsert_latest_admissions_stream(spark: SparkSession, root: str) -> DataFrame
             read_silver_stream(spark, silver), latest, f"{run_dir}/_checkpoints/latest"
         )
     )
-    return read_table(spark, latest, schemas.SILVER_SCHEMA)
+    return read_latest_admissions(spark, latest)
+
+
+def bed_board_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Board of every bed, kept current from the cleaned stream."""
+    run_dir = new_run_dir(spark, "bed-board")
+    silver = read_silver_stream(spark, _land_and_clean(spark, root, run_dir))
+    _await(start_bed_board(silver, f"{run_dir}/board", f"{run_dir}/_checkpoints/board", AS_OF))
+    return read_bed_board(spark, f"{run_dir}/board", AS_OF)
 
 
 def live_census_stream(spark: SparkSession, root: str) -> DataFrame:

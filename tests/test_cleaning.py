@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from stay_analytics import schemas
 from stay_analytics.functions import columns
 from stay_analytics.functions.columns import as_timestamp
-from stay_analytics.operators import cleaning, modelling, quality
+from stay_analytics.operators import cleaning, modelling, quality, standards
 
 UTC = _dt.timezone.utc
 AS_OF = _dt.datetime(2024, 1, 29, 12, tzinfo=UTC)
@@ -274,3 +274,34 @@ def test_time_with_a_final_newline_is_not_a_time(spark):
 def test_null_and_its_text_have_different_keys(spark):
     rows = spark.createDataFrame([(None,), ("<null>",), ("-",)], "d string")
     assert rows.select(columns.surrogate_key("d").alias("k")).distinct().count() == 3
+
+
+def test_standard_values_stay_as_they_are(spark):
+    """The values are made up for this test."""
+    rows = [
+        (1, " ABC ", "m", 0, " icu ", None, None, 500, 7),
+        (2, None, " FEMALE", 100, "Icus", None, None, 501, 0),
+        (3, "", "x", 101, "", None, None, 0, 8),
+        (3, None, None, None, None, None, None, None, None),
+    ]
+    once = standards.standardise(spark.createDataFrame(rows, schemas.SILVER_SCHEMA))
+    got = [(r.patient_id, r.gender, r.age, r.department, r.bed_id, r.hospital_id, r.rejected) for r in once.collect()]
+    assert got == [
+        ("abc", "Male", None, "ICU", 500, 7, ["age"]),
+        (None, "Female", 100, None, None, None, ["department", "bed_id", "hospital_id"]),
+        ("", None, None, None, None, None, ["gender", "age", "department", "bed_id", "hospital_id"]),
+        (None, None, None, None, None, None, []),
+    ]
+    twice = standards.standardise(once)
+    assert twice.drop("rejected").collect() == once.drop("rejected").collect()
+    assert all(r.rejected == [] for r in twice.collect())
+
+
+def test_a_rest_that_closes_the_object_is_no_json(spark):
+    """Payloads corrupted on purpose for this test."""
+    broken = [b'{"age":1},"end":true} junk', b'{"age":1}] junk', b'{"age":1},{"age":2}', b'{"age":1}\xff', "{'age':1}".encode()]
+    rows = cleaning.parse_payload(_messages(spark, broken)).collect()
+    assert all(r.age is None for r in rows)
+    assert quality.malformed_messages(_messages(spark, broken)).count() == len(broken)
+    bronze = cleaning.decode_payload(_messages(spark, broken), ("event_seq",))
+    assert cleaning.parse_payload(bronze, "healthcare_event_payload").where("age is not null").count() == 0

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stay_analytics.plans import batch, gold
-from stay_analytics.sources.storage import new_run_dir, table_exists
+from stay_analytics.sources.storage import ensure_checkpoint_dir, new_run_dir, table_exists
 from stay_analytics.sources.tables import read_star
 from tests.oracle import normalise, spark_rows
 
@@ -90,3 +90,44 @@ def test_sql_views_equal_dataframe_kpis_and_follow_tables(spark, small_dir):
     fewer = spark.table("vw_healthcare_department_inflow").agg(F.sum("patient_count")).first()[0]
     before = frames["department_inflow"].agg(F.sum("patient_count")).first()[0]
     assert fewer < before
+
+
+def test_merging_the_same_admissions_twice_changes_nothing(spark, small_dir, silver):
+    star = read_star(spark, small_dir)
+
+    def merge(facts):
+        merged = gold.upsert_stay_facts(facts, silver, star["patients"], star["departments"], batch.AS_OF)
+        return merged.checkpoint()
+
+    ensure_checkpoint_dir(spark)
+    once = merge(star["facts"])
+    assert once.count() == once.select("fact_record_id").distinct().count() > star["facts"].count()
+    assert normalise(spark_rows(merge(once))) == normalise(spark_rows(once))
+
+
+def test_merged_facts_hold_the_latest_stay_of_each_patient(spark, small_dir, silver):
+    """Recomputed row by row: the later of the stored and the arriving stay wins, the arriving one on a tie."""
+    star = read_star(spark, small_dir)
+    merged = gold.upsert_stay_facts(star["facts"], silver, star["patients"], star["departments"], batch.AS_OF)
+    owner = {r["surrogate_key"]: r["patient_id"] for r in star["patients"].collect()}
+    current = {}
+    for r in star["patients"].where("is_current").collect():
+        current.setdefault(r["patient_id"], []).append(r["surrogate_key"])
+    stored, want = {}, []
+    for r in star["facts"].collect():
+        patient = owner.get(r["patient_sk"])
+        (want.append((r["patient_sk"], r["admission_time"])) if patient is None else stored.setdefault(patient, []).append(r))
+    latest = {}
+    for r in silver.collect():
+        best = latest.get(r["patient_id"])
+        if best is None or (r["admission_time"], r["event_seq"]) > (best["admission_time"], best["event_seq"]):
+            latest[r["patient_id"]] = r
+    for patient, r in latest.items():
+        old = stored.get(patient) if patient is not None else None
+        if old is None or r["admission_time"] >= max(o["admission_time"] for o in old):
+            stored.pop(patient, None) if patient is not None else None
+            keys = current.get(patient, [None]) if patient is not None else [None]
+            want += [(key, r["admission_time"]) for key in keys]
+    want += [(o["patient_sk"], o["admission_time"]) for rows in stored.values() for o in rows]
+    got = [(r["patient_sk"], r["admission_time"]) for r in merged.collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)

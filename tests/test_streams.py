@@ -17,6 +17,7 @@ from stay_analytics import schemas
 from stay_analytics.functions.columns import as_timestamp
 from stay_analytics.operators import cleaning, quality, stays
 from stay_analytics.operators.modelling import latest_admissions
+from stay_analytics.sources.parts import PartTable
 from stay_analytics.sources.streams import read_message_stream, read_table_stream
 from stay_analytics.sources.tables import read_admission_messages
 from stay_analytics.streaming import jobs
@@ -156,7 +157,7 @@ def test_live_census_and_latest_equal_batch(spark, small_dir, workdir):
 
     silver = cleaning.clean_messages(messages, AS_OF)
     want_latest = latest_admissions(silver)
-    assert normalise(spark_rows(read_table(spark, latest))) == normalise(spark_rows(want_latest))
+    assert normalise(spark_rows(jobs.read_latest_admissions(spark, latest))) == normalise(spark_rows(want_latest))
     want_census = stays.census_by_hospital_department(want_latest, AS_OF)
     assert normalise(spark_rows(read_table(spark, census))) == normalise(spark_rows(want_census))
 
@@ -258,3 +259,58 @@ def test_continuous_trigger_processes_and_stops(spark, small_dir, workdir):
     finally:
         q.stop()
     assert spark.read.parquet(bronze).count() == messages.count()
+
+
+def test_bed_board_equals_batch_and_falls_back(spark, small_dir, workdir):
+    """Deliveries in the wrong order, a restart and a repeat; later the board needs stays behind the current ones."""
+    messages, early, late = _split(spark, small_dir)
+    src, board, ck = f"{workdir}/silver-input", f"{workdir}/board", f"{workdir}/ck"
+    for name, part in (("a", late), ("b", early), ("c", late.limit(50))):
+        cleaning.clean_messages(part, AS_OF).write.parquet(f"{src}/{name}")
+        _run(jobs.start_bed_board(read_table_stream(spark, f"{src}/*", schemas.SILVER_SCHEMA), board, ck, AS_OF))
+    silver = cleaning.clean_messages(messages, AS_OF).collect()
+    for at in (AS_OF, AS_OF + _dt.timedelta(hours=30), AS_OF + _dt.timedelta(days=20)):
+        naive, want = at.replace(tzinfo=None), {}
+        for r in silver:
+            bed = (r["hospital_id"], r["bed_id"])
+            if None in bed:
+                continue
+            want.setdefault(bed, None)
+            if r["admission_time"] <= naive and (r["discharge_time"] is None or r["discharge_time"] > naive):
+                want[bed] = max(want[bed] or (r["admission_time"], -1), (r["admission_time"], r["event_seq"]))
+        got = jobs.read_bed_board(spark, board, at).collect()
+        assert {(r["hospital_id"], r["bed_id"]): (r["admission_time"], r["event_seq"]) if r["is_taken"] else None for r in got} == want
+        assert len(got) == len(want)
+
+
+def test_merges_leave_other_parts_in_place_and_few_old_ones(spark, workdir):
+    table = PartTable(spark, f"{workdir}/t", schemas.SILVER_SCHEMA, ["patient_id"], parts=8)
+
+    def admissions(patients, day):
+        row = [(day, p, None, day, None, _dt.datetime(2025, 3, day), None, None, None) for p in patients]
+        return spark.createDataFrame(row, schemas.SILVER_SCHEMA)
+
+    table.merge(admissions(["a", "b", "c", "d", None], 1), latest_admissions)
+    first = table.folders()
+    for day in range(2, 8):
+        table.merge(admissions(["a"], day), latest_admissions)
+    table.merge(admissions(["a"], 1), latest_admissions)  # late, and a repeat
+    now = table.folders()
+    assert sum(now[k] != first[k] for k in first) == 1
+    assert {r["patient_id"]: r["age"] for r in table.read().collect()} == {"a": 7, "b": 1, "c": 1, "d": 1, None: 1}
+    kept = [f for _, folders, _ in os.walk(f"{workdir}/t") for f in folders if f.startswith("part=")]
+    assert len(kept) <= len(first) + 2
+    # A merge that broke off before its commit is not seen.
+    os.makedirs(f"{workdir}/t/_merges/99/part={next(iter(first))}")
+    assert table.folders() == now
+
+
+def test_dedup_state_tells_null_from_empty(spark, workdir):
+    """The payloads are made up for this test."""
+    payloads = [None, b"", None, b"", b"x" * 10_000, b"x" * 10_000]
+    at = _dt.datetime(2025, 3, 1, tzinfo=UTC)
+    rows = [(i, 0, i, at, None if p is None else bytearray(p)) for i, p in enumerate(payloads)]
+    _deliver(spark.createDataFrame(rows, schemas.MESSAGE_SCHEMA), workdir, "a")
+    _run(jobs.start_dedup(_source(spark, workdir), f"{workdir}/out", f"{workdir}/ck"))
+    got = spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(f"{workdir}/out").collect()
+    assert sorted(len(r["payload"]) if r["payload"] is not None else -1 for r in got) == [-1, 0, 10_000]

@@ -3,9 +3,10 @@
 A classifier trained on a labelled table gives each document a probability for
 every domain, so membership is soft.  Rates start at 1 and follow the projected
 gradient of the squared relative error between expected and wanted tokens of
-the domains: ``rate = max(0, rate - sum(probability * error))``.  Each step is
-one small aggregate over the documents; only one number per domain reaches the
-Spark driver.
+the domains: ``rate = max(0, rate - sum(probability * error))``.  Documents with
+nearly equal probabilities are added up first, so each step is an aggregate over a
+small table; only one number per domain reaches the Spark driver.  The steps go on
+until the targets are met or come no closer.
 
 Defined results for odd input: a null or empty text has no tokens and gets a
 rate, but does not weigh; without labels of two domains every document belongs
@@ -15,6 +16,7 @@ the error; repeated rows get equal rates; further input columns are ignored.
 
 from __future__ import annotations
 
+import warnings
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.sample import labelled_sample
+from stay_analytics.llm.sample import fit_in_task, labelled_sample
 from stay_analytics.llm.text import plain_words, utf8
 from stay_analytics.sources.storage import ensure_checkpoint_dir
 
@@ -34,11 +36,16 @@ SYMBOLS, STOPS = b"#*$%&|<>!", b".,;:?"
 
 @dataclass(frozen=True)
 class MixingSettings:
-    """``per_domain`` bounds the expected training documents of each domain."""
+    """``per_domain`` bounds the expected training documents of each domain.
+
+    ``grid`` is the number of steps from 0 to 1 in which posteriors are told apart
+    for the rates; after every ``steps`` steps the rates are written.
+    """
 
     per_domain: int = 2000
     buckets: int = 1 << 16
-    steps: int = 60
+    grid: int = 64
+    steps: int = 30
     tolerance: float = 0.001
     fit_steps: int = 80
 
@@ -107,8 +114,8 @@ def fit_domains(sample: pd.DataFrame, domains: list[str], settings: MixingSettin
 
 def with_domains(docs: DataFrame, labels: DataFrame, domains: list[str], settings: MixingSettings) -> DataFrame:
     """Add ``tokens`` (words) and ``posterior`` (one chance per domain) to every document."""
-    sample = labelled_sample(docs, labels, "domain", settings.per_domain).toPandas()
-    model = fit_domains(sample.sort_values(["doc_id", "text"], ignore_index=True), domains, settings)
+    sample = labelled_sample(docs, labels, "domain", settings.per_domain)
+    model = fit_in_task(sample, lambda rows: fit_domains(rows.sort_values(["doc_id", "text"], ignore_index=True), domains, settings))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("tokens long, posterior array<double>")
@@ -122,28 +129,43 @@ def with_domains(docs: DataFrame, labels: DataFrame, domains: list[str], setting
     return docs.withColumn("_found", predict("text")).select(*docs.columns, "_found.tokens", "_found.posterior")
 
 
-def solve_rates(members: DataFrame, targets: list[float], settings: MixingSettings) -> Column:
-    """Rate of each row of ``tokens`` and ``posterior`` such that the domains' expected tokens meet ``targets``.
+def solve_rates(members: DataFrame, targets: list[float], settings: MixingSettings) -> DataFrame:
+    """``members`` with the ``rate`` of each row, such that the domains' expected tokens meet ``targets``.
 
-    ``members`` should be a written table, as every step reads it once.
+    Rows whose posteriors are equal on a grid share a rate, so the steps run over
+    one row for each cell in use.  Where the targets can't be met, the rates come
+    as close as they can, and a warning names the shares that are missed.
     """
-    chance = [F.col("posterior")[k] for k in range(len(targets))]
+    domains = range(len(targets))
+    cell = F.transform("posterior", lambda p: F.round(p * settings.grid).cast("int"))
+    placed = members.withColumn("_cell", cell)
+    sums = [F.sum(F.col("tokens") * F.col("posterior")[k]).alias(f"d{k}") for k in domains]
+    cells = placed.groupBy("_cell").agg(F.sum("tokens").alias("of_cell"), *sums).withColumn("rate", F.lit(1.0)).checkpoint()
 
     def expected(rate: Column) -> np.ndarray:
-        sums = [F.coalesce(F.sum(F.col("tokens") * rate * p), F.lit(0.0)) for p in chance]
-        return np.array(members.agg(*[s.alias(f"d{k}") for k, s in enumerate(sums)]).first(), float)
+        totals = [F.coalesce(F.sum(F.col(f"d{k}") * rate), F.lit(0.0)).alias(f"e{k}") for k in domains]
+        return np.array(cells.agg(*totals).first(), float)
 
-    rate = F.lit(1.0)
-    now = start = expected(rate)
     wanted = np.array(targets)
-    for _ in range(settings.steps):
+    rate = F.col("rate")
+    now = start = expected(rate)
+    missed = np.inf
+    for step in range(1, 10_000):
         error = np.where(start > 0, (now - wanted) / np.maximum(start, 1e-9), 0.0)
         if (np.abs(error) * start <= settings.tolerance * np.maximum(wanted, 1e-9)).all():
             break
-        change = sum((p * float(e) for p, e in zip(chance, error, strict=True)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - change)
+        if step % settings.steps == 0:
+            cells = cells.withColumn("rate", rate).checkpoint()
+            rate = F.col("rate")
+            if np.square(error).sum() > 0.99 * missed:
+                shares = (now / np.maximum(wanted, 1e-9)).round(3).tolist()
+                warnings.warn(f"the domains get these parts of their wanted tokens: {shares}", stacklevel=2)
+                break
+            missed = np.square(error).sum()
+        change = sum((F.col(f"d{k}") * float(error[k]) for k in domains), F.lit(0.0))
+        rate = F.greatest(F.lit(0.0), rate - F.coalesce(F.try_divide(change, "of_cell"), F.lit(0.0)))
         now = expected(rate)
-    return rate
+    return placed.join(cells.select("_cell", rate.alias("rate")), "_cell").drop("_cell")
 
 
 def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], settings: MixingSettings | None = None) -> DataFrame:
@@ -179,8 +201,7 @@ def mixing_rates(
     have = np.array([x or 0.0 for x in totals.first()])
     share = np.array([weights[d] for d in domains]) / sum(weights.values())
     total = max(have[share > 0] / share[share > 0]) if keep_all else have.sum()
-    rate = solve_rates(narrow, (share * total).tolist(), limits)
+    rated = solve_rates(narrow, (share * total).tolist(), limits)
     chance = F.pmod(F.xxhash64("doc_id", "of_text"), F.lit(1_000_003)) / 1_000_003
-    rated = narrow.withColumn("rate", rate)
     least = F.greatest(F.lit(1), F.floor(F.col("rate") + chance)) if keep_all else F.floor(F.col("rate") + chance)
     return rated.withColumn("copies", least.cast("int")).drop("of_text")

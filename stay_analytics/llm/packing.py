@@ -19,6 +19,7 @@ are ignored.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ from pyspark.sql import DataFrame
 
 ID_BYTES = 4
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space, as the split pattern knows it, in runs that are encoded apart.
+LONG_SPACE = re.compile("[\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 SCHEMA = (
     "input_ids binary, n_tokens int, cu_seqlens array<int>, position_resets array<int>, "
     "doc_ids array<long>, doc_offsets array<long>"
@@ -99,6 +102,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text.
+
+    The split pattern would overflow the stack on white space of a million
+    characters.  It makes one piece of such a run, without its last character if
+    more text follows, so that piece is encoded by itself.
+    """
+    ids: list[int] = []
+    at = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += coder.encode_ordinary(text[at : run.start()])
+        ids += coder._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + coder.encode_ordinary(text[at:])
+
+
 def pack(texts: list[np.ndarray], doc_ids: list, end: int, row_tokens: int) -> pd.DataFrame:
     """Packed rows of token sequences."""
     pieces = [(d, at, min(row_tokens, len(t) - at)) for d, t in enumerate(texts) for at in range(0, len(t), row_tokens)]
@@ -129,7 +149,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, settings: PackingSettings |
         total = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
-                texts.append(np.array([*coder.encode_ordinary(text or ""), end], np.uint32))
+                texts.append(np.array([*encode(coder, text or ""), end], np.uint32))
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
                 total += len(texts[-1])
                 if total >= limits.group_tokens:

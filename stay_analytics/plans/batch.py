@@ -28,6 +28,7 @@ from stay_analytics.sources.storage import (
     new_run_dir,
     overwrite_table,
     read_table,
+    table_exists,
 )
 from stay_analytics.sources.tables import read_admission_messages, read_star, table_path
 
@@ -503,10 +504,16 @@ def publish_kpi_views(spark: SparkSession, root: str) -> DataFrame:
     return gold.publish_kpi_sql_views(spark)
 
 
-def scd2_daily_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Patient history rebuilt day by day over the message span."""
-    run_dir = new_run_dir(spark, "scd2-backfill")
-    silver = write_silver(spark, root, run_dir)
+def scd2_daily_backfill(spark: SparkSession, root: str, run_dir: str | None = None) -> DataFrame:
+    """Patient history rebuilt day by day over the message span.
+
+    Pass the ``run_dir`` of a broken-off run to continue after its last finished
+    days; by default a fresh folder is used.
+    """
+    run_dir = run_dir or new_run_dir(spark, "scd2-backfill")
+    if not table_exists(spark, f"{run_dir}/silver"):
+        write_silver(spark, root, run_dir)
+    silver = read_table(spark, f"{run_dir}/silver", schemas.SILVER_SCHEMA)
     return gold.scd2_daily_backfill(
         silver,
         read_star(spark, root)["patients"],

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -322,22 +323,33 @@ def scd2_daily_backfill(
     out_path: str,
     first_day: _dt.date,
     last_day: _dt.date,
+    block_days: int = 10,
 ) -> DataFrame:
-    """Rebuild patient history day by day over a span and commit it.
-
-    The days are applied in order by :func:`modelling.scd2_daily_history`
-    in a single pass, so the work grows with the messages, not with the
-    number of days times the dimension.  The result is checked for unique
-    keys and for versions closed before they start, then written as a
-    committed table at ``out_path``; a rerun after a failure recomputes the
-    same table.
+    """Rebuild patient history day by day over a span and return the final table.
+
+    The days are applied in order by :func:`modelling.scd2_daily_history`, which
+    takes a block of ``block_days`` in a single pass.  Each block is checked for
+    unique keys and for versions closed before they start, and committed as
+    ``<out_path>/through-<last day>``.  A run that finds blocks committed there
+    continues after the last of them; ``silver``, ``initial_patients`` and the
+    span must be those of the broken-off run.
     """
     spark = silver.sparkSession
     dim = initial_patients.select(*schemas.PATIENT_DIM_COLUMNS)
-    history = modelling.scd2_daily_history(
-        dim, silver.select(*schemas.SILVER_COLUMNS), first_day, last_day
-    )
-    was_current = dim.where(F.col("is_current")).select(F.col("surrogate_key").alias("_k"))
+    day = first_day
+    while day <= last_day:
+        end = min(day + _dt.timedelta(days=block_days - 1), last_day)
+        block = f"{out_path.rstrip('/')}/through-{end}"
+        if not table_exists(spark, block):
+            history = modelling.scd2_daily_history(dim, silver.select(*schemas.SILVER_COLUMNS), day, end)
+            overwrite_table(history, block, validate=_history_check(dim))
+        dim = read_table(spark, block, schemas.PATIENT_DIM_SCHEMA)
+        day = end + _dt.timedelta(days=1)
+    return dim
+
+
+def _history_check(before: DataFrame) -> Callable[[DataFrame], None]:
+    was_current = before.where(F.col("is_current")).select(F.col("surrogate_key").alias("_k"))
 
     def check(written: DataFrame) -> None:
         assert_unique(written, "surrogate_key", PATIENTS)
@@ -350,5 +362,4 @@ def scd2_daily_backfill(
         if closed_early:
             raise modelling.HistoryError("a version would close before it starts")
 
-    overwrite_table(history, out_path, validate=check)
-    return read_table(spark, out_path, schemas.PATIENT_DIM_SCHEMA)
+    return check

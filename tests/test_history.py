@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -97,7 +98,11 @@ def test_daily_history_equals_day_by_day_merges(spark, small_dir):
     first, last = _dt.date(2025, 3, 1), _dt.date(2025, 3, 30)
     expected = iterative_backfill(silver, dim, first, last)
     out = new_run_dir(spark, "history-test")
+    # A run that stopped after some days is continued; its finished blocks are not written again.
+    scd2_daily_backfill(silver, dim, f"{out}/patients", first, _dt.date(2025, 3, 20))
     got = scd2_daily_backfill(silver, dim, f"{out}/patients", first, last)
+    blocks = {f"through-2025-03-{day}": ["0"] for day in (10, 20, 30)}
+    assert {b: os.listdir(f"{out}/patients/{b}/_versions") for b in os.listdir(f"{out}/patients")} == blocks
     assert normalise(spark_rows(got)) == normalise(spark_rows(expected))
     assert got.columns == schemas.PATIENT_DIM_COLUMNS
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 ID_BYTES = 4
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space, as the split pattern knows it, in runs that are encoded apart.
-LONG_SPACE = re.compile("[\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 SCHEMA = (
     "input_ids binary, n_tokens int, cu_seqlens array<int>, position_resets array<int>, "
     "doc_ids array<long>, doc_offsets array<long>"

@@ -514,11 +514,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     e = _normalise(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = _changed(e, nxt)
-        e = nxt
-        if not changed:
+        if _only_stars(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     labels = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
@@ -528,14 +526,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return labels.unionByName(roots)
 
 
-def _changed(old: DataFrame, new: DataFrame) -> bool:
-    """True when two edge lists differ (one job, stops at the first difference)."""
-    a = old.withColumn("_old", F.lit(True))
-    b = new.withColumn("_new", F.lit(True))
-    diff = a.join(b, ["lo", "hi"], "full_outer").where(
-        F.col("_old").isNull() | F.col("_new").isNull()
+def _only_stars(e: DataFrame) -> bool:
+    """True when every node is either a centre or has one edge, to its centre."""
+    ends = e.select(F.col("lo").alias("node"), F.lit(0).alias("_out")).unionByName(
+        e.select(F.col("hi").alias("node"), F.lit(1).alias("_out"))
     )
-    return bool(diff.limit(1).count())
+    nodes = ends.groupBy("node").agg(F.sum("_out").alias("_out"), F.min("_out").alias("_least"))
+    return nodes.where((F.col("_out") > 1) | ((F.col("_out") == 1) & (F.col("_least") == 0))).isEmpty()
 
 
 def _normalise(pairs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,9 +85,13 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal values replaced; the key comes from ``PSEUDONYM_KEY``."""
-    key = os.environ.get("PSEUDONYM_KEY", "unsafe default key").encode()
-    return pseudonyms.pseudonymise(read_text_table(spark, folder, "documents"), key)
+    """All documents with personal values replaced.
+
+    The key comes from ``PSEUDONYM_KEY``.  Without one, each run draws its own, so
+    that nobody can work back from its pseudonyms or link them to another run's.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+    return pseudonyms.pseudonymise(read_text_table(spark, folder, "documents"), key.encode())
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

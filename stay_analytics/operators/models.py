@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stay_analytics.functions.columns import as_timestamp, hours_between, utc_date
+from stay_analytics.operators.stays import events_before
 from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 # Stays used as labels: a known length between these bounds, in hours.
@@ -145,6 +146,76 @@ def predict_overstay(stays: DataFrame, max_iter: int = 20, max_depth: int = 5) -
     )
 
 
+# A patient is readmitted when a stay starts at most this many hours after the discharge.
+RETURN_HOURS = 168
+
+
+def predict_readmission(stays: DataFrame, as_of: _dt.datetime, learn_until: _dt.datetime, ranges: int | None = None) -> DataFrame:
+    """Chance that a patient comes back within seven days, for every stay discharged by ``as_of``.
+
+    ``stays`` has the ``arrival_ts`` of each message.  A stay is scored from its own
+    message and the number of the patient's other messages that arrived before its
+    discharge.  The model learns from messages that arrived before ``learn_until``
+    and, of those, from stays whose seven days were over by then.  Leave out ids
+    that stand for many patients.
+
+    The features are small whole numbers, so the stays to learn from fold into a
+    table of bounded size; fitted in a fixed order, it gives the same model each run.
+    """
+    ensure_checkpoint_dir(stays.sparkSession)
+    cut, window = as_timestamp(learn_until), F.expr(f"INTERVAL {RETURN_HOURS} HOURS")
+    known = stays.where(F.col("patient_id").isNotNull()).select(
+        "event_seq", "patient_id", "age", "admission_time", "discharge_time", "arrival_ts"
+    ).checkpoint()
+    scored = known.where(F.col("discharge_time").between(F.col("admission_time"), as_timestamp(as_of)))
+    learnt = scored.where((F.col("arrival_ts") < cut) & (F.col("discharge_time") + window < cut))
+
+    def key(line: str) -> Column:
+        return F.struct("patient_id", F.lit(line).alias("line")).alias("key")
+
+    def ask(rows: DataFrame, line: str, at: Column, name: str) -> DataFrame:
+        return rows.select(key(line), at.alias("at"), "event_seq", F.lit(name).alias("_asked"))
+
+    events = known.select(key("arrival"), F.col("arrival_ts").alias("at")).unionByName(
+        known.where(F.col("arrival_ts") < cut).select(key("admission"), F.col("admission_time").alias("at"))
+    )
+    end = F.col("discharge_time")
+    asked = (
+        ask(scored, "arrival", end, "earlier")
+        .unionByName(ask(learnt, "admission", end, "started"))
+        .unionByName(ask(learnt, "admission", end + window + F.expr("INTERVAL 1 MICROSECOND"), "returned"))
+    )
+    counts = events_before(events, asked, ranges).groupBy("event_seq").agg(
+        *[F.max(F.when(F.col("_asked") == name, F.col("n_before"))).alias(f"_{name}") for name in ("earlier", "started", "returned")]
+    )
+    # The stay's own message is no other one.
+    others = F.col("_earlier") - (F.col("arrival_ts") < end).cast("int")
+    starts_at_end = (F.col("admission_time") == end).cast("int")
+    features = {
+        "_f_others": F.floor(F.log2(others + 1) * 4),
+        "_f_days": F.least(F.floor((F.unix_micros(end) - F.unix_micros("admission_time")) / (24 * _MICROS_PER_HOUR)), F.lit(30)),
+        "_f_age": F.coalesce(F.least(F.greatest(F.floor(F.col("age") / 10), F.lit(0)), F.lit(10)), F.lit(-1)),
+    }
+    table = scored.join(counts, "event_seq").select(
+        "event_seq",
+        "discharge_time",
+        *[c.cast("double").alias(name) for name, c in features.items()],
+        (F.col("_returned") - F.col("_started") - starts_at_end > 0).cast("double").alias("_label"),
+    ).checkpoint()
+    inputs = [*features, "_label"]
+    folded = table.where(F.col("_label").isNotNull()).groupBy(*inputs).agg(F.count("*").cast("double").alias("_weight"))
+    train = folded.repartition(1).sortWithinPartitions(*inputs).checkpoint()
+    in_holdout = (end >= cut) & (end < cut + window)
+    labels = [r[0] for r in train.select("_label").distinct().collect()]
+    if len(labels) < 2:  # nothing to tell apart
+        return table.select("event_seq", F.lit(labels[0] if labels else 0.5).alias("readmission_probability"), in_holdout.alias("in_holdout"))
+    fit = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_weight", regParam=1e-4, probabilityCol="_prob")
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_features"), fit]).fit(train)
+    return model.transform(table).select(
+        "event_seq", vector_to_array("_prob")[1].alias("readmission_probability"), in_holdout.alias("in_holdout")
+    )
+
+
 # Forecast: weekday profile over the last FORECAST_HISTORY_DAYS days.
 FORECAST_HISTORY_DAYS = 28
 FORECAST_HORIZON_DAYS = 7

@@ -18,11 +18,14 @@ from stay_analytics.functions.columns import (
 )
 from stay_analytics.operators.cleaning import (
     AGE_LIMIT,
+    distinct_messages,
     parse_fields,
-    reason_of,
     payload_text,
+    reason_of,
+    repair,
     unreadable_reason,
 )
+from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 # A message is late when it arrives more than this many hours after the
 # admission it reports.
@@ -48,6 +51,35 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def message_outcomes(messages: DataFrame, as_of: _dt.datetime | Column) -> DataFrame:
+    """Whether each message's stay reaches the KPI views, or the first thing that keeps it out.
+
+    ``unreadable``: no JSON object; ``no_patient``: no patient id; ``superseded``:
+    the patient's latest admission is another message, ``replaced_by``;
+    ``no_department``: missing from the views by department; else ``reported``.
+    """
+    ensure_checkpoint_dir(messages.sparkSession)
+    parsed = parse_fields(messages, payload_text(), extra={"_readable": F.col("_obj")})
+    placed = F.col("department").isNotNull() & F.col("hospital_id").isNotNull()
+    fields = ["event_seq", "patient_id", "admission_time", "_readable", placed.alias("_placed")]
+    traced = distinct_messages(repair(parsed, as_of).select(*fields)).checkpoint()
+    # Written first, so that adaptive execution may split a frequent patient id in the join.
+    kept = traced.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.max(F.struct("admission_time", "event_seq")).getField("event_seq").alias("_kept")
+    ).checkpoint()
+    superseded = F.col("_kept") != F.col("event_seq")
+    outcome = (
+        F.when(~F.col("_readable"), "unreadable")
+        .when(F.col("patient_id").isNull(), "no_patient")
+        .when(superseded, "superseded")
+        .when(~F.col("_placed"), "no_department")
+        .otherwise("reported")
+    )
+    return traced.join(kept, "patient_id", "left").select(
+        "event_seq", "patient_id", outcome.alias("outcome"), F.when(superseded, F.col("_kept")).alias("replaced_by")
+    )
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Sequence numbers landed more than once, and whether the copies agree."""
     # Payloads are compared by digest, so the shuffle does not carry them.

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from stay_analytics.functions.columns import as_timestamp, exact_hours_between, utc_date
 from stay_analytics.operators.cleaning import clean_messages, distinct_messages
 from stay_analytics.operators.modelling import latest_per_key
+from stay_analytics.operators.standards import standard_department
 from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -95,6 +96,22 @@ def with_previous(
     )
 
 
+def with_running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, ranges: int | None = None) -> DataFrame:
+    """Adds ``_sum``, the total of ``value`` over the key's rows up to this one in ``order``.
+
+    Each range is summed on its own; the total of earlier ranges comes from a
+    window over one row per key and range.  Keys must not be NULL.
+    """
+    scanned = with_scan_ranges(df, keys, order, ranges)
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = scanned.groupBy(*keys, "_b").agg(F.sum(value).alias("_total")).select(
+        *keys, "_b", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_earlier")
+    )
+    inside = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = scanned.withColumn("_inside", F.sum(value).over(inside)).join(carried, [*keys, "_b"])
+    return summed.withColumn("_sum", F.col("_inside") + F.col("_earlier")).drop("_b", "_inside", "_earlier")
+
+
 def readmissions(
     stays: DataFrame,
     hours: float = READMISSION_HOURS,
@@ -457,6 +474,51 @@ def care_episodes(stays: DataFrame, gap_hours: float = EPISODE_GAP_HOURS, ranges
     ).drop("_run")
 
 
+def patient_pathways(stays: DataFrame, ranges: int | None = None) -> DataFrame:
+    """How many episodes of care take each way through the departments, and their median length.
+
+    A pathway names the departments of an episode's stays in order, joined by
+    `` > ``; equal ones directly after one another count once, and a name that
+    isn't a department's is ``unknown``.  Leave out ids that stand for many
+    patients: their stays would run together into one endless episode.
+    """
+    named = stays.withColumn("department", F.coalesce(standard_department(F.col("department")), F.lit("unknown")))
+    first = (F.col("_run._t") == F.col("_t")) & (F.col("_run.event_seq") == F.col("event_seq"))
+    enters = first | (F.col("department") != F.col("_prev.department"))
+    step = F.when(enters, F.struct("_t", "event_seq", "department"))
+    micros = F.unix_micros(F.max("_end")) - F.unix_micros(F.min("admission_time"))
+    episodes = episode_stays(named, ranges=ranges).groupBy("patient_id", "_run").agg(
+        F.array_join(F.array_sort(F.collect_list(step)).getField("department"), " > ").alias("pathway"),
+        micros.alias("_micros"),
+    ).select("patient_id", "pathway", "_micros").checkpoint()
+    totals = episodes.groupBy("pathway").agg(F.count("*").alias("episodes"), F.countDistinct("patient_id").alias("patients"))
+    counts = episodes.groupBy("pathway", "_micros").agg(F.count("*").alias("_n"))
+    ranked = with_running_sum(counts, ["pathway"], ["_micros"], "_n", ranges)
+    low, high = F.floor((F.col("episodes") + 1) / 2), F.floor(F.col("episodes") / 2) + 1
+    middle = ranked.join(totals, "pathway").groupBy("pathway", "episodes", "patients").agg(
+        F.min(F.when(F.col("_sum") >= low, F.col("_micros"))).alias("_low"),
+        F.min(F.when(F.col("_sum") >= high, F.col("_micros"))).alias("_high"),
+    )
+    median = (F.col("_low") + F.col("_high")) / F.lit(2.0 * MICROS_PER_HOUR)
+    return middle.select("pathway", "episodes", "patients", median.alias("median_hours"))
+
+
+def events_before(events: DataFrame, asked: DataFrame, ranges: int | None = None) -> DataFrame:
+    """``asked`` with ``n_before``, the number of ``events`` of the same ``key`` earlier than ``at``.
+
+    Both have ``key`` and ``at``, and ``asked`` any further columns.  One running
+    count over the two together answers every row, so no pairs are formed.
+    """
+    rest = [c for c in asked.columns if c not in ("key", "at")]
+    both = asked.select("key", "at", F.lit(0).alias("_event"), F.struct(*rest).alias("_rest")).unionByName(
+        events.select("key", "at", F.lit(1).alias("_event")), allowMissingColumns=True
+    )
+    # A hash tells rows with equal times apart, so that ranges may split them.
+    tied = both.withColumn("_tie", F.xxhash64("_rest"))
+    counted = with_running_sum(tied, ["key"], ["at", "_event", "_tie"], "_event", ranges)
+    return counted.where("_event = 0").select("key", "at", "_rest.*", F.col("_sum").alias("n_before"))
+
+
 def bed_utilisation(
     stays: DataFrame,
     first_day: _dt.date,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stay_analytics import schemas
 from stay_analytics.functions.columns import as_timestamp
-from stay_analytics.operators import cleaning, kpis, modelling, quality, release, standards, stays
+from stay_analytics.operators import cleaning, erasure, kpis, modelling, quality, release, standards, stays
 from stay_analytics.plans import gold
 from stay_analytics.sources.storage import (
     create_table_if_absent,
@@ -343,6 +343,11 @@ def offset_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.offset_gaps(_messages(spark, root))
 
 
+def trace_messages_to_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each message's stay reaches the KPI views, and if not, what kept it out."""
+    return quality.message_outcomes(_messages(spark, root), AS_OF)
+
+
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     """Messages arriving more than 72 hours after their admission."""
     return quality.late_messages(_messages(spark, root))
@@ -417,6 +422,12 @@ def care_episodes(spark: SparkSession, root: str) -> DataFrame:
     return stays.care_episodes(silver_with_dedup(spark, root))
 
 
+def patient_pathways(spark: SparkSession, root: str) -> DataFrame:
+    """Ways of patients through the departments, how often and how long, without unidentified patients."""
+    silver = silver_with_dedup(spark, root)
+    return stays.patient_pathways(silver.where(F.col("patient_id") != schemas.UNIDENTIFIED_PATIENT))
+
+
 def bed_utilisation_daily(spark: SparkSession, root: str) -> DataFrame:
     """Share of each hospital's bed-hours in use per day of the census span."""
     days = CENSUS_START.date(), CENSUS_END.date()
@@ -453,6 +464,37 @@ def bed_sharing_components(spark: SparkSession, root: str) -> DataFrame:
     return stays.bed_sharing_components(_stays(spark, root))
 
 
+# Erasure ----------------------------------------------------------------------
+
+
+def ids_to_erase(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable sixteenth of all patients: stored ids of the usual form that end in f."""
+    of_form = F.lower("patient_id").rlike(f"^{erasure.UUID_FORM}$") & F.lower("patient_id").endswith("f")
+    return read_star(spark, root)["patients"].where(of_form).select("patient_id").distinct()
+
+
+def erase_patients(spark: SparkSession, root: str, ids: DataFrame | None = None, target: str | None = None) -> DataFrame:
+    """Messages, patient history and stay facts written without the patients in ``ids``, and the rows removed from each.
+
+    The tables go to ``target``, a folder without tables (a fresh run folder by
+    default), which thus never holds an erased row.  The tables that were read stay
+    as they are until their owner puts the new ones in their place and deletes them.
+    After a run that broke off, start again with another folder.
+    """
+    target = target or new_run_dir(spark, "erase-patients")
+    names = ("admission_messages", gold.PATIENTS, gold.FACTS)
+    if any(table_exists(spark, f"{target}/{name}") for name in names):
+        raise ValueError(f"{target} holds tables already")
+    tables = [read_table(spark, table_path(spark, root, name)) for name in names]
+    kept = erasure.without_patients(*tables, ids_to_erase(spark, root) if ids is None else ids)
+    counts = []
+    for name, before, after in zip(names, tables, kept, strict=True):
+        overwrite_table(after, f"{target}/{name}")
+        left = read_table(spark, f"{target}/{name}").count()
+        counts.append((name, before.count() - left, left))
+    return spark.createDataFrame(counts, "table_name string, removed_rows long, kept_rows long")
+
+
 # Gold jobs -------------------------------------------------------------------
 
 # Days replayed by the history backfill: the message span.

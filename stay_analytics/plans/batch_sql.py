@@ -586,6 +586,43 @@ SELECT patient_id, min(admission_time) AS episode_start, max(ended) AS episode_e
   count(*) FILTER (WHERE moved AND NOT opens) AS transfers
 FROM e GROUP BY patient_id, n"""
 
+PATIENT_PATHWAYS_SQL = f"""
+WITH {CLEAN_CTE},
+s AS (
+  SELECT DISTINCT *, greatest(admission_time, coalesce(discharge_time, admission_time)) AS ended, coalesce({_NAMES}[{_folded('department')}], 'unknown') AS d
+  FROM clean
+  WHERE patient_id <> '00000000-0000-0000-0000-000000000000' AND event_seq IN (SELECT min(event_seq) FROM admission_messages GROUP BY payload)
+),
+w AS (SELECT *, max(ended) OVER (PARTITION BY patient_id ORDER BY admission_time, event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM s),
+e AS (
+  SELECT *, sum(coalesce(admission_time > before + INTERVAL 24 HOUR, true)::INT) OVER (PARTITION BY patient_id ORDER BY admission_time, event_seq) AS n FROM w
+),
+episodes AS (
+  SELECT patient_id, list(d ORDER BY admission_time, event_seq) AS ds, epoch_us(max(ended)) - epoch_us(min(admission_time)) AS us FROM e GROUP BY patient_id, n
+),
+named AS (SELECT *, array_to_string(list_filter(ds, lambda d, i: i = 1 OR d <> ds[i - 1]), ' > ') AS pathway FROM episodes)
+SELECT pathway, count(*) AS episodes, count(DISTINCT patient_id) AS patients, median(us) / 3600000000.0 AS median_hours FROM named GROUP BY pathway"""
+
+TRACE_MESSAGES_TO_REPORTS_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT DISTINCT event_seq, clean.patient_id,
+  CASE WHEN NOT is_obj THEN 'unreadable' WHEN clean.patient_id IS NULL THEN 'no_patient' WHEN latest.event_seq <> clean.event_seq THEN 'superseded'
+       WHEN clean.department IS NULL OR clean.hospital_id IS NULL THEN 'no_department' ELSE 'reported' END AS outcome,
+  CASE WHEN latest.event_seq <> clean.event_seq THEN latest.event_seq END AS replaced_by
+FROM clean JOIN (SELECT DISTINCT event_seq, is_obj FROM read) USING (event_seq) LEFT JOIN latest ON latest.patient_id = clean.patient_id"""
+
+ERASE_PATIENTS_SQL = """
+WITH ids AS (
+  SELECT DISTINCT lower(patient_id) AS id FROM patient_versions
+  WHERE regexp_full_match(lower(patient_id), '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{11}f')
+),
+gone AS (
+  SELECT 'admission_messages' AS table_name, coalesce((SELECT bool_or(contains(lower(decode(payload)), id)) FROM ids), false) AS g FROM admission_messages
+  UNION ALL SELECT 'patient_versions', coalesce(lower(patient_id) IN (FROM ids), false) FROM patient_versions
+  UNION ALL SELECT 'stay_facts', coalesce(patient_sk IN (SELECT surrogate_key FROM patient_versions WHERE lower(patient_id) IN (FROM ids)), false) FROM stay_facts
+)
+SELECT table_name, count(*) FILTER (WHERE g) AS removed_rows, count(*) FILTER (WHERE NOT g) AS kept_rows FROM gone GROUP BY table_name"""
+
 # Minutes would be too coarse, so each bed's day is cut at every start and end that it has.
 BED_UTILISATION_DAILY_SQL = f"""
 WITH {CLEAN_CTE},
@@ -611,6 +648,9 @@ FROM range(1, 8) r(h) JOIN days ON true LEFT JOIN used ON used.hospital_id = h A
 ORACLE_SQL = {
     "standardise_silver": STANDARDISE_SILVER_SQL,
     "care_episodes": CARE_EPISODES_SQL,
+    "patient_pathways": PATIENT_PATHWAYS_SQL,
+    "trace_messages_to_reports": TRACE_MESSAGES_TO_REPORTS_SQL,
+    "erase_patients": ERASE_PATIENTS_SQL,
     "bed_utilisation_daily": BED_UTILISATION_DAILY_SQL,
     "parse_admission_payloads": PARSE_ADMISSION_PAYLOADS_SQL,
     "clean_admissions_batch": CLEAN_ADMISSIONS_BATCH_SQL,

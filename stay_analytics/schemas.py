@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 # Load time used by the batch jobs when the caller passes none.
 AS_OF_DEFAULT = _dt.datetime(2025, 3, 30, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
+# Patient id that senders use for everybody they can't identify.
+UNIDENTIFIED_PATIENT = "00000000-0000-0000-0000-000000000000"
+
 # Raw messages as a message bus delivers them.
 MESSAGE_SCHEMA = T.StructType(
     [

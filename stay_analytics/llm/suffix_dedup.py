@@ -315,9 +315,9 @@ def _split_passages(docs: DataFrame, split: DataFrame, settings: PassageSettings
     schema = "key long, of_text int, start int, high long, low long"
     passages = wanted.select(*docs.columns, "split").mapInPandas(cut, schema)
     place = F.struct("key", "start")
-    earliest = passages.groupBy("high", "low").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    # Written first, so that adaptive execution may split a much quoted passage in the join.
-    earliest = earliest.where("n > 1").drop("n").checkpoint()
+    # Grouped by one column, so that the join deals both sides anew, where adaptive execution may split a much quoted passage.
+    found = passages.groupBy(F.struct("high", "low").alias("code")).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    earliest = found.where("n > 1").select("code.high", "code.low", "earliest")
     later = passages.join(earliest, ["high", "low"]).where(F.col("earliest") < place)
     return later.select("key", "of_text", F.col("start").alias("first"), F.col("start").alias("last"))
 
@@ -356,7 +356,7 @@ def _compared_passages(docs: DataFrame, repeated: DataFrame, settings: PassageSe
     tiled = pieces.withColumn("tile", F.pmod(F.xxhash64("anchor"), F.lit(tiles)))
     found = tiled.groupBy("tile").applyInPandas(sort, "key long, of_text int, first int, last int")
     split = repeated.where(F.size("split") > 0).select("key", "of_text", "split")
-    if not split.isEmpty():  # spares a shuffle of all texts
+    if not split.isEmpty():  # spares the empty steps
         found = found.unionByName(_split_passages(docs, split, settings))
     return found.groupBy("key", "of_text").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 

@@ -25,6 +25,7 @@ from stay_analytics import schemas
 from stay_analytics.functions.columns import hours_between
 from stay_analytics.operators import cleaning, kpis, modelling, quality, stays
 from stay_analytics.plans import gold
+from stay_analytics.sources.appended import AppendedTable
 from stay_analytics.sources.parts import PartTable
 from stay_analytics.sources.storage import (
     new_run_dir,
@@ -73,8 +74,10 @@ def start_ingest(
     )
 
 
-def read_bronze_stream(spark: SparkSession, bronze_path: str) -> DataFrame:
-    return read_table_stream(spark, bronze_path, schemas.BRONZE_SCHEMA)
+def read_bronze_stream(spark: SparkSession, bronze_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return read_table_stream(
+        spark, bronze_path, schemas.BRONZE_SCHEMA, max_files_per_trigger=max_files_per_trigger
+    )
 
 
 def read_silver_stream(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -113,6 +116,27 @@ def start_clean(
     )
 
 
+def start_clean_appending(
+    bronze: DataFrame,
+    silver: AppendedTable,
+    checkpoint: str,
+    as_of: _dt.datetime | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Parse and repair bronze into a silver table that can be compacted meanwhile.
+
+    The rows are those of :func:`start_clean`.  Call ``silver.compact()`` from time
+    to time, also while the stream runs, so that frequent micro-batches do not
+    leave the table in many small files; ``silver.read()`` gives its rows.
+    """
+    cleaned = cleaning.repair(
+        cleaning.parse_fields(bronze, F.col("healthcare_event_payload"), ("event_seq",)), as_of
+    )
+    writer = cleaned.writeStream.option("checkpointLocation", checkpoint).foreachBatch(silver.append)
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def start_dedup(
     messages: DataFrame,
     out_path: str,

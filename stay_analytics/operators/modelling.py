@@ -64,6 +64,21 @@ def fact_key(patient_id: Column | str, event_seq: Column | str, patient_sk: Colu
     return surrogate_key(patient_id, event_seq, patient_sk)
 
 
+def separate_keys(rows: DataFrame, key: str, natural: list[Column]) -> DataFrame:
+    """Give rows that share ``key`` by chance keys of their own, the same on each run.
+
+    Of the rows with one key, those with the least ``natural`` key keep it; the others
+    take a hash of the shared key and their natural one.  Only the shared keys are joined to
+    the rows, and those are few.
+    """
+    parts = F.struct(*natural)
+    shared = rows.groupBy(key).agg(F.min(parts).alias("_least"), F.max(parts).alias("_greatest"))
+    shared = shared.where(~F.col("_least").eqNullSafe(F.col("_greatest"))).drop("_greatest")
+    moved = F.col("_least").isNotNull() & ~parts.eqNullSafe(F.col("_least"))
+    own = F.when(moved, surrogate_key(key, *natural)).otherwise(F.col(key))
+    return rows.join(shared, key, "left").withColumn(key, own).select(*rows.columns)
+
+
 def _new_versions(incoming: DataFrame, as_of: Column) -> DataFrame:
     return incoming.select(
         "patient_id",

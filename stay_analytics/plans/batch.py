@@ -156,12 +156,7 @@ def scd2_apply_patients(spark: SparkSession, root: str, target: str | None = Non
         create_table_if_absent(read_star(spark, root)["patients"], target)
     dim = read_table(spark, target, schemas.PATIENT_DIM_SCHEMA)
     merged = modelling.scd2_apply(dim, _latest(spark, root), AS_OF, check_order=False)
-
-    def check(written: DataFrame) -> None:
-        gold.assert_unique(written, "surrogate_key", gold.PATIENTS)
-        gold.assert_closed_after_start(written, AS_OF)
-
-    overwrite_table(merged, target, validate=check)
+    gold.publish_patients(merged, target, AS_OF)
     return read_table(spark, target, schemas.PATIENT_DIM_SCHEMA)
 
 
@@ -172,11 +167,7 @@ def build_department_dim(spark: SparkSession, root: str, target: str | None = No
     returns what was committed.
     """
     target = target or f"{new_run_dir(spark, 'department-dim')}/{gold.DEPARTMENTS}"
-    overwrite_table(
-        modelling.build_department_dim(_latest(spark, root)),
-        target,
-        validate=lambda written: gold.assert_unique(written, "surrogate_key", gold.DEPARTMENTS),
-    )
+    gold.publish_departments(_latest(spark, root), target)
     return read_table(spark, target, schemas.DEPARTMENT_DIM_SCHEMA)
 
 

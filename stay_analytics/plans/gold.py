@@ -15,7 +15,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stay_analytics import schemas
@@ -40,17 +40,51 @@ class DuplicateKeyError(ValueError):
     """A surrogate key occurs twice; the table is not published."""
 
 
-def assert_unique(df: DataFrame, key: str, table: str) -> None:
-    """Raise :class:`DuplicateKeyError` when ``key`` repeats in ``df``."""
-    dup = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .limit(1)
-        .collect()
-    )
+def assert_unique(df: DataFrame, *keys: str | Column, table: str) -> None:
+    """Raise :class:`DuplicateKeyError` when the values of ``keys`` repeat in ``df``."""
+    dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).first()
     if dup:
-        raise DuplicateKeyError(f"{table}: key {dup[0][key]} occurs {dup[0]['_n']} times")
+        raise DuplicateKeyError(f"{table}: key {dup[0]} occurs {dup['_n']} times")
+
+
+def _version_parts() -> list[Column]:
+    """What tells patient versions apart; older ones come first and so keep their keys."""
+    return [F.unix_micros("effective_from"), F.col("patient_id")]
+
+
+def overwrite_keyed(
+    rows: DataFrame,
+    path: str,
+    key: str,
+    natural: list[Column],
+    columns: list[str],
+    validate: Callable[[DataFrame], None] | None = None,
+    stored: Column | None = None,
+) -> None:
+    """Publish ``columns`` of ``rows`` as a table in which every ``key`` is unique.
+
+    Keys are hashes, so among very many rows two may share one.  The written files
+    show it; the rows are then written again with :func:`modelling.separate_keys`.
+    Rows that are equal in their ``natural`` key, too, raise :class:`DuplicateKeyError`.
+    So do ``stored`` rows that share a key: others refer to it, so it can't change.
+    """
+    table = path.rsplit("/", 1)[-1]
+
+    def check(written: DataFrame) -> None:
+        assert_unique(written, key, table=table)
+        if validate is not None:
+            validate(written)
+
+    while True:
+        try:
+            overwrite_table(rows.select(*columns), path, validate=check)
+            return
+        except DuplicateKeyError as shared:
+            assert_unique(rows, key, *natural, table=table)
+            if stored is not None:
+                assert_unique(rows.where(stored), key, table=table)
+            LOG.warning("%s; writing again with keys told apart", shared)
+            rows = modelling.separate_keys(rows, key, natural)
 
 
 def assert_closed_after_start(patients: DataFrame, as_of) -> None:
@@ -67,6 +101,27 @@ def assert_closed_after_start(patients: DataFrame, as_of) -> None:
         )
 
 
+def publish_patients(patients: DataFrame, path: str, as_of: _dt.datetime | Column) -> None:
+    """Publish the patient history merged at ``as_of``, unless its keys or periods are broken."""
+    at = as_timestamp(as_of)
+    overwrite_keyed(
+        patients,
+        path,
+        "surrogate_key",
+        _version_parts(),
+        schemas.PATIENT_DIM_COLUMNS,
+        validate=lambda written: assert_closed_after_start(written, at),
+        stored=F.col("effective_from") < at,
+    )
+
+
+def publish_departments(latest: DataFrame, path: str) -> None:
+    """Publish the departments of the latest admissions."""
+    departments = modelling.build_department_dim(latest)
+    natural = [F.col("department"), F.col("hospital_id")]
+    overwrite_keyed(departments, path, "surrogate_key", natural, departments.columns)
+
+
 @dataclass
 class GoldRun:
     """Where a gold refresh wrote its tables, and their row counts."""
@@ -116,28 +171,17 @@ def refresh_gold(
     else:
         patients = modelling.scd2_init(latest, at)
 
-    def check_patients(written: DataFrame) -> None:
-        assert_unique(written, "surrogate_key", PATIENTS)
-        assert_closed_after_start(written, at)
-
-    overwrite_table(
-        patients.select(*schemas.PATIENT_DIM_COLUMNS), paths[PATIENTS], validate=check_patients
-    )
-    overwrite_table(
-        modelling.build_department_dim(latest),
-        paths[DEPARTMENTS],
-        validate=lambda written: assert_unique(written, "surrogate_key", DEPARTMENTS),
-    )
+    publish_patients(patients, paths[PATIENTS], at)
+    publish_departments(latest, paths[DEPARTMENTS])
 
     written_patients = read_table(spark, paths[PATIENTS], schemas.PATIENT_DIM_SCHEMA)
     written_departments = read_table(spark, paths[DEPARTMENTS], schemas.DEPARTMENT_DIM_SCHEMA)
-    facts = modelling.fact_table(
-        modelling.build_stay_facts(latest, written_patients, written_departments, at)
-    )
-    overwrite_table(
-        facts,
+    overwrite_keyed(
+        modelling.build_stay_facts(latest, written_patients, written_departments, at),
         paths[FACTS],
-        validate=lambda written: assert_unique(written, "fact_record_id", FACTS),
+        "fact_record_id",
+        [F.col("patient_id"), F.col("event_seq"), F.col("patient_sk")],
+        schemas.FACT_COLUMNS,
     )
 
     counts = quality.table_row_counts(
@@ -342,7 +386,16 @@ def scd2_daily_backfill(
         block = f"{out_path.rstrip('/')}/through-{end}"
         if not table_exists(spark, block):
             history = modelling.scd2_daily_history(dim, silver.select(*schemas.SILVER_COLUMNS), day, end)
-            overwrite_table(history, block, validate=_history_check(dim))
+            start = as_timestamp(_dt.datetime.combine(day, _dt.time(), _dt.timezone.utc))
+            overwrite_keyed(
+                history,
+                block,
+                "surrogate_key",
+                _version_parts(),
+                schemas.PATIENT_DIM_COLUMNS,
+                validate=_history_check(dim),
+                stored=F.col("effective_from") <= start,
+            )
         dim = read_table(spark, block, schemas.PATIENT_DIM_SCHEMA)
         day = end + _dt.timedelta(days=1)
     return dim
@@ -352,7 +405,6 @@ def _history_check(before: DataFrame) -> Callable[[DataFrame], None]:
     was_current = before.where(F.col("is_current")).select(F.col("surrogate_key").alias("_k"))
 
     def check(written: DataFrame) -> None:
-        assert_unique(written, "surrogate_key", PATIENTS)
         closed_early = (
             written.join(was_current, F.col("surrogate_key") == F.col("_k"), "left_semi")
             .where(~F.col("is_current") & (F.col("effective_to") <= F.col("effective_from")))

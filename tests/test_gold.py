@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stay_analytics.operators import modelling
 from stay_analytics.plans import batch, gold
 from stay_analytics.sources.storage import ensure_checkpoint_dir, new_run_dir, table_exists
 from stay_analytics.sources.tables import read_star
@@ -56,6 +57,34 @@ def test_duplicate_key_is_not_published(spark, small_dir, silver):
     assert not table_exists(spark, f"{root}/{gold.FACTS}")
 
 
+def test_keys_that_collide_are_told_apart(spark, silver, monkeypatch):
+    """Half of the patients, departments and facts get one hash each, and the star still holds."""
+    real = {name: getattr(modelling, name) for name in ("patient_version_key", "department_key", "fact_key")}
+    clash = {
+        "patient_version_key": lambda patient, start: F.when(patient < "8", F.lit(7)).otherwise(real["patient_version_key"](patient, start)),
+        "department_key": lambda department, hospital: F.when(hospital < 3, F.lit(7)).otherwise(real["department_key"](department, hospital)),
+        "fact_key": lambda patient, message, version: F.when(message % 2 == 0, F.lit(7)).otherwise(real["fact_key"](patient, message, version)),
+    }
+    for name, key in clash.items():
+        monkeypatch.setattr(modelling, name, key)
+    roots = [f"{new_run_dir(spark, 'gold-test')}/gold" for _ in range(2)]
+    for root in roots:
+        gold.refresh_gold(silver, root, batch.AS_OF)
+    assert _tables(spark, roots[0]) == _tables(spark, roots[1])
+    before = _tables(spark, roots[0])
+    gold.refresh_gold(silver, roots[0], batch.AS_OF)
+    assert _tables(spark, roots[0]) == before
+    star = gold.read_gold(spark, roots[0])
+    for table, key in (("patients", "surrogate_key"), ("departments", "surrogate_key"), ("facts", "fact_record_id")):
+        keys = [r[0] for r in star[table].select(key).collect()]
+        assert len(keys) == len(set(keys)) and keys.count(7) == 1, table
+    # Every fact still leads to its own patient.
+    latest = modelling.latest_admissions(silver).where("patient_id IS NOT NULL").select("patient_id", "admission_time")
+    owners = star["patients"].select(F.col("surrogate_key").alias("patient_sk"), "patient_id")
+    traced = star["facts"].join(owners, "patient_sk").where("patient_id IS NOT NULL").select("patient_id", "admission_time")
+    assert sorted(map(tuple, traced.collect())) == sorted(map(tuple, latest.collect()))
+
+
 def test_daily_refresh_publishes_eight_views(spark, small_dir):
     from stay_analytics.streaming import jobs
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.text import blocks, plain_words
+from stay_analytics.llm.text import blocks, map_documents, plain_words
 
 SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -282,7 +282,7 @@ def _search(docs: DataFrame, index: ItemIndex) -> DataFrame:
                 rows["doc_id"] = batch["doc_id"].iloc[begin:end].to_numpy()[rows["doc_id"].to_numpy(int)]
                 yield rows
 
-    return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
+    return map_documents(docs.select("doc_id", "text"), run, SCHEMA)
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.text import blocks, utf8
+from stay_analytics.llm.text import blocks, map_documents, utf8
 from stay_analytics.operators.stays import connected_components
 from stay_analytics.sources.storage import ensure_checkpoint_dir
 
@@ -112,7 +112,7 @@ def first_shingles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             yield out
 
     schema = "doc_id long, n_shingles long, spare int, firsts array<long>"
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return map_documents(docs.select("doc_id", "text"), run, schema)
 
 
 def neighbourhoods(firsts: DataFrame) -> DataFrame:

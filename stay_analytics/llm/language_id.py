@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.text import blocks, utf8
+from stay_analytics.llm.text import blocks, map_documents, utf8
 
 UNDETERMINED = "und"
 
@@ -216,4 +216,4 @@ def identify(docs: DataFrame, model: PpmModel, settings: PpmSettings | None = No
                 )
 
     columns = docs.select("doc_id", "text", has_letter.alias("has_letter"))
-    return columns.mapInPandas(score, "doc_id long, lang_pred string, score double")
+    return map_documents(columns, score, "doc_id long, lang_pred string, score double")

@@ -28,6 +28,8 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 
+from stay_analytics.llm.text import map_documents
+
 ID_BYTES = 4
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space, as the split pattern knows it, in runs that are encoded apart.
@@ -148,7 +150,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, settings: PackingSettings |
         ids: list = []
         total = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 texts.append(np.array([*encode(coder, text or ""), end], np.uint32))
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
                 total += len(texts[-1])
@@ -158,7 +160,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, settings: PackingSettings |
         if texts:
             yield pack(texts, ids, end, limits.row_tokens)
 
-    return docs.select("doc_id", "text").mapInPandas(run, SCHEMA)
+    return map_documents(docs.select("doc_id", "text"), run, SCHEMA)
 
 
 def unpack(packed: pd.DataFrame) -> dict[int | None, list[tuple[int, np.ndarray]]]:

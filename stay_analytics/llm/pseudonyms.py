@@ -27,6 +27,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from stay_analytics.llm.text import map_documents
+
 ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
@@ -220,4 +222,4 @@ def pseudonymise(docs: DataFrame, key: bytes, reverse: bool = False) -> DataFram
                 {"doc_id": batch["doc_id"], "text": [t for t, _ in done], "n_replaced": [n for _, n in done]}
             )
 
-    return docs.select("doc_id", "text").mapInPandas(rewrite, "doc_id long, text string, n_replaced long")
+    return map_documents(docs.select("doc_id", "text"), rewrite, "doc_id long, text string, n_replaced long")

@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from stay_analytics.llm.text import blocks, segment_sum, utf8
+from stay_analytics.llm.text import blocks, map_documents, segment_sum, utf8
 
 SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -172,4 +172,4 @@ def repetition_quality(docs: DataFrame, rule: RepetitionRule | None = None) -> D
                 )
                 yield out
 
-    return docs.select("doc_id", "text").mapInPandas(judge, SCHEMA)
+    return map_documents(docs.select("doc_id", "text"), judge, SCHEMA)

@@ -39,7 +39,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.text import blocks, utf8
+from stay_analytics.llm.text import blocks, map_documents, utf8
 from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 PIECE = 1 << 18  # positions scanned at once
@@ -403,4 +403,4 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings | None =
             yield out
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(marks, ["key", "of_text"], "left").mapInPandas(clean, schema)
+    return map_documents(texts.join(marks, ["key", "of_text"], "left"), clean, schema)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +15,20 @@ def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def map_documents(
+    docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str
+) -> DataFrame:
+    """``mapInPandas`` in which ``run`` gets and returns each ``doc_id`` as text.
+
+    pandas would turn whole numbers into floating-point ones beside a null, and so round long ids.
+    """
+    inside = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    found = inside.mapInPandas(run, schema.replace("doc_id long", "doc_id string"))
+    if "doc_id" not in found.columns:
+        return found
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def utf8(text: str | None) -> bytes:
     """UTF-8 bytes of a text; a null text has none."""
     return text.encode("utf-8", "replace") if isinstance(text, str) else b""

@@ -33,6 +33,9 @@ from stay_analytics.sources.storage import ensure_checkpoint_dir
 UPPER, DIGITS = bytes(range(65, 91)), b"0123456789"
 SYMBOLS, STOPS = b"#*$%&|<>!", b".,;:?"
 
+#: Scaled steps towards the targets are shortened down to this part of a whole one.
+LEAST_STEP = 0.01
+
 
 @dataclass(frozen=True)
 class MixingSettings:
@@ -142,16 +145,27 @@ def solve_rates(members: DataFrame, targets: list[float], settings: MixingSettin
     sums = [F.sum(F.col("tokens") * F.col("posterior")[k]).alias(f"d{k}") for k in domains]
     cells = placed.groupBy("_cell").agg(F.sum("tokens").alias("of_cell"), *sums).withColumn("rate", F.lit(1.0)).checkpoint()
 
-    def expected(rate: Column) -> np.ndarray:
-        totals = [F.coalesce(F.sum(F.col(f"d{k}") * rate), F.lit(0.0)).alias(f"e{k}") for k in domains]
-        return np.array(cells.agg(*totals).first(), float)
+    def measure(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of the domains, and how they answer to a change of the rates above zero."""
+        at = cells.withColumn("_rate", rate)
+        totals = [F.sum(F.col(f"d{k}") * F.col("_rate")).alias(f"e{k}") for k in domains]
+        both = {f"a{j}_{k}": F.try_divide(F.col(f"d{j}") * F.col(f"d{k}"), "of_cell") for j in domains for k in domains}
+        answers = [F.sum(F.when(F.col("_rate") > 0, value)).alias(name) for name, value in both.items()]
+        found = np.array([x or 0.0 for x in at.agg(*totals, *answers).first()])
+        return found[: len(targets)], found[len(targets) :].reshape(len(targets), -1)
+
+    def missing(now: np.ndarray) -> np.ndarray:
+        return np.where(start > 0, (now - wanted) / np.maximum(start, 1e-9), 0.0)
 
-    wanted = np.array(targets)
+    wanted = np.array(targets, float)
     rate = F.col("rate")
-    now = start = expected(rate)
+    now, answers = measure(rate)
+    start = now
     missed = np.inf
+    # Steps scaled by the answers meet most targets at once; where they no longer help, plain ones go on.
+    size = 1.0
     for step in range(1, 10_000):
-        error = np.where(start > 0, (now - wanted) / np.maximum(start, 1e-9), 0.0)
+        error = missing(now)
         if (np.abs(error) * start <= settings.tolerance * np.maximum(wanted, 1e-9)).all():
             break
         if step % settings.steps == 0:
@@ -162,9 +176,15 @@ def solve_rates(members: DataFrame, targets: list[float], settings: MixingSettin
                 warnings.warn(f"the domains get these parts of their wanted tokens: {shares}", stacklevel=2)
                 break
             missed = np.square(error).sum()
-        change = sum((F.col(f"d{k}") * float(error[k]) for k in domains), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - F.coalesce(F.try_divide(change, "of_cell"), F.lit(0.0)))
-        now = expected(rate)
+        scaled = size > LEAST_STEP
+        slope = size * np.linalg.pinv(answers, rcond=1e-9, hermitian=True) @ (now - wanted) if scaled else error
+        change = sum((F.col(f"d{k}") * float(slope[k]) for k in domains), F.lit(0.0))
+        moved = F.greatest(F.lit(0.0), rate - F.coalesce(F.try_divide(change, "of_cell"), F.lit(0.0)))
+        then = measure(moved)
+        if scaled and np.square(missing(then[0])).sum() > 0.99 * np.square(error).sum():
+            size /= 4
+            continue
+        rate, (now, answers) = moved, then
     return placed.join(cells.select("_cell", rate.alias("rate")), "_cell").drop("_cell")
 
 

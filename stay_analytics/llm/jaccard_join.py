@@ -33,7 +33,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stay_analytics.llm.text import blocks, map_documents, utf8
@@ -41,6 +41,8 @@ from stay_analytics.operators.stays import connected_components
 from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+OWNERS = 1 << 16  # documents whose first shingles are packed together
+HASH_BYTES = 6  # of a packed shingle; equal ones of different shingles only cost time
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -53,6 +55,7 @@ class JoinSettings:
     percent: int = 75
     bits: int = 1024
     tile_chars: int = 6_000_000
+    part_chars: int = 8_000_000
     block_words: int = 300_000
     slice: float = 0.32
 
@@ -91,28 +94,79 @@ def shingle_sets(texts: pd.Series, settings: JoinSettings, memory: _WordHashes)
 
 
 def first_shingles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``spare`` and ``firsts`` of every input row.
+    """What :func:`neighbourhoods` needs to know of the texts, in two kinds of rows.
 
-    ``firsts`` has all shingles below the hash limit; where these are fewer than
-    a similar set must share one of, the next ones follow.  ``spare`` is how many
-    there are beyond that number.
+    One row for each input row has ``doc_id``, ``n_shingles``, the length ``chars``,
+    a number ``row`` and ``spare``.  Its first shingles are all those below the hash
+    limit; where these are fewer than a similar set must share one of, the next ones
+    follow.  ``spare`` is how many there are beyond that number.
+
+    The first shingles themselves are dealt over parts by their hash and packed: a row
+    with a ``part`` has many of them in ``shingles`` and, in ``owners``, how far the
+    number of each one's document lies above ``row``.
     """
     limit = np.uint64(settings.slice * 2**64)
+    total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = 1 + total // settings.part_chars
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memory = _WordHashes()
-        for batch in batches:
-            rows = []
-            for found in shingle_sets(batch["text"], settings, memory):
-                needed = len(found) + (len(found) > 0) + (-len(found) * settings.percent) // 100
-                taken = max(needed, int(np.searchsorted(found, limit)))
-                rows.append((len(found), taken - needed, found[:taken].view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "spare", "firsts"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
-
-    schema = "doc_id long, n_shingles long, spare int, firsts array<long>"
-    return map_documents(docs.select("doc_id", "text"), run, schema)
+        for whole in batches:
+            for begin in range(0, len(whole), OWNERS):
+                batch = whole.iloc[begin : begin + OWNERS]
+                out = batch[["row", "doc_id", "chars"]].copy()
+                counts, firsts = [], []
+                for found in shingle_sets(batch["text"], settings, memory):
+                    needed = len(found) + (len(found) > 0) + (-len(found) * settings.percent) // 100
+                    taken = max(needed, int(np.searchsorted(found, limit)))
+                    counts.append((len(found), taken - needed))
+                    firsts.append(found[:taken])
+                out[["n_shingles", "spare"]] = np.array(counts, np.int64)
+                yield out.assign(part=None, owners=None, shingles=None)
+                known = batch["doc_id"].notna().to_numpy()
+                yield _packed([f if k else f[:0] for f, k in zip(firsts, known, strict=True)], int(batch["row"].iloc[0]), parts)
+
+    schema = "row long, doc_id long, chars long, n_shingles long, spare long, part long, owners binary, shingles binary"
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", _chars().alias("chars"))
+    return map_documents(numbered, run, schema)
+
+
+def _chars() -> Column:
+    return F.coalesce(F.length("text"), F.lit(0)).cast("long")
+
+
+def _packed(firsts: list[np.ndarray], row: int, parts: int) -> pd.DataFrame:
+    """First shingles of consecutive documents from number ``row`` on, by part."""
+    shingles = np.concatenate(firsts)
+    owners = np.repeat(np.arange(len(firsts), dtype=np.uint16), [len(f) for f in firsts])
+    part = (shingles % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    owners, part = owners[order], part[order]
+    kept = shingles[order].view(np.uint8).reshape(len(order), 8)[:, 8 - HASH_BYTES :]
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = np.append(starts, len(part))[1:]
+    rows = [(row, part[a], owners[a:b].tobytes(), kept[a:b].tobytes()) for a, b in zip(starts, ends, strict=True)]
+    out = pd.DataFrame(rows, columns=["row", "part", "owners", "shingles"])
+    return out.assign(doc_id=None, chars=None, n_shingles=None, spare=None)
+
+
+def _shared_shingles(packed: pd.DataFrame) -> pd.DataFrame:
+    """``row`` of each document in a part with each ``shingle`` that ``n`` of them have, more than one."""
+    rows = np.concatenate([
+        row + np.frombuffer(owners, np.uint16).astype(np.int64)
+        for row, owners in zip(packed["row"], packed["owners"], strict=True)
+    ])
+    kept = np.frombuffer(b"".join(packed["shingles"]), np.uint8).reshape(-1, HASH_BYTES)
+    shingles = np.zeros((len(kept), 8), np.uint8)
+    shingles[:, :HASH_BYTES] = kept
+    _, place, n = np.unique(shingles.view(np.int64).ravel(), return_inverse=True, return_counts=True)
+    shared = n[place] > 1
+    return pd.DataFrame({"row": rows[shared], "shingle": shingles.view(np.int64).ravel()[shared], "n": n[place][shared]})
+
+
+def documents_of(firsts: DataFrame) -> DataFrame:
+    """The rows of :func:`first_shingles` that stand for input rows."""
+    return firsts.where("part IS NULL")
 
 
 def neighbourhoods(firsts: DataFrame) -> DataFrame:
@@ -121,11 +175,11 @@ def neighbourhoods(firsts: DataFrame) -> DataFrame:
     ``firsts`` comes from :func:`first_shingles`.  Of its shared shingles a
     document needs only the rarest, as many as its own ones leave to be checked.
     """
-    each = firsts.where(F.col("doc_id").isNotNull()).select("doc_id", "spare", F.explode("firsts").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    mine = Window.partitionBy("doc_id")
+    packed = firsts.where("part IS NOT NULL").select("part", "row", "owners", "shingles")
+    shared = packed.groupBy("part").applyInPandas(_shared_shingles, "row long, shingle long, n long")
+    mine = Window.partitionBy("row")
     checked = (
-        each.join(shared, "shingle")
+        shared.join(documents_of(firsts).select("row", "doc_id", "spare"), "row")
         .withColumn("place", F.row_number().over(mine.orderBy("n", "shingle")))
         .withColumn("shared", F.count("*").over(mine))
         .where("place <= shared - spare")
@@ -178,21 +232,22 @@ def spanning_links(sets: list[np.ndarray], settings: JoinSettings, every: bool =
     return links
 
 
-def _tiles(docs: DataFrame, neighbourhoods: DataFrame, settings: JoinSettings) -> DataFrame:
+def _tiles(docs: DataFrame, firsts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Texts with the tiles they belong to: ``tile``, ``row``, ``column``."""
-    members = docs.select("doc_id", "text").join(neighbourhoods, "doc_id")
-    sizes = docs.select("doc_id", F.length("text").alias("chars")).join(neighbourhoods, "doc_id")
+    near = neighbourhoods(firsts)
+    sizes = documents_of(firsts).select("doc_id", "chars").join(near, "doc_id")
     sizes = sizes.groupBy("near").agg(F.sum("chars").alias("chars")).checkpoint()
     total = sizes.agg(F.sum("chars")).first()[0] or 0
     shared_tiles = max(1, total // settings.tile_chars)
     deals = F.ceil(F.col("chars") / settings.tile_chars).cast("int")
-    placed = members.join(sizes.select("near", deals.alias("deals")), "near")
+    placed = near.join(sizes.select("near", deals.alias("deals")), "near")
     own = F.pmod(F.xxhash64("doc_id"), F.col("deals")).cast("int")
     others = F.sequence(F.lit(0), F.col("deals") - 1)
     pairs = F.transform(others, lambda k: F.struct(F.least(k, own).alias("row"), F.greatest(k, own).alias("column")))
     alone = F.array(F.struct(F.lit(-1).alias("row"), F.lit(-1).alias("column")))
     tile = F.when(F.col("deals") > 1, F.col("near")).otherwise(F.pmod(F.xxhash64("near"), F.lit(shared_tiles)))
-    return placed.select(
+    members = docs.select("doc_id", "text").join(placed, "doc_id")
+    return members.select(
         "doc_id", "text", "near", tile.alias("tile"), F.inline(F.when(F.col("deals") > 1, pairs).otherwise(alone))
     )
 
@@ -211,7 +266,7 @@ def similarity_links(docs: DataFrame, firsts: DataFrame, settings: JoinSettings,
             links += [(ids[at[a]], ids[at[b]]) for a, b in spanning_links([found[i] for i in at], settings, every)]
         return pd.DataFrame(links, columns=["src", "dst"], dtype=np.int64)
 
-    tiles = _tiles(docs, neighbourhoods(firsts), settings)
+    tiles = _tiles(docs, firsts, settings)
     return tiles.groupBy("tile", "row", "column").applyInPandas(compare, "src long, dst long")
 
 
@@ -237,7 +292,7 @@ def near_duplicate_components(docs: DataFrame, settings: JoinSettings | None = N
     firsts = first_shingles(docs, limits).checkpoint()
     components = connected_components(similarity_links(docs, firsts, limits))
     labels = components.select(F.col("node").alias("doc_id"), "component")
-    return firsts.join(labels, "doc_id", "left").select(
+    return documents_of(firsts).join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 

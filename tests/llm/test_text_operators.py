@@ -108,6 +108,18 @@ def test_all_links_between_different_texts_are_found(spark, tile_chars):
     assert sorted((r.src, r.dst) for r in found) == [(a, b) for a in range(1, 6) for b in range(a + 1, 6)]
 
 
+def test_shingles_are_packed_before_they_are_compared(spark):
+    texts = [(i, BASE + f" {i}") for i in range(1, 40)] + [(None, BASE), (50, None), (51, "two words")]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    firsts = jaccard_join.first_shingles(table, jaccard_join.JoinSettings(part_chars=1000)).toPandas()
+    packed = firsts[firsts["part"].notna()]
+    assert len(firsts) - len(packed) == len(texts) and packed["part"].nunique() > 3
+    shingles = sum(len(owners) // 2 for owners in packed["owners"])
+    assert 0 < sum(map(len, packed["shingles"])) + 2 * shingles <= 8 * shingles
+    near = jaccard_join.near_duplicate_components(table, jaccard_join.JoinSettings(part_chars=1000)).collect()
+    assert {r.doc_id: r.component_id for r in near} == {i: 1 if i and i < 40 else i for i, _ in texts}
+
+
 def test_similar_sets_of_all_sizes_are_linked():
     chance = random.Random(3)
     base = [np.array([chance.getrandbits(64) for _ in range(size)], np.uint64) for size in (4, 40, 400)]

@@ -35,6 +35,9 @@ HOLDOUT_MODULUS = 10
 
 SEED = 42
 
+# Training reads about 300 bytes of each row at a time in every task.
+TASK_ROWS = 500_000
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -59,19 +62,25 @@ def admission_features(stays: DataFrame) -> DataFrame:
     )
 
 
-def _materialised_features(stays: DataFrame) -> DataFrame:
+def _materialised_features(stays: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Model inputs of the scored stays, written once to the checkpoint folder.
 
     Training passes over the data many times; reading the small feature
     table instead of re-parsing the raw messages each time keeps every pass
     cheap, and the reliable checkpoint survives the loss of an executor.
+    Where its partitions hold more than ``task_rows`` rows each on average,
+    the table is dealt over more of them, in a fixed order.
     """
     ensure_checkpoint_dir(stays.sparkSession)
     cols = ["event_seq", "admission_time", "discharge_time", "department", "gender", "hospital_id", "age"]
     feats = admission_features(
         stays.where(F.col("admission_time").isNotNull()).select(*cols)
     )
-    return feats.checkpoint()
+    feats = feats.checkpoint()
+    parts = -(-feats.count() // task_rows)
+    if parts <= feats.rdd.getNumPartitions():
+        return feats
+    return feats.repartition(parts, "event_seq").sortWithinPartitions("event_seq").checkpoint()
 
 
 def _is_label(los: Column) -> Column:

@@ -5,7 +5,7 @@ those of the word and of its first letters, so that inflected forms share what
 is learned.  Filters of several widths slide over the word embeddings, each filter keeps its largest response in the text,
 and a logistic layer weighs these.  Training runs in numpy on a bounded,
 class-balanced sample of labelled texts; scoring covers every word of every
-text.  Texts differ by language in how strongly they respond, so the decision
+text, and all labelled texts count for the decision threshold.  Texts differ by language in how strongly they respond, so the decision
 threshold is calibrated per language and folded into the score: 0.5 is always
 the threshold.  The language is guessed from the function words of the text, so
 no column other than the text influences a score.
@@ -42,6 +42,7 @@ BITS = 16  # of a hash; a word's code holds one for the word and one for each pr
 BUCKETS = 1 << BITS
 PREFIX_BYTES = (4, 5)
 PARTS = 1 + len(PREFIX_BYTES)
+LOGIT_STEPS, MOST_LOGIT = 256, 30  # resolution and range in which thresholds are sought
 
 
 @dataclass(frozen=True)
@@ -221,11 +222,11 @@ def _best_threshold(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -
     value, label, w = logits[order], toxic[order], weight[order]
     missed = np.concatenate(([0], np.cumsum(w * label)))
     alarms = np.concatenate((np.cumsum((w * ~label)[::-1])[::-1], [0]))
-    wrong = missed + alarms
-    cuts = np.flatnonzero(wrong <= wrong.min() + 1e-9)
     edge = np.concatenate(([value[0] - 1], value, [value[-1] + 1]))
-    gap = edge[cuts + 1] - edge[cuts]
-    widest = cuts[np.argmax(gap)]
+    gap = np.diff(edge)
+    wrong = np.where(gap > 0, missed + alarms, np.inf)  # equal responses are on one side
+    cuts = np.flatnonzero(wrong <= wrong.min() + 1e-9)
+    widest = cuts[np.argmax(gap[cuts])]
     return float(edge[widest] + edge[widest + 1]) / 2
 
 
@@ -243,7 +244,8 @@ def logits_and_language(texts: list[np.ndarray], model: ToxicityModel) -> tuple[
 def fit(sample: pd.DataFrame, settings: ToxicitySettings | None = None) -> ToxicityModel | None:
     """Train on rows of ``text``, ``toxic`` (0 or 1) and ``weight`` (rows each stands for).
 
-    A fifth of the rows only calibrates the thresholds.  ``None`` when a class is missing.
+    A fifth of the rows only calibrates first thresholds, which :func:`calibrate` replaces
+    by those of all labelled documents.  ``None`` when a class is missing.
     """
     limits = settings or ToxicitySettings()
     memory = _Codes()
@@ -271,11 +273,47 @@ def fit(sample: pd.DataFrame, settings: ToxicitySettings | None = None) -> Toxic
 
 
 def fit_tables(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings | None = None) -> ToxicityModel | None:
-    """Train on the documents that ``labels`` (``doc_id``, ``toxic``) marks."""
+    """Train on a sample of the documents that ``labels`` (``doc_id``, ``toxic``) marks; calibrate on all of them."""
     limits = settings or ToxicitySettings()
     marked = labels.where(F.col("toxic").isin(0, 1))
     sample = labelled_sample(docs, marked, "toxic", limits.train_docs)
-    return fit_in_task(sample, lambda rows: fit(rows.sort_values(["doc_id", "text"], ignore_index=True), limits))
+    model = fit_in_task(sample, lambda rows: fit(rows.sort_values(["doc_id", "text"], ignore_index=True), limits))
+    if model is not None:
+        calibrate(model, docs, marked, limits)
+    return model
+
+
+def calibrate(model: ToxicityModel, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> None:
+    """Set the thresholds to those that put the fewest of all labelled documents on the wrong side.
+
+    The network's responses are counted in steps of ``1 / LOGIT_STEPS``, so what comes
+    to the driver is bounded.  Texts are not shuffled: only their responses meet the labels.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("response int, language int")
+    def respond(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        memory = _Codes()
+        for batch in batches:
+            found = [np.zeros((0, 2), np.int64)]
+            for begin, end in blocks((len(t or "") // 6 for t in batch), settings.block_words):
+                words = [word_codes(t, memory) for t in batch.iloc[begin:end]]
+                logits, language = logits_and_language(words, shared.value)
+                steps = np.round(np.clip(logits, -MOST_LOGIT, MOST_LOGIT) * LOGIT_STEPS)
+                found.append(np.column_stack((steps.astype(np.int64), language)))
+            yield pd.DataFrame(np.concatenate(found), columns=["response", "language"])
+
+    known = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    answers = docs.select("doc_id", respond("text").alias("answer")).join(known, "doc_id")
+    counts = answers.groupBy("answer.response", "answer.language", "toxic").agg(F.count("*").alias("n")).toPandas()
+    counts = counts.sort_values(["response", "language", "toxic"])
+    logits, toxic = counts["response"].to_numpy() / LOGIT_STEPS, counts["toxic"].to_numpy() == 1
+    language, n = counts["language"].to_numpy(), counts["n"].to_numpy(float)
+    model.thresholds[:] = _best_threshold(logits, toxic, n)
+    for k in range(len(FUNCTION_WORDS)):
+        mine = language == k
+        if min(n[mine & toxic].sum(), n[mine & ~toxic].sum()) >= 20:
+            model.thresholds[k] = _best_threshold(logits[mine], toxic[mine], n[mine])
 
 
 def score(

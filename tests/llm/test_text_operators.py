@@ -220,6 +220,19 @@ def test_a_language_is_known_as_well_among_many(spark):
     assert np.isclose(found, language_id.code_lengths(texts, alone)[0, 0])
 
 
+def test_all_labelled_texts_count_for_the_toxicity_threshold(spark, monkeypatch):
+    counted = []
+    best = toxicity._best_threshold
+    monkeypatch.setattr(toxicity, "_best_threshold", lambda logits, toxic, n: counted.append(n.sum()) or best(logits, toxic, n))
+    texts = [(i, _prose(i, 30) + (" vilest word" if i % 4 == 0 else "")) for i in range(400)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    assert toxicity.fit_tables(table, labels, toxicity.ToxicitySettings(train_docs=40)) is not None
+    assert counted[0] == 400
+    # Two texts of equal response cannot be told apart: the threshold lies beside them.
+    assert best(np.array([0.0, 1, 1, 2]), np.array([False, True, False, True]), np.ones(4)) in (0.5, 1.5)
+
+
 def test_toxicity_is_learned_from_labels(spark, docs):
     texts = [_prose(i, 40) + (" vilest word" if i % 4 == 0 else "") for i in range(400)]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")

@@ -83,6 +83,23 @@ def test_bed_sharing_components_medium(spark, medium_dir):
     _check_components(spark, medium_dir)
 
 
+def test_size_estimates_stay_small_over_rounds_of_components(spark, capsys):
+    edges = spark.range(1, 40).selectExpr("id AS src", "id + 1 AS dst")
+    labels = stay_ops.connected_components(edges)
+    assert [r.component for r in labels.select("component").distinct().collect()] == [1]
+    labels.explain(mode="cost")
+    told = capsys.readouterr().out
+    assert "sizeInBytes=" in told and "E+" not in told
+
+
+def test_minima_of_hubs_and_other_nodes_reach_their_neighbours(spark):
+    rows = [(1, v) for v in range(2, 30)] + [(5, 6), (7, 8), (7, 9)]
+    ends = spark.createDataFrame(rows, "u long, v long")
+    minima = ends.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("_n"))
+    found = stay_ops._with_minimum(ends, minima, hub_edges=2).collect()
+    assert sorted((r.v, r.m) for r in found) == sorted((v, {1: 2, 5: 6, 7: 8}[u]) for u, v in rows)
+
+
 def test_connected_components_of_a_chain(spark):
     # A made-up path graph p0 - p1 - ... - p40: many rounds of label spreading
     # for a naive method, a few for large-star / small-star.

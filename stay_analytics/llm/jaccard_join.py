@@ -9,7 +9,9 @@ their union.  The join loses no link:
    these the rare ones; all documents that have one of them count, so most sets
    begin with enough shingles of their own to need no comparison at all.  Each
    shingle that is left ties its documents to the smallest of them, and connected
-   documents form a neighbourhood.  No pairs are formed here.
+   documents form a neighbourhood.  No pairs are formed here.  Passages that many
+   texts quote can tie most of a corpus together, so neighbourhoods larger than a
+   tile are divided again by all shingles of their documents.
 2. The texts of a neighbourhood meet in tiles of bounded size; a large one is
    dealt over many tiles such that any two of its documents meet in one.
 3. In a tile, sets are ordered by size and compared only with sets of a size
@@ -28,7 +30,7 @@ component; further input columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -42,6 +44,7 @@ from stay_analytics.sources.storage import ensure_checkpoint_dir
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 OWNERS = 1 << 16  # documents whose first shingles are packed together
+BROADCAST_IDS = 1_000_000  # ids that are sent to every task rather than joined by a shuffle of the texts
 HASH_BYTES = 6  # of a packed shingle; equal ones of different shingles only cost time
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -93,7 +96,7 @@ def shingle_sets(texts: pd.Series, settings: JoinSettings, memory: _WordHashes)
             at += len(text)
 
 
-def first_shingles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def first_shingles(docs: DataFrame, settings: JoinSettings, total: int | None = None) -> DataFrame:
     """What :func:`neighbourhoods` needs to know of the texts, in two kinds of rows.
 
     One row for each input row has ``doc_id``, ``n_shingles``, the length ``chars``,
@@ -103,10 +106,12 @@ def first_shingles(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     The first shingles themselves are dealt over parts by their hash and packed: a row
     with a ``part`` has many of them in ``shingles`` and, in ``owners``, how far the
-    number of each one's document lies above ``row``.
+    number of each one's document lies above ``row``.  ``total`` is the length of all
+    texts, where it is known.
     """
-    limit = np.uint64(settings.slice * 2**64)
-    total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    limit = np.uint64(min(int(settings.slice * 2**64), 2**64 - 1))
+    if total is None:
+        total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + total // settings.part_chars
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,11 +237,38 @@ def spanning_links(sets: list[np.ndarray], settings: JoinSettings, every: bool =
     return links
 
 
+def _sizes(firsts: DataFrame, near: DataFrame) -> DataFrame:
+    """Length of all texts of each neighbourhood and the number of its documents."""
+    lengths = documents_of(firsts).select("doc_id", "chars").join(near, "doc_id")
+    return lengths.groupBy("near").agg(F.sum("chars").alias("chars"), F.count("*").alias("documents")).checkpoint()
+
+
+def divided(docs: DataFrame, near: DataFrame, sizes: DataFrame, settings: JoinSettings) -> DataFrame | None:
+    """``near`` with the neighbourhoods larger than a tile divided; nothing if there are none.
+
+    The first shingles cannot tell a text that quotes a common passage from a near
+    duplicate.  All of them can: a document stays only if so many of its shingles
+    occur elsewhere that a similar one may exist, and is tied to others by the rarest.
+    """
+    large = F.col("chars") > settings.tile_chars
+    total, documents = sizes.where(large).agg(F.sum("chars"), F.sum("documents")).first()
+    if not total:
+        return None
+    placed = near.join(sizes, "near")
+    ids = placed.where(large).select("doc_id").checkpoint()
+    members = docs.select("doc_id", "text").join(F.broadcast(ids) if documents <= BROADCAST_IDS else ids, "doc_id")
+    whole = replace(settings, slice=1.0, part_chars=max(1, int(settings.part_chars * settings.slice)))
+    parts = neighbourhoods(first_shingles(members, whole, total).checkpoint())
+    return placed.where(~large).select("doc_id", "near").unionByName(parts).checkpoint()
+
+
 def _tiles(docs: DataFrame, firsts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Texts with the tiles they belong to: ``tile``, ``row``, ``column``."""
     near = neighbourhoods(firsts)
-    sizes = documents_of(firsts).select("doc_id", "chars").join(near, "doc_id")
-    sizes = sizes.groupBy("near").agg(F.sum("chars").alias("chars")).checkpoint()
+    sizes = _sizes(firsts, near)
+    smaller = divided(docs, near, sizes, settings)
+    if smaller is not None:
+        near, sizes = smaller, _sizes(firsts, smaller)
     total = sizes.agg(F.sum("chars")).first()[0] or 0
     shared_tiles = max(1, total // settings.tile_chars)
     deals = F.ceil(F.col("chars") / settings.tile_chars).cast("int")

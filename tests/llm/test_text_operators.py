@@ -120,6 +120,17 @@ def test_shingles_are_packed_before_they_are_compared(spark):
     assert {r.doc_id: r.component_id for r in near} == {i: 1 if i and i < 40 else i for i, _ in texts}
 
 
+def test_texts_that_only_quote_the_same_passage_do_not_meet(spark):
+    texts = [(i, _prose(100 + i, 150) + " " + BASE) for i in range(1, 41)]
+    texts.append((50, texts[0][1] + " and one more"))
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    settings = jaccard_join.JoinSettings(tile_chars=4000)
+    tiles = jaccard_join._tiles(table, jaccard_join.first_shingles(table, settings).checkpoint(), settings)
+    assert sorted(r.doc_id for r in tiles.select("doc_id").collect()) == [1, 50]
+    near = jaccard_join.near_duplicate_components(table, settings).collect()
+    assert {r.doc_id: r.component_id for r in near} == {i: 1 if i == 50 else i for i, _ in texts}
+
+
 def test_similar_sets_of_all_sizes_are_linked():
     chance = random.Random(3)
     base = [np.array([chance.getrandbits(64) for _ in range(size)], np.uint64) for size in (4, 40, 400)]

@@ -35,8 +35,8 @@ HOLDOUT_MODULUS = 10
 
 SEED = 42
 
-# Training reads about 300 bytes of each row at a time in every task.
-TASK_ROWS = 500_000
+# Training keeps about 800 bytes of each row in memory, and a task reads all of its rows in every pass.
+TASK_ROWS = 100_000
 
 _MICROS_PER_HOUR = 3_600_000_000
 

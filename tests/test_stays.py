@@ -170,18 +170,28 @@ def test_length_of_stay_model_beats_median(spark, medium_dir):
     assert preds.where(F.col("predicted_hours").isNull() | F.isnan("predicted_hours")).count() == 0
 
 
-def test_training_rows_are_dealt_over_enough_tasks(spark):
+def _plain_stays(spark, count):
     day = "timestamp'2025-01-01'"
-    rows = spark.range(0, 1000, 1, 2).selectExpr(
+    return spark.range(0, count, 1, 2).selectExpr(
         "id AS event_seq", f"{day} AS admission_time", f"{day} + INTERVAL 9 HOURS AS discharge_time",
         "'icu' AS department", "'f' AS gender", "1 AS hospital_id", "40 AS age",
     )
+
+
+def test_training_rows_are_dealt_over_enough_tasks(spark):
+    rows = _plain_stays(spark, 1000)
     feats = model_ops._materialised_features(rows, task_rows=50)
     sizes = [len(part) for part in feats.rdd.glom().collect()]
     assert len(sizes) == 20 and sum(sizes) == 1000 and max(sizes) < 100
     assert model_ops._materialised_features(rows).rdd.getNumPartitions() == 2
 
 
+def test_a_training_task_reads_a_bounded_number_of_rows(spark):
+    feats = model_ops._materialised_features(_plain_stays(spark, 450_000))
+    sizes = [r["count"] for r in feats.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 450_000 and max(sizes) < 110_000
+
+
 def test_overstay_model_auc(spark, medium_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 

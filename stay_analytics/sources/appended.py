@@ -10,12 +10,14 @@ neighbouring folders into one with few large files.  That folder covers the micr
 of the others, so from its marker on readers take it in their place: they find every
 row exactly once at any moment.  A write that breaks off has no marker and is passed over.
 
-Only folders that are not yet full are merged, so old data is not written again and
-again as the table grows.
+Folders with files of a fair size are left alone as long as the table keeps to its number
+of files, so old data is not written again and again as it grows.  As one task writes a
+file, a compaction uses as many files as it may.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,9 @@ from stay_analytics.sources.storage import SUCCESS_FILE, _jvm_path, path_exists
 APPENDS_DIR = "_appends"
 FILE_BYTES = 128 * 1024 * 1024
 
+# Parquet row groups of this size (before compression) let several tasks read one file.
+ROW_GROUP_BYTES = 32 * 1024 * 1024
+
 # Files written together often take less room than apart; fewer of them stay large enough.
 ROOM = 0.9
 
@@ -98,7 +103,8 @@ class AppendedTable:
         number = max((f.number for f in self._listed()), default=-1) + 1
         folder = Folder(first, last, number)
         target = f"{self.base}/{folder.name}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(target)
         fs, marker = _jvm_path(self.spark, f"{target}/{SUCCESS_FILE}")
         fs.create(marker, False).close()
         self._written.add(folder)
@@ -109,6 +115,22 @@ class AppendedTable:
         summary = fs.getContentSummary(path)
         return summary.getFileCount() - 1, summary.getLength()  # the marker is no data file
 
+    def _to_merge(self, sizes: list[tuple[int, int]]) -> tuple[int, int]:
+        """First folder to merge with all after it, and into how many files; ``sizes`` as by :meth:`_size`.
+
+        The latest start that takes in every folder of small files and leaves the table
+        few enough; at the earliest the first folder that is not full.
+        """
+        not_full = next(k for k, (files, size) in enumerate(sizes) if files > size // self.file_bytes)
+        small = (k for k, (files, size) in enumerate(sizes) if 2 * size < files * self.file_bytes)
+        for start in range(next(small, len(sizes) - 1), not_full - 1, -1):
+            kept = sum(n for n, _ in sizes[:start])
+            merged = ROOM * sum(size for _, size in sizes[start:])
+            allowed = math.ceil((sum(size for _, size in sizes[:start]) + merged) / self.file_bytes) - kept
+            if allowed > 0:
+                return start, min(allowed, math.ceil(merged / self.file_bytes))
+        return not_full, 1
+
     def compact(self) -> bool:
         """Leave at most one data file per started ``file_bytes``; say whether anything was rewritten.
 
@@ -122,8 +144,7 @@ class AppendedTable:
             sizes = [self._size(f) for f in held]
             if sum(n for n, _ in sizes) <= -(-sum(b for _, b in sizes) // self.file_bytes):
                 return rewritten
-            start = next(k for k, (files, size) in enumerate(sizes) if files > size // self.file_bytes)
-            files = max(1, int(ROOM * sum(size for _, size in sizes[start:])) // self.file_bytes)
+            start, files = self._to_merge(sizes)
             self._write(self._read(held[start:]).coalesce(files), held[start].first, held[-1].last)
             rewritten = True
 

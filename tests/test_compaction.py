@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import glob
+import os
+import random
 import tempfile
 
 import pytest
@@ -107,3 +109,29 @@ def test_full_folders_are_not_written_again(spark, workdir):
     assert table.folders()[: len(full)] == full and len(table.folders()) == len(full) + 1
     assert not table.compact()
     assert len(_numbers(table.read())) == 3030
+
+
+def test_files_of_a_fair_size_are_kept_and_many_tasks_write_new_ones(spark, workdir):
+    table = _table(spark, workdir, file_bytes=50_000)
+    for half in range(2):
+        for batch in range(5 * half, 5 * half + 5):
+            table.append(_rows(spark, 400 * batch, 400), batch)
+        before = table.folders()[:half]
+        assert table.compact()
+        size = sum(os.path.getsize(f) for f in _files(table))
+        assert table.folders()[:half] == before and len(table.folders()) == half + 1
+        assert 1 < len(_files(table)) == -(-size // 50_000)
+        assert not table.compact()
+    assert _numbers(table.read()) == list(range(4000))
+
+
+def test_every_choice_of_folders_leaves_few_enough_files(spark, workdir):
+    table = _table(spark, workdir, file_bytes=100)
+    draw = random.Random(5)
+    for _ in range(2000):
+        sizes = [(draw.randint(1, 4), draw.randint(1, 500)) for _ in range(draw.randint(1, 6))]
+        total = sum(size for _, size in sizes)
+        if sum(n for n, _ in sizes) <= -(-total // 100):
+            continue
+        start, files = table._to_merge(sizes)
+        assert files >= 1 and sum(n for n, _ in sizes[:start]) + files <= -(-total // 100)
